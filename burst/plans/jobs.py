@@ -8,12 +8,17 @@ those write under the session's output root and return what they wrote.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burst.functions.dates import DATE_COLUMNS
-from burst.operators import clean, profile, summarize
-from burst.plans import params
+from burst.operators import clean, profile, render, route, summarize
+from burst.plans import params, reports
+from burst.schema import AREA_LAYOUT, DIVISION_LAYOUT, OUTBOX_COLUMNS
+from burst.session import output_root
+from burst.sinks import outbox, workbooks
 from burst.sources import tables
 
 # ----------------------------------------------------------------- summaries
@@ -296,3 +301,195 @@ def cc_rule_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.first_rows(tables.request_lines(spark, tables_dir), "abm_code", ["abm_email", "abm_territory", "zbm_email"])
+
+
+# ------------------------------------------------------------ routing, render
+
+
+def join_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return route.join_addresses(tables.division_directory(spark, tables_dir)).select(
+        "division_code", "to_addr", "n_addresses", "n_null"
+    )
+
+
+def lookup_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return route.lookup_recipients(tables.request_lines(spark, tables_dir), tables.division_directory(spark, tables_dir))
+
+
+def route_by_rules(spark: SparkSession, tables_dir: str, bcc_addr: str = params.BCC_ADDR) -> DataFrame:
+    heads = summarize.division_head_rows(tables.request_lines(spark, tables_dir))
+    return route.route_by_rules(heads, tables.cc_rules(spark, tables_dir), bcc_addr)
+
+
+def detail_for_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return route.detail_for_groups(tables.request_lines(spark, tables_dir)).select("row_id", "division_code")
+
+
+def nest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return render.nest_rows(tables.request_lines(spark, tables_dir), "tbm_code", ["row_id", "request_id", "request_status"])
+
+
+def render_html(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return render.territory_table_rows(tables.request_lines(spark, tables_dir))
+
+
+def column_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return render.area_widths(reports.area_groups(tables.request_lines(spark, tables_dir)))
+
+
+def split_large_groups(spark: SparkSession, tables_dir: str, max_rows: int = params.MAX_ROWS) -> DataFrame:
+    return render.split_parts(reports.area_groups(tables.request_lines(spark, tables_dir)), "abm_code", max_rows)
+
+
+# ------------------------------------------------------------ reports and runs
+
+
+def _paths(spark: SparkSession) -> dict[str, str]:
+    root = output_root(spark)
+    return {name: os.path.join(root, name) for name in ("outbox", "workbooks", "clean_requests", "runs")}
+
+
+def _territory(spark, tables_dir, run_date, sender, subject_prefix) -> DataFrame:
+    return reports.territory_digest(
+        tables.request_lines(spark, tables_dir), run_date, sender, subject_prefix, params.DIGEST_HEADER, params.DIGEST_FOOTER
+    )
+
+
+def _area(spark, tables_dir, run_date, sender, subject_prefix) -> DataFrame:
+    return reports.area_report(tables.request_lines(spark, tables_dir), run_date, sender, subject_prefix, params.AREA_BODY)
+
+
+def _division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr) -> DataFrame:
+    return reports.division_report(
+        tables.request_lines(spark, tables_dir),
+        tables.division_directory(spark, tables_dir),
+        tables.cc_rules(spark, tables_dir),
+        run_date,
+        sender,
+        subject_prefix,
+        bcc_addr,
+        params.DIVISION_HEADER,
+    )
+
+
+def _write_area_workbooks(spark, tables_dir, run_date) -> None:
+    rows, widths = reports.area_workbook_rows(tables.request_lines(spark, tables_dir))
+    workbooks.store_workbooks(workbooks.burst_workbooks(rows, AREA_LAYOUT, widths), _paths(spark)["workbooks"], "area", run_date)
+
+
+def _write_division_workbooks(spark, tables_dir, run_date) -> None:
+    rows, widths = reports.division_workbook_rows(tables.request_lines(spark, tables_dir), tables.division_directory(spark, tables_dir))
+    workbooks.store_workbooks(
+        workbooks.burst_workbooks(rows, DIVISION_LAYOUT, widths), _paths(spark)["workbooks"], "division", run_date
+    )
+
+
+def territory_digest(
+    spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE, sender: str = params.SENDER, subject_prefix: str = params.SUBJECT_PREFIX
+) -> DataFrame:
+    """Territory messages of the run date, upserted into the outbox."""
+    path = _paths(spark)["outbox"]
+    outbox.store_outbox(_territory(spark, tables_dir, run_date, sender, subject_prefix), path)
+    return outbox.read_outbox(spark, path, run_date, ["territory"])
+
+
+def area_report(
+    spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE, sender: str = params.SENDER, subject_prefix: str = params.SUBJECT_PREFIX
+) -> DataFrame:
+    """Area messages with their workbooks stored in the run folder, upserted into the outbox."""
+    _write_area_workbooks(spark, tables_dir, run_date)
+    messages = _area(spark, tables_dir, run_date, sender, subject_prefix)
+    path = _paths(spark)["outbox"]
+    outbox.store_outbox(messages, path)
+    stored = outbox.read_outbox(spark, path, run_date, ["area"])
+    territories = messages.select("group_key", "abm_territory")
+    return stored.join(territories, "group_key").select(
+        "report", "run_date", "group_key", "abm_territory", *[c for c in OUTBOX_COLUMNS if c not in ("report", "run_date", "group_key")]
+    )
+
+
+def division_report(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date=params.RUN_DATE,
+    sender: str = params.SENDER,
+    subject_prefix: str = params.SUBJECT_PREFIX,
+    bcc_addr: str = params.BCC_ADDR,
+) -> DataFrame:
+    """Division drafts with their workbooks stored in the run folder, upserted into the outbox."""
+    _write_division_workbooks(spark, tables_dir, run_date)
+    path = _paths(spark)["outbox"]
+    outbox.store_outbox(_division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr), path)
+    return outbox.read_outbox(spark, path, run_date, ["division"])
+
+
+def _all_messages(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr) -> DataFrame:
+    return (
+        _territory(spark, tables_dir, run_date, sender, subject_prefix)
+        .unionByName(_area(spark, tables_dir, run_date, sender, subject_prefix).drop("abm_territory"))
+        .unionByName(_division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr))
+    )
+
+
+def outbox_build(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date=params.RUN_DATE,
+    sender: str = params.SENDER,
+    subject_prefix: str = params.SUBJECT_PREFIX,
+    bcc_addr: str = params.BCC_ADDR,
+) -> DataFrame:
+    """All three reports of the run date: workbooks stored, messages merged into the outbox."""
+    _write_area_workbooks(spark, tables_dir, run_date)
+    _write_division_workbooks(spark, tables_dir, run_date)
+    path = _paths(spark)["outbox"]
+    outbox.store_outbox(_all_messages(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr), path)
+    return outbox.read_outbox(spark, path, run_date)
+
+
+def write_run(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
+    """Store a complete run and list its stored groups with their workbook files."""
+    stored = outbox_build(spark, tables_dir, run_date)
+    return stored.select("report", "run_date", "group_key", F.col("attachment_name").alias("file_name"), "row_count")
+
+
+def resume_stopped_run(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
+    """Finish a run that stopped midway: every partition of the run date is rewritten whole.
+
+    A stopped attempt can leave some report partitions of the run date
+    complete, some partial and some missing.  All writes replace whole
+    (report, run_date) partitions, so running the full build again leaves
+    exactly the output of one complete run and touches no other date.
+    """
+    return outbox_build(spark, tables_dir, run_date)
+
+
+def held_groups(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
+    territory = _territory(spark, tables_dir, run_date, params.SENDER, params.SUBJECT_PREFIX)
+    division = _division(spark, tables_dir, run_date, params.SENDER, params.SUBJECT_PREFIX, params.BCC_ADDR)
+    return reports.held_groups(territory, division, tables.request_lines(spark, tables_dir))
+
+
+def recipient_audit(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
+    messages = _all_messages(spark, tables_dir, run_date, params.SENDER, params.SUBJECT_PREFIX, params.BCC_ADDR)
+    return reports.recipient_audit(messages)
+
+
+def burst_area_workbooks(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
+    _write_area_workbooks(spark, tables_dir, run_date)
+    return workbooks.manifest(spark, _paths(spark)["workbooks"], "area", run_date)
+
+
+def burst_division_workbooks(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
+    _write_division_workbooks(spark, tables_dir, run_date)
+    return workbooks.manifest(spark, _paths(spark)["workbooks"], "division", run_date)
+
+
+def clean_requests(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
+    """Write the request export with parsed dates once for the run date; reports can read it back."""
+    path = _paths(spark)["clean_requests"]
+    cleaned = clean.parse_dates(tables.request_lines(spark, tables_dir))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    cleaned.withColumn("run_date", F.lit(run_date).cast("date")).write.mode("overwrite").partitionBy("run_date").parquet(path)
+    stored = spark.read.parquet(path).where(F.col("run_date") == F.lit(run_date).cast("date"))
+    return stored.select(*cleaned.columns)

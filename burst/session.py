@@ -37,6 +37,7 @@ def build_session(master: str = "local[*]", app_name: str = "burst", shuffle_par
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
@@ -81,3 +82,28 @@ def output_root(spark: SparkSession) -> str:
 def ensure_dynamic_overwrite(spark: SparkSession) -> None:
     """Overwrites replace only the partitions a write produces."""
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark context).
+
+    Jobs that run Python on executors (workbook encoding and decoding)
+    pickle references to this package's functions, so the workers need
+    the package itself; it is zipped from the driver's copy and added
+    with addPyFile, which distributes it to every executor.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_burst_package_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="burst-pyfiles-"), "burst.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    z.write(path, os.path.relpath(path, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    sc._burst_package_shipped = True

@@ -8,18 +8,21 @@ those write under the session's output root and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burst.functions.dates import DATE_COLUMNS
-from burst.operators import clean, profile, render, route, summarize
+from burst.operators import approx, clean, profile, render, route, summarize
 from burst.plans import params, reports
 from burst.schema import AREA_LAYOUT, DIVISION_LAYOUT, OUTBOX_COLUMNS
 from burst.session import output_root
 from burst.sinks import outbox, workbooks
-from burst.sources import tables
+from burst.sources import export_csv, tables
+from burst.streaming import division_summary as stream_summary
+from burst.streaming import export_ingest as stream_ingest
 
 # ----------------------------------------------------------------- summaries
 
@@ -493,3 +496,68 @@ def clean_requests(spark: SparkSession, tables_dir: str, run_date=params.RUN_DAT
     cleaned.withColumn("run_date", F.lit(run_date).cast("date")).write.mode("overwrite").partitionBy("run_date").parquet(path)
     stored = spark.read.parquet(path).where(F.col("run_date") == F.lit(run_date).cast("date"))
     return stored.select(*cleaned.columns)
+
+
+# ---------------------------------------------------------------- export files
+
+
+def _store_table(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def ingest_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse export lines into request records and a quarantine table; returns the stored records."""
+    records, quarantine = export_csv.ingest_export_lines(tables.export_lines(spark, tables_dir))
+    root = output_root(spark)
+    _store_table(quarantine, os.path.join(root, "export_quarantine"))
+    return _store_table(records, os.path.join(root, "export_records"))
+
+
+def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export_csv.export_file_audit(tables.export_lines(spark, tables_dir))
+
+
+def rename_export_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return export_csv.rename_export_headers(tables.export_lines(spark, tables_dir))
+
+
+# ------------------------------------------------------------- approximations
+
+
+def approx_division_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_division_summary(tables.request_lines(spark, tables_dir))
+
+
+def approx_doctor_reach_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_doctor_reach_by_month(tables.request_lines(spark, tables_dir))
+
+
+def lead_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.lead_time_quantiles(tables.request_lines(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def _stream_root(spark: SparkSession, name: str, source: str) -> str:
+    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    return os.path.join(output_root(spark), "streams", name, digest)
+
+
+def streaming_division_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming summary over the request lines until all have arrived; return the summary table."""
+    root = _stream_root(spark, "division_summary", tables_dir)
+    source = os.path.join(tables_dir, "request_lines.[p]arquet")
+    query = stream_summary.start(spark, source, os.path.join(root, "summary"), os.path.join(root, "checkpoint"))
+    query.awaitTermination()
+    return stream_summary.read_summary(spark, os.path.join(root, "summary"))
+
+
+def streaming_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming export ingest until all lines have arrived; return the record table."""
+    root = _stream_root(spark, "export_ingest", tables_dir)
+    source = os.path.join(tables_dir, "export_lines.[p]arquet")
+    query = stream_ingest.start(spark, source, os.path.join(root, "tables"), os.path.join(root, "checkpoint"))
+    query.awaitTermination()
+    return stream_ingest.read_records(spark, os.path.join(root, "tables"))

@@ -561,3 +561,9 @@ def streaming_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = stream_ingest.start(spark, source, os.path.join(root, "tables"), os.path.join(root, "checkpoint"))
     query.awaitTermination()
     return stream_ingest.read_records(spark, os.path.join(root, "tables"))
+
+
+def workbook_styling(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
+    """Burst the area workbooks and report each one's table, style, stripes, alignment and widths."""
+    _write_area_workbooks(spark, tables_dir, run_date)
+    return workbooks.workbook_styling(workbooks.read_workbooks(spark, _paths(spark)["workbooks"], "area", run_date))

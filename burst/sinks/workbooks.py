@@ -133,26 +133,62 @@ def manifest(spark: SparkSession, store_path: str, report: str, run_date) -> Dat
     return read_workbooks(spark, store_path, report, run_date).select(*MANIFEST_COLUMNS)
 
 
-def export_files(spark: SparkSession, store_path: str, report: str, run_date, dest_dir: str) -> DataFrame:
-    """Write one run's stored workbooks as .xlsx files under dest_dir/<report>/<run_date>/.
+def write_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each (file_name, content) row as a file in folder, from the executors.
 
-    Executors write the files through the Arrow file system layer, so
-    dest_dir may be any shared location Arrow can open.  Names are
-    deterministic, so a retried task rewrites the same file.
+    Files go through the Arrow file system layer, so folder may be any
+    shared location Arrow can open.  Names are deterministic, so a
+    retried task rewrites the same file.  Returns file_name, byte_size.
     """
-    from pyarrow import fs as pafs
-
-    ship_package(spark)
-    folder = os.path.join(dest_dir, report, str(run_date))
+    ship_package(files.sparkSession)
 
     def write(batches):
+        from pyarrow import fs as pafs
+
         filesystem, base = pafs.FileSystem.from_uri(folder) if "://" in folder else (pafs.LocalFileSystem(), folder)
         filesystem.create_dir(base, recursive=True)
         for pdf in batches:
             for name, content in zip(pdf["file_name"], pdf["content"]):
                 with filesystem.open_output_stream(f"{base}/{name}") as out:
                     out.write(content)
-            yield pdf[["file_name", "byte_size"]]
+            yield pd.DataFrame({"file_name": pdf["file_name"], "byte_size": [len(c) for c in pdf["content"]]})
+
+    return files.select("file_name", "content").mapInPandas(write, "file_name string, byte_size bigint")
+
+
+def export_files(spark: SparkSession, store_path: str, report: str, run_date, dest_dir: str) -> DataFrame:
+    """Write one run's stored workbooks as .xlsx files under dest_dir/<report>/<run_date>/."""
+    books = read_workbooks(spark, store_path, report, run_date)
+    return write_files(books, os.path.join(dest_dir, report, str(run_date)))
+
+
+STYLING_SCHEMA = T.StructType(
+    [
+        T.StructField("group_key", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("sheet_name", T.StringType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("table_ref", T.StringType()),
+        T.StructField("table_style", T.StringType()),
+        T.StructField("row_stripes", T.BooleanType()),
+        T.StructField("column_stripes", T.BooleanType()),
+        T.StructField("horizontal", T.StringType()),
+        T.StructField("vertical", T.StringType()),
+        T.StructField("widths", T.ArrayType(T.DoubleType())),
+    ]
+)
+
+
+def workbook_styling(books: DataFrame) -> DataFrame:
+    """Decode each stored workbook's styling (table, style, stripes, alignment, widths) on the executors."""
+    ship_package(books.sparkSession)
+
+    def inspect(batches):
+        for pdf in batches:
+            facts = [xlsx.describe_styling(bytes(c)) for c in pdf["content"]]
+            out = pd.DataFrame(facts)
+            out.insert(0, "file_name", pdf["file_name"].values)
+            out.insert(0, "group_key", pdf["group_key"].values)
+            yield out[[f.name for f in STYLING_SCHEMA.fields]]
 
-    books = read_workbooks(spark, store_path, report, run_date).select("file_name", "byte_size", "content")
-    return books.mapInPandas(write, "file_name string, byte_size bigint")
+    return books.select("group_key", "file_name", "content").mapInPandas(inspect, STYLING_SCHEMA)

@@ -56,7 +56,9 @@ def _cell(ref: str, value, number: bool) -> str:
     return f'<c r="{ref}" s="1" t="inlineStr"><is><t xml:space="preserve">{_encode_text(str(value))}</t></is></c>'
 
 
-def sheet_xml(headers: Sequence[str], rows: Iterable[Sequence], number_cols: set[int], widths: Sequence[float] | None, table: bool) -> str:
+def sheet_xml(
+    headers: Sequence[str], rows: Iterable[Sequence], number_cols: set[int], widths: Sequence[float] | None, table: bool
+) -> tuple[str, int]:
     parts = [f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<worksheet xmlns="{NS}" xmlns:r="{REL_NS}">']
     if widths:
         parts.append("<cols>")
@@ -228,3 +230,31 @@ def read_first_sheet(data: bytes):
                         cells[col] = _number(v.text)
                 yield int(row.get("r")), cells
                 row.clear()
+
+
+def describe_styling(data: bytes) -> dict:
+    """The styling facts of a workbook's first sheet: sheet and table names, table style and stripes,
+    cell alignment and column widths."""
+    with zipfile.ZipFile(io.BytesIO(data)) as z:
+        wb = ET.fromstring(z.read("xl/workbook.xml"))
+        sheet_name = wb.find(_q("sheets"))[0].get("name")
+        tables = [n for n in z.namelist() if n.startswith("xl/tables/")]
+        table = ET.fromstring(z.read(tables[0])) if tables else None
+        info = table.find(_q("tableStyleInfo")) if table is not None else None
+        styles = ET.fromstring(z.read("xl/styles.xml"))
+        xfs = styles.find(_q("cellXfs"))
+        align = xfs[-1].find(_q("alignment")) if xfs is not None and len(xfs) else None
+        sheet = ET.fromstring(z.read("xl/worksheets/sheet1.xml"))
+        cols = sheet.find(_q("cols"))
+        widths = [float(c.get("width")) for c in cols] if cols is not None else []
+    return {
+        "sheet_name": sheet_name,
+        "table_name": table.get("name") if table is not None else None,
+        "table_ref": table.get("ref") if table is not None else None,
+        "table_style": info.get("name") if info is not None else None,
+        "row_stripes": info is not None and info.get("showRowStripes") == "1",
+        "column_stripes": info is not None and info.get("showColumnStripes") == "1",
+        "horizontal": align.get("horizontal") if align is not None else None,
+        "vertical": align.get("vertical") if align is not None else None,
+        "widths": widths,
+    }

@@ -19,6 +19,10 @@ from pyspark.sql import types as T
 from burst.schema import TABLE_SCHEMAS
 
 
+# Large tables whose rows are parsed or rendered one by one.
+SPREAD_TABLES = {"request_lines", "export_lines"}
+
+
 class SchemaMismatch(ValueError):
     """A table lacks declared columns or carries them with another type."""
 
@@ -45,11 +49,24 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
     return df.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer splits than the cluster has cores over all of them.
+
+    A small file with one row group is read by one task, which would
+    then do all the row-wise parsing and rendering alone.  Large inputs
+    already arrive in many splits and pass through unchanged; filters and
+    column pruning still reach the scan through the round-robin exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table from a folder, conformed to its declared schema."""
     df = spark.read.parquet(table_path(folder, name))
     schema = TABLE_SCHEMAS.get(name)
-    return conform(df, schema, name) if schema is not None else df
+    df = conform(df, schema, name) if schema is not None else df
+    return spread(df) if name in SPREAD_TABLES else df
 
 
 def request_lines(spark: SparkSession, folder: str) -> DataFrame:

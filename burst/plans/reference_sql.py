@@ -396,3 +396,130 @@ SELECT name AS "column", count(*) FILTER (WHERE value IS NULL) AS nulls,
   count(DISTINCT value) AS distinct_values,
   min(CASE WHEN is_text THEN length(value) END) AS min_length, max(CASE WHEN is_text THEN length(value) END) AS max_length
 FROM ({_UNPIVOTED}) GROUP BY name"""
+
+JOIN_ADDRESSES_SQL = """
+SELECT division_code, coalesce(string_agg(email, '; ' ORDER BY row_id), '') AS to_addr,
+  count(email) AS n_addresses, count(*) - count(email) AS n_null
+FROM division_directory WHERE division_code IS NOT NULL GROUP BY division_code"""
+
+LOOKUP_RECIPIENTS_SQL = """
+WITH d AS (SELECT division_code, coalesce(string_agg(email, '; ' ORDER BY row_id), '') AS to_addr, count(email) AS recipients,
+             arg_min_null(division_name, row_id) AS directory_name
+           FROM division_directory WHERE division_code IS NOT NULL GROUP BY division_code)
+SELECT c.division_code, d.division_code IS NOT NULL AS in_directory, coalesce(d.to_addr, '') AS to_addr,
+  coalesce(d.recipients, 0) AS recipients, d.directory_name
+FROM (SELECT DISTINCT division_code FROM request_lines WHERE division_code IS NOT NULL) c LEFT JOIN d USING (division_code)"""
+
+_HEAD_CODES = """(SELECT division_code, min(affiliate) AS affiliate FROM request_lines
+  WHERE affiliate IS NOT NULL AND division_code IS NOT NULL AND division_name IS NOT NULL GROUP BY division_code)"""
+
+ROUTE_BY_RULES_SQL = f"""
+SELECT h.division_code, h.affiliate, r.cc_addr, '{params.BCC_ADDR}' AS bcc_addr
+FROM {_HEAD_CODES} h LEFT JOIN cc_rules r ON r.affiliate = h.affiliate"""
+
+DETAIL_FOR_GROUPS_SQL = f"SELECT row_id, division_code FROM request_lines WHERE division_code IN (SELECT division_code FROM {_HEAD_CODES})"
+
+NEST_ROWS_SQL = """
+SELECT tbm_code, list({'row_id': row_id, 'request_id': request_id, 'request_status': request_status} ORDER BY row_id) AS lines,
+  count(*) AS n
+FROM request_lines WHERE tbm_code IS NOT NULL GROUP BY tbm_code"""
+
+
+def _esc(e: str) -> str:
+    return (f"coalesce(replace(replace(replace(replace(replace(CAST({e} AS VARCHAR), '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), "
+            f"'\"', '&quot;'), '''', '&#39;'), '')")
+
+
+_TERRITORY_CELLS = [
+    "affiliate", _disp("request_day"), "request_id", "doctor_code", "sap_customer_code", "doctor_name", "item_code", "sku",
+    "CAST(requested_quantity AS VARCHAR)", "coalesce(docket_number, '-')", "coalesce(transporter_name, '-')",
+    f"coalesce({_disp('dispatch_day')}, '-')", f"coalesce({_disp('delivery_day')}, '-')", "request_status",
+    "coalesce(rto_reason, '-')",
+]
+_TR = "'<tr>' || " + " || ".join(f"'<td>' || {_esc(c)} || '</td>'" for c in _TERRITORY_CELLS) + " || '</tr>'"
+
+_TABLE_ROWS = f"""(SELECT tbm_code, string_agg({_TR}, '' ORDER BY row_id) AS table_rows, count(*) AS n_rows
+  FROM {_DAYS} WHERE tbm_code IS NOT NULL GROUP BY tbm_code)"""
+
+RENDER_HTML_SQL = f"SELECT * FROM {_TABLE_ROWS}"
+
+
+def _lit(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+_SUBJECT = _lit(f"{params.SUBJECT_PREFIX} as of {RUN_DATE}")
+
+
+def _usable_sql(c: str) -> str:
+    return f"coalesce({c} IS NOT NULL AND {c} <> '' AND {c} <> '0', false)"
+
+
+TERRITORY_DIGEST_SQL = f"""
+SELECT 'territory' AS report, DATE '{RUN_DATE}' AS run_date, f.tbm_code AS group_key, f.to_addr,
+  CAST(NULL AS VARCHAR) AS cc_addr, CAST(NULL AS VARCHAR) AS bcc_addr, {_lit(params.SENDER)} AS sender, {_SUBJECT} AS subject,
+  {_lit(params.DIGEST_HEADER + '<table>')} || t.table_rows || {_lit('</table>' + params.DIGEST_FOOTER)} AS html_body,
+  CAST(NULL AS VARCHAR) AS attachment_name, t.n_rows AS row_count,
+  CASE WHEN {_usable_sql('f.to_addr')} THEN 'send' ELSE 'hold' END AS action,
+  CASE WHEN {_usable_sql('f.to_addr')} THEN NULL ELSE 'no_recipient' END AS hold_reason
+FROM (SELECT tbm_code, arg_min_null(tbm_email, row_id) AS to_addr FROM request_lines WHERE tbm_code IS NOT NULL GROUP BY 1) f
+JOIN {_TABLE_ROWS} t USING (tbm_code)"""
+
+
+def _safe(e: str) -> str:
+    return f"regexp_replace(coalesce({e}, ''), '[^A-Za-z0-9._-]', '_', 'g')"
+
+
+def _book_name(label: str, key: str) -> str:
+    return f"{_safe(label)} || '_' || {_safe(key)} || '_' || substr(sha256(coalesce({key}, '')), 1, 8) || '.xlsx'"
+
+
+_KEPT = "(SELECT * FROM request_lines WHERE abm_code IS NOT NULL AND abm_email IS NOT NULL AND abm_email <> '' AND abm_email <> '0')"
+
+AREA_REPORT_SQL = f"""
+SELECT 'area' AS report, DATE '{RUN_DATE}' AS run_date, abm_code AS group_key,
+  arg_min_null(abm_territory, row_id) AS abm_territory, arg_min_null(abm_email, row_id) AS to_addr,
+  CASE WHEN {_usable_sql('arg_min_null(zbm_email, row_id)')} THEN arg_min_null(zbm_email, row_id) END AS cc_addr,
+  CAST(NULL AS VARCHAR) AS bcc_addr, {_lit(params.SENDER)} AS sender, {_SUBJECT} AS subject, {_lit(params.AREA_BODY)} AS html_body,
+  {_book_name('arg_min_null(abm_territory, row_id)', 'abm_code')} AS attachment_name,
+  count(*) AS row_count, 'send' AS action, CAST(NULL AS VARCHAR) AS hold_reason
+FROM {_KEPT} GROUP BY abm_code"""
+
+SPLIT_LARGE_GROUPS_SQL = f"""
+SELECT abm_code AS group_key, row_id,
+  CAST(floor((row_number() OVER (PARTITION BY abm_code ORDER BY row_id) - 1) / {params.MAX_ROWS}) + 1 AS BIGINT) AS part,
+  CAST(ceil(count(*) OVER (PARTITION BY abm_code) / {params.MAX_ROWS}) AS BIGINT) AS parts
+FROM {_KEPT}"""
+
+_AREA_HEADERS = [
+    ("affiliate", "AFFILIATE", "affiliate"), ("division_code", "TBM Division", None), ("tbm_hq", "TBM HQ", "tbm_hq"),
+    ("tbm_name", "TBM Name", "tbm_name"), ("requested_date", "Requested_Date", _disp("request_day")), ("month", "Month", "month"),
+    ("request_id", "Request_ID", "request_id"), ("doctor_code", "Doctor_Code", "doctor_code"),
+    ("sap_customer_code", "SAP_Customer_Code", "sap_customer_code"), ("doctor_name", "Doctor_Name", "doctor_name"),
+    ("item_code", "Item_Code", "item_code"), ("sku_name", "SKU_Name", "sku"), ("requested_quantity", "Requested_Quantity", None),
+    ("request_status", "Request_Status", "request_status"), ("dispatch_date", "Dispatch Date", f"coalesce({_disp('dispatch_day')}, '-')"),
+    ("delivery_date", "Delivery Date", f"coalesce({_disp('delivery_day')}, '-')"), ("rto_reason", "Rto Reason", "coalesce(rto_reason, '-')"),
+    ("docket_number", "Docket Number", "coalesce(docket_number, '-')"), ("transporter_name", "Transporter Name", "coalesce(transporter_name, '-')"),
+]
+
+COLUMN_WIDTHS_SQL = f"""
+SELECT abm_code AS group_key, pos AS position, header, 2 + greatest(length(header), coalesce(max(length(cell)), 0)) AS width
+FROM (SELECT *, {_day('request_date')} AS request_day, {_day('dispatch_date')} AS dispatch_day, {_day('delivery_date')} AS delivery_day
+      FROM {_KEPT}) k,
+  LATERAL (SELECT unnest([{', '.join(str(i + 1) for i in range(len(_AREA_HEADERS)))}]) AS pos,
+                  unnest([{', '.join(_lit(h) for _, h, _ in _AREA_HEADERS)}]) AS header,
+                  unnest([{', '.join('CAST(NULL AS VARCHAR)' if e is None else e for _, _, e in _AREA_HEADERS)}]) AS cell)
+GROUP BY abm_code, pos, header"""
+
+HELD_GROUPS_SQL = f"""
+SELECT 'territory' AS report, tbm_code AS group_key, 'no_recipient' AS hold_reason, count(*) AS lines
+FROM request_lines WHERE tbm_code IS NOT NULL GROUP BY tbm_code HAVING NOT {_usable_sql('arg_min_null(tbm_email, row_id)')}
+UNION ALL
+SELECT 'division', CAST(h.division_code AS VARCHAR),
+  CASE WHEN d.division_code IS NULL THEN 'no_directory_entry' ELSE 'no_recipient' END,
+  (SELECT count(*) FROM request_lines r WHERE r.division_code = h.division_code)
+FROM {_HEAD_CODES} h LEFT JOIN (SELECT division_code, count(email) AS n FROM division_directory GROUP BY 1) d USING (division_code)
+WHERE d.division_code IS NULL OR d.n = 0
+UNION ALL
+SELECT 'area', abm_code, 'no_recipient', count(*) FROM request_lines WHERE abm_code IS NOT NULL GROUP BY abm_code
+HAVING NOT bool_or({_usable_sql('abm_email')})"""

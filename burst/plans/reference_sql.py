@@ -523,3 +523,8 @@ WHERE d.division_code IS NULL OR d.n = 0
 UNION ALL
 SELECT 'area', abm_code, 'no_recipient', count(*) FROM request_lines WHERE abm_code IS NOT NULL GROUP BY abm_code
 HAVING NOT bool_or({_usable_sql('abm_email')})"""
+
+CLEAN_REQUESTS_SQL = f"SELECT * FROM {_DAYS}"
+
+# The streaming summary ends equal to the batch summary over the whole table.
+STREAMING_DIVISION_SUMMARY_SQL = DIVISION_SUMMARY_SQL

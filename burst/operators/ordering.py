@@ -81,30 +81,21 @@ def ordered_concat(
 ) -> DataFrame:
     """Concatenate text_col per group in ascending order_col, NULL text as empty.
 
-    Each chunk is sorted and joined on its own task; the group's result
-    then joins at most (group rows / chunk_span) pieces in chunk order.
+    Each chunk is ordered and joined on its own task (``listagg ... WITHIN
+    GROUP``); the group's result then joins at most (group rows /
+    chunk_span) pieces in chunk order.
     """
     g = list(group_cols)
     pieces = (
-        df.withColumn("_chunk", chunk_of(order_col, chunk_span))
+        df.select(*g, F.col(order_col).alias("_o"), F.coalesce(F.col(text_col), F.lit("")).alias("_t"))
+        .withColumn("_chunk", chunk_of("_o", chunk_span))
         .groupBy(*g, "_chunk")
         .agg(
-            F.array_join(
-                F.transform(
-                    F.array_sort(F.collect_list(F.struct(F.col(order_col).alias("o"), F.coalesce(F.col(text_col), F.lit("")).alias("t")))),
-                    lambda s: s["t"],
-                ),
-                "",
-            ).alias("_piece"),
+            F.expr("listagg(_t, '') WITHIN GROUP (ORDER BY _o)").alias("_piece"),
             F.count(F.lit(1)).alias("_n"),
         )
     )
-    aggs = [
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct(F.col("_chunk").alias("c"), F.col("_piece").alias("p")))), lambda s: s["p"]),
-            "",
-        ).alias(out_col)
-    ]
+    aggs = [F.coalesce(F.expr("listagg(_piece, '') WITHIN GROUP (ORDER BY _chunk)"), F.lit("")).alias(out_col)]
     if count_col:
         aggs.append(F.sum("_n").cast("bigint").alias(count_col))
     return pieces.groupBy(*g).agg(*aggs)

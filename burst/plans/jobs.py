@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from burst.functions.dates import DATE_COLUMNS
 from burst.operators import approx, clean, profile, render, route, summarize
 from burst.plans import params, reports
-from burst.schema import AREA_LAYOUT, DIVISION_LAYOUT, OUTBOX_COLUMNS
+from burst.schema import AREA_LAYOUT, DIVISION_LAYOUT
 from burst.session import output_root
 from burst.sinks import outbox, workbooks
 from burst.sources import export_csv, tables
@@ -376,15 +376,13 @@ def _division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr) ->
 
 
 def _write_area_workbooks(spark, tables_dir, run_date) -> None:
-    rows, widths = reports.area_workbook_rows(tables.request_lines(spark, tables_dir))
-    workbooks.store_workbooks(workbooks.burst_workbooks(rows, AREA_LAYOUT, widths), _paths(spark)["workbooks"], "area", run_date)
+    rows, _ = reports.area_workbook_rows(tables.request_lines(spark, tables_dir))
+    workbooks.store_workbooks(workbooks.burst_workbooks(rows, AREA_LAYOUT), _paths(spark)["workbooks"], "area", run_date)
 
 
 def _write_division_workbooks(spark, tables_dir, run_date) -> None:
-    rows, widths = reports.division_workbook_rows(tables.request_lines(spark, tables_dir), tables.division_directory(spark, tables_dir))
-    workbooks.store_workbooks(
-        workbooks.burst_workbooks(rows, DIVISION_LAYOUT, widths), _paths(spark)["workbooks"], "division", run_date
-    )
+    rows, _ = reports.division_workbook_rows(tables.request_lines(spark, tables_dir), tables.division_directory(spark, tables_dir))
+    workbooks.store_workbooks(workbooks.burst_workbooks(rows, DIVISION_LAYOUT), _paths(spark)["workbooks"], "division", run_date)
 
 
 def territory_digest(
@@ -402,13 +400,8 @@ def area_report(
     """Area messages with their workbooks stored in the run folder, upserted into the outbox."""
     _write_area_workbooks(spark, tables_dir, run_date)
     messages = _area(spark, tables_dir, run_date, sender, subject_prefix)
-    path = _paths(spark)["outbox"]
-    outbox.store_outbox(messages, path)
-    stored = outbox.read_outbox(spark, path, run_date, ["area"])
-    territories = messages.select("group_key", "abm_territory")
-    return stored.join(territories, "group_key").select(
-        "report", "run_date", "group_key", "abm_territory", *[c for c in OUTBOX_COLUMNS if c not in ("report", "run_date", "group_key")]
-    )
+    outbox.store_outbox(messages.drop("abm_territory"), _paths(spark)["outbox"])
+    return messages
 
 
 def division_report(

@@ -55,7 +55,13 @@ def _encoder(columns: list[str], headers: list[str], base_name: str):
 
     def encode(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("row_id", kind="stable")
-        widths = list(pdf["widths"].iloc[0]) if "widths" in pdf.columns else None
+        if "widths" in pdf.columns:
+            widths = list(pdf["widths"].iloc[0])
+        else:
+            widths = [
+                2 + max(len(h), 0 if i in number_cols else int(pdf[c].dropna().astype(str).str.len().max() if pdf[c].notna().any() else 0))
+                for i, (c, h) in enumerate(zip(columns, headers))
+            ]
         rows = pdf[columns].astype(object).where(pdf[columns].notna(), None).itertuples(index=False, name=None)
         content = xlsx.write_workbook(headers, rows, number_cols, widths)
         name = pdf[base_name].iloc[0]
@@ -85,7 +91,11 @@ def burst_workbooks(
     """One encoded workbook per (group_key, part).
 
     rows carry group_key, row_id, file_name and the layout's output
-    columns.  widths, if given, has group_key, position and width.
+    columns.  widths, if given, has group_key, position and width;
+    otherwise each workbook's widths are fitted to its own rows by the
+    same rule (2 + the longest text cell or header; number cells never
+    widen a column), which equals the group's widths whenever the group
+    fits one sheet.
     """
     ship_package(rows.sparkSession)
     columns = [o for o, _, _ in layout]

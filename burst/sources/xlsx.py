@@ -39,13 +39,18 @@ def column_letter(n: int) -> str:
 
 
 def _encode_text(s: str) -> str:
-    s = _ESCAPE_LIKE.sub(lambda m: "_x005F" + m.group(0), s)
-    s = _ILLEGAL.sub(lambda m: f"_x{ord(m.group(0)):04X}_", s)
+    if "_x" in s:
+        s = _ESCAPE_LIKE.sub(lambda m: "_x005F" + m.group(0), s)
+    if _ILLEGAL.search(s):
+        s = _ILLEGAL.sub(lambda m: f"_x{ord(m.group(0)):04X}_", s)
     return escape(s)
 
 
+_DECODE = re.compile(r"_x([0-9A-Fa-f]{4})_")
+
+
 def _decode_text(s: str) -> str:
-    return re.sub(r"_x([0-9A-Fa-f]{4})_", lambda m: chr(int(m.group(1), 16)), s)
+    return _DECODE.sub(lambda m: chr(int(m.group(1), 16)), s) if "_x" in s else s
 
 
 def _cell(ref: str, value, number: bool) -> str:
@@ -206,18 +211,21 @@ def read_first_sheet(data: bytes):
         if "xl/sharedStrings.xml" in z.namelist():
             for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(_q("si")):
                 shared.append(_decode_text("".join(t.text or "" for t in si.iter(_q("t")))))
+        row_tag, cell_tag, text_tag, value_tag = _q("row"), _q("c"), _q("t"), _q("v")
         with z.open(path) as fh:
             for _, row in ET.iterparse(fh):
-                if row.tag != _q("row"):
+                if row.tag != row_tag:
                     continue
                 cells = {}
-                for c in row.iter(_q("c")):
+                for c in row:
+                    if c.tag != cell_tag:
+                        continue
                     kind = c.get("t", "n")
                     col = _col_index(c.get("r", ""))
                     if kind == "inlineStr":
-                        cells[col] = _decode_text("".join(t.text or "" for t in c.iter(_q("t"))))
+                        cells[col] = _decode_text("".join(t.text or "" for t in c.iter(text_tag)))
                         continue
-                    v = c.find(_q("v"))
+                    v = c.find(value_tag)
                     if v is None or v.text is None:
                         continue
                     if kind == "s":

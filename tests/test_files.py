@@ -39,7 +39,7 @@ def test_xlsx_round_trip_edge_cells():
 def test_area_workbooks_read_back_exactly(spark, small_tables_dir):
     requests = tables.request_lines(spark, small_tables_dir)
     rows, widths = reports.area_workbook_rows(requests)
-    books = workbooks.burst_workbooks(rows, AREA_LAYOUT, widths).collect()
+    books = workbooks.burst_workbooks(rows, AREA_LAYOUT).collect()
     expected = {}
     layout_cols = [o for o, _, _ in AREA_LAYOUT]
     for r in rows.orderBy("row_id").collect():

@@ -101,8 +101,8 @@ def area_workbook_rows(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _division_names(requests: DataFrame, directory: DataFrame) -> DataFrame:
     """Per head division code: the directory name of its first directory row, else of its first head row."""
-    heads = division_head_rows(requests)
-    first_head = heads.groupBy("division_code").agg(F.min(F.struct("affiliate", "division_name")).alias("h"))
+    complete = requests.where(F.col("affiliate").isNotNull() & F.col("division_code").isNotNull() & F.col("division_name").isNotNull())
+    first_head = complete.groupBy("division_code").agg(F.min(F.struct("affiliate", "division_name")).alias("h"))
     dir_names = join_addresses(directory).select("division_code", "directory_name", "to_addr", F.lit(True).alias("in_directory"))
     return first_head.join(dir_names, "division_code", "left").select(
         "division_code",

@@ -528,3 +528,51 @@ CLEAN_REQUESTS_SQL = f"SELECT * FROM {_DAYS}"
 
 # The streaming summary ends equal to the batch summary over the whole table.
 STREAMING_DIVISION_SUMMARY_SQL = DIVISION_SUMMARY_SQL
+
+_SUMMARY_COLUMNS = ["affiliate", "division_code", "division_name"] + _MEASURES
+_HEADER_ROW = "<tr>" + "".join(f"<th>{c}</th>" for c in _SUMMARY_COLUMNS) + "</tr>"
+_SUMMARY_TR = "'<tr>' || " + " || ".join(f"'<td>' || {_esc(c)} || '</td>'" for c in _SUMMARY_COLUMNS) + " || '</tr>'"
+
+DIVISION_REPORT_SQL = f"""
+WITH heads AS {_HEADS},
+firsts AS (SELECT division_code, min(affiliate) AS affiliate, first(division_name ORDER BY affiliate, division_name) AS head_name,
+             string_agg({_SUMMARY_TR}, '' ORDER BY affiliate, division_name) AS body_rows
+           FROM heads GROUP BY division_code),
+dir AS (SELECT division_code, coalesce(string_agg(email, '; ' ORDER BY row_id), '') AS to_addr,
+          arg_min_null(division_name, row_id) AS directory_name
+        FROM division_directory WHERE division_code IS NOT NULL GROUP BY division_code),
+counts AS (SELECT division_code, count(*) AS row_count FROM request_lines WHERE division_code IS NOT NULL GROUP BY 1),
+j AS (SELECT f.*, d.division_code IS NOT NULL AS in_directory, coalesce(d.to_addr, '') AS to_addr,
+        coalesce(d.directory_name, f.head_name) AS name, r.cc_addr, c.row_count
+      FROM firsts f LEFT JOIN dir d USING (division_code) LEFT JOIN cc_rules r ON r.affiliate = f.affiliate
+      JOIN counts c USING (division_code))
+SELECT 'division' AS report, DATE '{RUN_DATE}' AS run_date, CAST(division_code AS VARCHAR) AS group_key, to_addr, cc_addr,
+  {_lit(params.BCC_ADDR)} AS bcc_addr, {_lit(params.SENDER)} AS sender, coalesce(name, '') || ': ' || {_SUBJECT} AS subject,
+  {_lit(params.DIVISION_HEADER + '<table>' + _HEADER_ROW)} || body_rows || '</table>' AS html_body,
+  {_book_name("'division_' || coalesce(name, '')", 'CAST(division_code AS VARCHAR)')} AS attachment_name,
+  row_count,
+  CASE WHEN NOT in_directory OR to_addr = '' THEN 'hold' ELSE 'draft' END AS action,
+  CASE WHEN NOT in_directory THEN 'no_directory_entry' WHEN to_addr = '' THEN 'no_recipient' END AS hold_reason
+FROM j"""
+
+_OUTBOX_COLUMNS = ("report, run_date, group_key, to_addr, cc_addr, bcc_addr, sender, subject, html_body, attachment_name, "
+                   "row_count, action, hold_reason")
+
+OUTBOX_BUILD_SQL = f"""
+SELECT {_OUTBOX_COLUMNS} FROM ({TERRITORY_DIGEST_SQL})
+UNION ALL SELECT {_OUTBOX_COLUMNS} FROM ({AREA_REPORT_SQL})
+UNION ALL SELECT {_OUTBOX_COLUMNS} FROM ({DIVISION_REPORT_SQL})"""
+
+# A resumed run ends exactly as one complete run.
+RESUME_STOPPED_RUN_SQL = OUTBOX_BUILD_SQL
+
+WRITE_RUN_SQL = f"SELECT report, run_date, group_key, attachment_name AS file_name, row_count FROM ({OUTBOX_BUILD_SQL})"
+
+RECIPIENT_AUDIT_SQL = f"""
+WITH live AS (SELECT * FROM ({OUTBOX_BUILD_SQL}) WHERE action <> 'hold'),
+pairs AS (
+  SELECT DISTINCT trim(a) AS address, role, report, group_key FROM (
+    SELECT unnest(string_split(coalesce(to_addr, ''), ';')) AS a, 'to' AS role, report, group_key FROM live
+    UNION ALL SELECT unnest(string_split(coalesce(cc_addr, ''), ';')), 'cc', report, group_key FROM live)
+  WHERE trim(a) <> '')
+SELECT address, role, report, group_key, count(*) OVER (PARTITION BY address, role) AS groups FROM pairs"""

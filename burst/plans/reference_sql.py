@@ -576,3 +576,66 @@ pairs AS (
     UNION ALL SELECT unnest(string_split(coalesce(cc_addr, ''), ';')), 'cc', report, group_key FROM live)
   WHERE trim(a) <> '')
 SELECT address, role, report, group_key, count(*) OVER (PARTITION BY address, role) AS groups FROM pairs"""
+
+# Export files.  Lines in the tables are well-formed CSV apart from blank, short and footer lines, so a
+# field is a quoted run ("" inside) or a run without commas and quotes.
+_FIELDS = """list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,"]*)', 1),
+  lambda f: CASE WHEN length(f) >= 2 AND f[1] = '"' AND f[-1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END)"""
+
+_LABEL_COLUMNS = {
+    "affiliate": "affiliate", "division code": "division_code", "division name": "division_name", "tbm hq": "tbm_hq",
+    "tbm code": "tbm_code", "tbm name": "tbm_name", "tbm email": "tbm_email", "request date": "request_date", "month": "month",
+    "request id": "request_id", "doctor code": "doctor_code", "sap code": "sap_customer_code", "doctor name": "doctor_name",
+    "item code": "item_code", "sku name": "sku", "quantity": "requested_quantity", "status": "request_status",
+    "dispatch date": "dispatch_date", "delivery date": "delivery_date", "rto reason": "rto_reason", "docket no": "docket_number",
+    "transporter": "transporter_name",
+}
+_LABEL_CASE = "CASE lower(label) " + " ".join(f"WHEN {_lit(k)} THEN {_lit(v)}" for k, v in _LABEL_COLUMNS.items()) + " END"
+
+_HEADER_LABELS = f"""(SELECT file_name, CAST(generate_subscripts(labels, 1) AS BIGINT) AS position, unnest(labels) AS label
+  FROM (SELECT file_name, {_FIELDS} AS labels FROM export_lines WHERE line_no = 1))"""
+
+RENAME_EXPORT_HEADERS_SQL = f"""
+WITH l AS (SELECT file_name, position, label, {_LABEL_CASE} AS column_name FROM {_HEADER_LABELS}),
+std AS (SELECT unnest([{', '.join(_lit(x) for x in _LABEL_COLUMNS)}]) AS key)
+SELECT file_name, position, label, column_name, false AS missing FROM l
+UNION ALL
+SELECT f.file_name, CAST(NULL AS BIGINT), s.label, s.column_name, true
+FROM (SELECT DISTINCT file_name FROM l) f CROSS JOIN (SELECT unnest([{', '.join(_lit(x) for x in [
+    "Affiliate", "Division Code", "Division Name", "TBM HQ", "TBM Code", "TBM Name", "TBM Email", "Request Date", "Month",
+    "Request ID", "Doctor Code", "SAP Code", "Doctor Name", "Item Code", "SKU Name", "Quantity", "Status", "Dispatch Date",
+    "Delivery Date", "RTO Reason", "Docket No", "Transporter"])}]) AS label,
+    unnest([{', '.join(_lit(v) for v in _LABEL_COLUMNS.values())}]) AS column_name) s
+WHERE lower(s.label) NOT IN (SELECT lower(l2.label) FROM l l2 WHERE l2.file_name = f.file_name)"""
+
+_CLASSIFIED = f"""(
+  SELECT b.file_name, b.line_no, b.line, b.fields, h.names,
+    CASE WHEN b.line = '' THEN 'blank' WHEN h.names IS NOT NULL AND len(b.fields) = len(h.names) THEN 'record' ELSE 'bad' END AS kind
+  FROM (SELECT file_name, line_no, line, {_FIELDS} AS fields FROM export_lines WHERE line_no > 1) b
+  LEFT JOIN (SELECT file_name, list_transform({_FIELDS}, lambda label: {_LABEL_CASE}) AS names
+             FROM export_lines WHERE line_no = 1) h USING (file_name))"""
+
+
+def _export_value(col: str) -> str:
+    raw = f"CASE WHEN list_position(names, {_lit(col)}) > 0 THEN fields[list_position(names, {_lit(col)})] END"
+    val = f"CASE WHEN {raw} NOT IN ('', 'NA', 'N/A', 'null', '#N/A') THEN {raw} END"
+    if col in ("division_code", "requested_quantity"):
+        return f"CASE WHEN regexp_full_match({val}, '[+-]?[0-9]+') THEN try_cast({val} AS BIGINT) END"
+    return val
+
+
+INGEST_EXPORT_FILES_SQL = f"""SELECT file_name, line_no, {', '.join(f'{_export_value(c)} AS {c}' for c in _LABEL_COLUMNS.values())}
+FROM {_CLASSIFIED} WHERE kind = 'record'"""
+
+# The streaming ingest ends with exactly the batch ingest's records.
+STREAMING_EXPORT_INGEST_SQL = INGEST_EXPORT_FILES_SQL
+
+EXPORT_FILE_AUDIT_SQL = f"""
+WITH f AS (SELECT file_name, min(received_at) AS received_at, count(*) AS lines FROM export_lines GROUP BY 1),
+h AS (SELECT file_name, count(DISTINCT {_LABEL_CASE}) AS known, count(*) FILTER (WHERE {_LABEL_CASE} IS NULL) AS extra_labels
+      FROM {_HEADER_LABELS} GROUP BY 1),
+k AS (SELECT file_name, count(*) FILTER (WHERE kind = 'record') AS records, count(*) FILTER (WHERE kind = 'blank') AS blank_lines,
+        count(*) FILTER (WHERE kind = 'bad') AS bad_lines FROM {_CLASSIFIED} GROUP BY 1)
+SELECT f.file_name, f.received_at, f.lines, coalesce(h.known, 0) = 22 AS header_ok, coalesce(h.extra_labels, 0) AS extra_labels,
+  coalesce(k.records, 0) AS records, coalesce(k.blank_lines, 0) AS blank_lines, coalesce(k.bad_lines, 0) AS bad_lines
+FROM f LEFT JOIN h USING (file_name) LEFT JOIN k USING (file_name)"""

@@ -352,19 +352,19 @@ def _paths(spark: SparkSession) -> dict[str, str]:
     return {name: os.path.join(root, name) for name in ("outbox", "workbooks", "clean_requests", "runs")}
 
 
-def _territory(spark, tables_dir, run_date, sender, subject_prefix) -> DataFrame:
-    return reports.territory_digest(
-        tables.request_lines(spark, tables_dir), run_date, sender, subject_prefix, params.DIGEST_HEADER, params.DIGEST_FOOTER
-    )
+def _territory(spark, tables_dir, run_date, sender, subject_prefix, requests=None) -> DataFrame:
+    requests = tables.request_lines(spark, tables_dir) if requests is None else requests
+    return reports.territory_digest(requests, run_date, sender, subject_prefix, params.DIGEST_HEADER, params.DIGEST_FOOTER)
 
 
-def _area(spark, tables_dir, run_date, sender, subject_prefix) -> DataFrame:
-    return reports.area_report(tables.request_lines(spark, tables_dir), run_date, sender, subject_prefix, params.AREA_BODY)
+def _area(spark, tables_dir, run_date, sender, subject_prefix, requests=None) -> DataFrame:
+    requests = tables.request_lines(spark, tables_dir) if requests is None else requests
+    return reports.area_report(requests, run_date, sender, subject_prefix, params.AREA_BODY)
 
 
-def _division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr) -> DataFrame:
+def _division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, requests=None) -> DataFrame:
     return reports.division_report(
-        tables.request_lines(spark, tables_dir),
+        tables.request_lines(spark, tables_dir) if requests is None else requests,
         tables.division_directory(spark, tables_dir),
         tables.cc_rules(spark, tables_dir),
         run_date,
@@ -375,13 +375,14 @@ def _division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr) ->
     )
 
 
-def _write_area_workbooks(spark, tables_dir, run_date) -> None:
-    rows, _ = reports.area_workbook_rows(tables.request_lines(spark, tables_dir))
+def _write_area_workbooks(spark, tables_dir, run_date, requests=None) -> None:
+    rows, _ = reports.area_workbook_rows(tables.request_lines(spark, tables_dir) if requests is None else requests)
     workbooks.store_workbooks(workbooks.burst_workbooks(rows, AREA_LAYOUT), _paths(spark)["workbooks"], "area", run_date)
 
 
-def _write_division_workbooks(spark, tables_dir, run_date) -> None:
-    rows, _ = reports.division_workbook_rows(tables.request_lines(spark, tables_dir), tables.division_directory(spark, tables_dir))
+def _write_division_workbooks(spark, tables_dir, run_date, requests=None) -> None:
+    requests = tables.request_lines(spark, tables_dir) if requests is None else requests
+    rows, _ = reports.division_workbook_rows(requests, tables.division_directory(spark, tables_dir))
     workbooks.store_workbooks(workbooks.burst_workbooks(rows, DIVISION_LAYOUT), _paths(spark)["workbooks"], "division", run_date)
 
 
@@ -419,14 +420,29 @@ def division_report(
     return outbox.read_outbox(spark, path, run_date, ["division"])
 
 
-def _all_messages(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr) -> DataFrame:
+def _all_messages(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, requests=None) -> DataFrame:
     return (
-        _territory(spark, tables_dir, run_date, sender, subject_prefix)
-        .unionByName(_area(spark, tables_dir, run_date, sender, subject_prefix).drop("abm_territory"))
-        .unionByName(_division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr))
+        _territory(spark, tables_dir, run_date, sender, subject_prefix, requests)
+        .unionByName(_area(spark, tables_dir, run_date, sender, subject_prefix, requests).drop("abm_territory"))
+        .unionByName(_division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, requests))
     )
 
 
+def _write_cleaned(spark: SparkSession, tables_dir: str, run_date) -> DataFrame:
+    """Write the request lines with parsed dates for the run date and read them back.
+
+    Every report of the run then reads typed dates from one columnar
+    table instead of parsing the export again, and the reports' plans
+    start from a stored table rather than the whole lineage.
+    """
+    path = _paths(spark)["clean_requests"]
+    cleaned = clean.parse_dates(tables.request_lines(spark, tables_dir))
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    cleaned.withColumn("run_date", F.lit(run_date).cast("date")).write.mode("overwrite").partitionBy("run_date").parquet(path)
+    stored = spark.read.parquet(path).where(F.col("run_date") == F.lit(run_date).cast("date"))
+    return stored.select(*cleaned.columns)
+
+
 def outbox_build(
     spark: SparkSession,
     tables_dir: str,
@@ -435,11 +451,12 @@ def outbox_build(
     subject_prefix: str = params.SUBJECT_PREFIX,
     bcc_addr: str = params.BCC_ADDR,
 ) -> DataFrame:
-    """All three reports of the run date: workbooks stored, messages merged into the outbox."""
-    _write_area_workbooks(spark, tables_dir, run_date)
-    _write_division_workbooks(spark, tables_dir, run_date)
+    """All three reports of the run date: cleaned table and workbooks stored, messages merged into the outbox."""
+    requests = _write_cleaned(spark, tables_dir, run_date)
+    _write_area_workbooks(spark, tables_dir, run_date, requests)
+    _write_division_workbooks(spark, tables_dir, run_date, requests)
     path = _paths(spark)["outbox"]
-    outbox.store_outbox(_all_messages(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr), path)
+    outbox.store_outbox(_all_messages(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, requests), path)
     return outbox.read_outbox(spark, path, run_date)
 
 
@@ -483,12 +500,7 @@ def burst_division_workbooks(spark: SparkSession, tables_dir: str, run_date=para
 
 def clean_requests(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
     """Write the request export with parsed dates once for the run date; reports can read it back."""
-    path = _paths(spark)["clean_requests"]
-    cleaned = clean.parse_dates(tables.request_lines(spark, tables_dir))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    cleaned.withColumn("run_date", F.lit(run_date).cast("date")).write.mode("overwrite").partitionBy("run_date").parquet(path)
-    stored = spark.read.parquet(path).where(F.col("run_date") == F.lit(run_date).cast("date"))
-    return stored.select(*cleaned.columns)
+    return _write_cleaned(spark, tables_dir, run_date)
 
 
 # ---------------------------------------------------------------- export files

@@ -19,7 +19,7 @@ from burst.operators import approx, clean, profile, render, route, summarize
 from burst.plans import params, reports
 from burst.schema import AREA_LAYOUT, DIVISION_LAYOUT
 from burst.session import output_root
-from burst.sinks import outbox, workbooks
+from burst.sinks import outbox, runs, workbooks
 from burst.sources import export_csv, tables
 from burst.streaming import division_summary as stream_summary
 from burst.streaming import export_ingest as stream_ingest
@@ -451,13 +451,21 @@ def outbox_build(
     subject_prefix: str = params.SUBJECT_PREFIX,
     bcc_addr: str = params.BCC_ADDR,
 ) -> DataFrame:
-    """All three reports of the run date: cleaned table and workbooks stored, messages merged into the outbox."""
+    """All three reports of the run date: cleaned table and workbooks stored, messages merged into the outbox.
+
+    The run's marker says 'started' while partitions of the date are being
+    replaced and 'complete' once all are written, so a stopped run is
+    recognisable afterwards.
+    """
+    runs.mark(spark, _paths(spark)["runs"], run_date, "started")
     requests = _write_cleaned(spark, tables_dir, run_date)
     _write_area_workbooks(spark, tables_dir, run_date, requests)
     _write_division_workbooks(spark, tables_dir, run_date, requests)
     path = _paths(spark)["outbox"]
     outbox.store_outbox(_all_messages(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, requests), path)
-    return outbox.read_outbox(spark, path, run_date)
+    stored = outbox.read_outbox(spark, path, run_date)
+    runs.mark(spark, _paths(spark)["runs"], run_date, "complete", stored)
+    return stored
 
 
 def write_run(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
@@ -469,11 +477,16 @@ def write_run(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) ->
 def resume_stopped_run(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
     """Finish a run that stopped midway: every partition of the run date is rewritten whole.
 
-    A stopped attempt can leave some report partitions of the run date
-    complete, some partial and some missing.  All writes replace whole
-    (report, run_date) partitions, so running the full build again leaves
-    exactly the output of one complete run and touches no other date.
+    A run whose marker is 'complete' and whose stored outbox still matches
+    the marker's counts is left as it is.  Otherwise (marker 'started' or
+    missing, or stored rows that disagree) the attempt stopped midway and
+    may have left partitions complete, partial or missing; all writes
+    replace whole (report, run_date) partitions, so building the run again
+    leaves exactly the output of one complete run and touches no other date.
     """
+    paths = _paths(spark)
+    if runs.is_complete(spark, paths["runs"], run_date, paths["outbox"]):
+        return outbox.read_outbox(spark, paths["outbox"], run_date)
     return outbox_build(spark, tables_dir, run_date)
 
 

@@ -1,0 +1,57 @@
+"""Run markers: one row per run date saying whether its full build finished.
+
+A marker row is written into its own run_date partition with dynamic
+partition overwrite, so marking one date never touches another.  The
+'complete' row carries the number of outbox rows per report, which a
+restart compares with what is stored.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MARKER_SCHEMA = T.StructType(
+    [
+        T.StructField("state", T.StringType()),
+        T.StructField("marked_at", T.TimestampType()),
+        T.StructField("counts", T.MapType(T.StringType(), T.LongType())),
+        T.StructField("run_date", T.DateType()),
+    ]
+)
+
+
+def mark(spark: SparkSession, path: str, run_date, state: str, stored: DataFrame | None = None) -> None:
+    """Record the state of the run date, with per-report outbox counts when given."""
+    if stored is not None:
+        counts = {r.report: r["count"] for r in stored.groupBy("report").count().collect()}
+    else:
+        counts = {}
+    row = spark.createDataFrame([(state, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), counts, run_date)], MARKER_SCHEMA)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    row.coalesce(1).write.mode("overwrite").partitionBy("run_date").parquet(path)
+
+
+def read_marker(spark: SparkSession, path: str, run_date):
+    try:
+        rows = spark.read.schema(MARKER_SCHEMA).parquet(path).where(F.col("run_date") == F.lit(run_date).cast("date")).collect()
+    except Exception:
+        return None
+    return rows[0] if rows else None
+
+
+def is_complete(spark: SparkSession, path: str, run_date, outbox_path: str) -> bool:
+    """True when the date's marker is 'complete' and the stored outbox matches its counts."""
+    marker = read_marker(spark, path, run_date)
+    if marker is None or marker.state != "complete":
+        return False
+    from burst.sinks.outbox import read_outbox
+
+    try:
+        stored = {r.report: r["count"] for r in read_outbox(spark, outbox_path, run_date).groupBy("report").count().collect()}
+    except Exception:
+        return False
+    return stored == dict(marker.counts)

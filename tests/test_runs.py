@@ -68,3 +68,21 @@ def test_held_and_audit_are_consistent(spark, small_tables_dir, scratch):
     audit = jobs.recipient_audit(spark, small_tables_dir).collect()
     live = {(r.report, r.group_key) for r in built.where(F.col("action") != "hold").collect()}
     assert {(r.report, r.group_key) for r in audit} <= live
+
+
+def test_resume_detects_stopped_run(spark, small_tables_dir, scratch):
+    from burst.sinks import runs
+
+    spark.conf.set(OUTPUT_DIR_CONF, scratch)
+    day = dt.date(2025, 10, 1)
+    full = _rows(jobs.outbox_build(spark, small_tables_dir, run_date=day))
+    assert runs.read_marker(spark, f"{scratch}/runs", day).state == "complete"
+    assert runs.is_complete(spark, f"{scratch}/runs", day, f"{scratch}/outbox")
+    # A new attempt starts, replaces the division partition with a partial one, then stops.
+    runs.mark(spark, f"{scratch}/runs", day, "started")
+    path = f"{scratch}/outbox"
+    partial = outbox.read_outbox(spark, path, day, ["division"]).collect()[:1]
+    outbox.store_outbox(spark.createDataFrame(partial, outbox.read_outbox(spark, path, day).schema), path)
+    assert not runs.is_complete(spark, f"{scratch}/runs", day, path)
+    assert _rows(jobs.resume_stopped_run(spark, small_tables_dir, run_date=day)) == full
+    assert runs.read_marker(spark, f"{scratch}/runs", day).state == "complete"

@@ -100,14 +100,18 @@ def burst_workbooks(
     ship_package(rows.sparkSession)
     columns = [o for o, _, _ in layout]
     headers = [h for _, _, h in layout]
-    ranked = ordered_rank(rows, ["group_key"]).select(
-        "group_key",
-        "row_id",
-        "file_name",
-        *columns,
+    keep = ["group_key", "row_id", "file_name", *columns]
+    # Most groups fit one sheet: they get part 1 from their size alone; only
+    # larger groups are ranked in file order to cut them into parts.
+    sizes = rows.groupBy("group_key").agg(F.count(F.lit(1)).alias("group_size"))
+    sized = rows.select(*keep).join(sizes, "group_key", "inner")
+    small = sized.where(F.col("group_size") <= max_rows).select(*keep, F.lit(1).cast("bigint").alias("part"), F.lit(1).cast("bigint").alias("parts"))
+    large = ordered_rank(sized.where(F.col("group_size") > max_rows).drop("group_size"), ["group_key"]).select(
+        *keep,
         (F.floor((F.col("rank") - 1) / max_rows) + 1).cast("bigint").alias("part"),
         F.ceil(F.col("group_size") / max_rows).cast("bigint").alias("parts"),
     )
+    ranked = small.unionByName(large)
     if widths is not None:
         per_group = widths.groupBy("group_key").agg(
             F.transform(F.array_sort(F.collect_list(F.struct("position", "width"))), lambda s: s["width"]).alias("widths")

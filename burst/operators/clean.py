@@ -125,6 +125,3 @@ def project_division_layout(df: DataFrame, keep: Sequence[str] = ("row_id",)) ->
 def project_territory_layout(df: DataFrame, keep: Sequence[str] = ("row_id", "tbm_code")) -> DataFrame:
     return project_layout(df, TERRITORY_LAYOUT, TERRITORY_PLACEHOLDER_COLUMNS, keep, text_numbers=True)
 
-
-def layout_headers(layout: Sequence[tuple[str, str, str]]) -> list[str]:
-    return [h for _, _, h in layout]

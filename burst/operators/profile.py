@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from burst.functions.dates import DEFAULT_FORMATS, month_label_start, month_start, parse_date_text
 from burst.functions.text import plausible_address, split_address_list
 from burst.operators.clean import with_days
-from burst.operators.ordering import first_by_order, prefix_max_before, top_k
+from burst.operators.ordering import prefix_max_before, top_k
 from burst.operators.summarize import bucket_counts, drop_null_keys
 from burst.schema import (
     RTO_INCOMPLETE_ADDRESS,
@@ -483,6 +483,3 @@ def cc_rule_coverage(requests: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def first_rows(requests: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    return first_by_order(drop_null_keys(requests, [key]), [key], cols)
-

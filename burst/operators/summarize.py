@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from burst.schema import BUCKET_NAMES, BUCKETS, HEAD_MEASURES, SUMMARY_KEYS, SUMMARY_MEASURES, Bucket
+from burst.schema import BUCKET_NAMES, BUCKETS, SUMMARY_KEYS, SUMMARY_MEASURES, Bucket
 
 
 def bucket_predicate(bucket: Bucket) -> Column:

@@ -303,7 +303,7 @@ def cc_rule_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.first_rows(tables.request_lines(spark, tables_dir), "abm_code", ["abm_email", "abm_territory", "zbm_email"])
+    return route.first_per_group(tables.request_lines(spark, tables_dir), "abm_code", ["abm_email", "abm_territory", "zbm_email"])
 
 
 # ------------------------------------------------------------ routing, render

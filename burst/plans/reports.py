@@ -17,12 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burst.functions.text import html_escape, is_usable_address, split_address_list, usable_address
+from burst.functions.text import is_usable_address, split_address_list, usable_address
 from burst.operators.clean import filter_addressable, project_area_layout, project_division_layout
 from burst.operators.render import area_widths, column_widths, html_header_row, html_row, territory_table_rows
 from burst.operators.route import detail_for_groups, join_addresses, route_by_rules
 from burst.operators.summarize import division_head_rows
-from burst.schema import AREA_LAYOUT, DIVISION_LAYOUT, SUMMARY_KEYS, SUMMARY_MEASURES, TERRITORY_LAYOUT
+from burst.schema import AREA_LAYOUT, DIVISION_LAYOUT, SUMMARY_KEYS, SUMMARY_MEASURES
 from burst.sinks.workbooks import workbook_name
 
 
@@ -203,9 +203,3 @@ def recipient_audit(outbox: DataFrame) -> DataFrame:
     groups = pairs.groupBy("address", "role").agg(F.count(F.lit(1)).cast("bigint").alias("groups"))
     return pairs.join(groups, ["address", "role"]).select("address", "role", "report", "group_key", "groups")
 
-
-def escape_cell(c: F.Column) -> F.Column:
-    return F.coalesce(html_escape(c.cast("string")), F.lit(""))
-
-
-LAYOUTS = {"area": AREA_LAYOUT, "division": DIVISION_LAYOUT, "territory": TERRITORY_LAYOUT}

@@ -79,11 +79,6 @@ def output_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_dynamic_overwrite(spark: SparkSession) -> None:
-    """Overwrites replace only the partitions a write produces."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per Spark context).
 

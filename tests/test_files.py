@@ -151,3 +151,26 @@ def test_export_audit_law(spark, tables_dir):
     for r in missing:
         assert r.position is None and r.label in STANDARD_EXPORT_LABELS
     assert all(r.position >= 1 for r in present)
+
+
+def test_export_files_writes_stored_workbooks(spark, small_tables_dir, scratch):
+    import datetime as dt
+
+    from burst.session import OUTPUT_DIR_CONF
+
+    spark.conf.set(OUTPUT_DIR_CONF, os.path.join(scratch, "out"))
+    manifest = {r.file_name: r for r in jobs.burst_area_workbooks(spark, small_tables_dir).collect()}
+    written = workbooks.export_files(spark, os.path.join(scratch, "out", "workbooks"), "area", dt.date(2025, 10, 1), os.path.join(scratch, "files"))
+    assert {r.file_name for r in written.collect()} == set(manifest)
+    folder = os.path.join(scratch, "files", "area", "2025-10-01")
+    assert sorted(os.listdir(folder)) == sorted(manifest)
+    for name, entry in manifest.items():
+        assert os.path.getsize(os.path.join(folder, name)) == entry.byte_size
+
+
+def test_rename_columns_ignores_absent_names(spark):
+    from burst.operators.clean import rename_columns
+
+    df = spark.createDataFrame([(1, "x")], "`Request Status` int, `Rto Reason` string")
+    out = rename_columns(df, {"Request Status": "request_status", "Missing": "missing", "Rto Reason": "rto_reason"})
+    assert out.columns == ["request_status", "rto_reason"]

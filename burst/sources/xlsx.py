@@ -38,12 +38,17 @@ def column_letter(n: int) -> str:
     return out
 
 
+_NEEDS_ESCAPE = re.compile(_ILLEGAL.pattern + r"|_x[0-9A-Fa-f]{4}_")
+
+
 def _encode_text(s: str) -> str:
-    if "_x" in s:
+    # Printable text without '_x' needs no _xHHHH_ escaping; the exact check runs only otherwise.
+    if ("_x" in s or not s.isprintable()) and _NEEDS_ESCAPE.search(s):
         s = _ESCAPE_LIKE.sub(lambda m: "_x005F" + m.group(0), s)
-    if _ILLEGAL.search(s):
         s = _ILLEGAL.sub(lambda m: f"_x{ord(m.group(0)):04X}_", s)
-    return escape(s)
+    if "&" in s or "<" in s or ">" in s:
+        s = escape(s)
+    return s
 
 
 _DECODE = re.compile(r"_x([0-9A-Fa-f]{4})_")
@@ -72,10 +77,20 @@ def sheet_xml(
     parts.append("<sheetData>")
     letters = [column_letter(i) for i in range(1, len(headers) + 1)]
     parts.append('<row r="1">' + "".join(_cell(f"{letters[j]}1", h, False) for j, h in enumerate(headers)) + "</row>")
+    numbers = [j in number_cols for j in range(len(headers))]
     r = 1
     for row in rows:
         r += 1
-        parts.append(f'<row r="{r}">' + "".join(_cell(f"{letters[j]}{r}", v, j in number_cols) for j, v in enumerate(row)) + "</row>")
+        cells = []
+        for j, v in enumerate(row):
+            if v is None:
+                continue
+            if numbers[j]:
+                cells.append(f'<c r="{letters[j]}{r}" s="1"><v>{int(v) if float(v).is_integer() else v}</v></c>')
+            else:
+                text = _encode_text(v if isinstance(v, str) else str(v))
+                cells.append(f'<c r="{letters[j]}{r}" s="1" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>')
+        parts.append(f'<row r="{r}">{"".join(cells)}</row>')
     parts.append("</sheetData>")
     if table:
         parts.append('<tableParts count="1"><tablePart r:id="rId1"/></tableParts>')
@@ -124,7 +139,7 @@ def write_workbook(
         def put(name: str, text: str) -> None:
             info = zipfile.ZipInfo(name, date_time=_FIXED_TIME)
             info.compress_type = zipfile.ZIP_DEFLATED
-            z.writestr(info, text.encode("utf-8"))
+            z.writestr(info, text.encode("utf-8"), compresslevel=3)
 
         overrides = [
             '<Override PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>',

@@ -101,23 +101,31 @@ def burst_workbooks(
     columns = [o for o, _, _ in layout]
     headers = [h for _, _, h in layout]
     keep = ["group_key", "row_id", "file_name", *columns]
-    # Most groups fit one sheet: they get part 1 from their size alone; only
-    # larger groups are ranked in file order to cut them into parts.
+    # Usually every group fits one sheet: one look at the per-group sizes
+    # (a small aggregate) lets all rows go straight to the encoder as part 1.
+    # Only when some group is larger are rows ranked in file order and cut
+    # into parts of at most max_rows rows.
     sizes = rows.groupBy("group_key").agg(F.count(F.lit(1)).alias("group_size"))
-    sized = rows.select(*keep).join(sizes, "group_key", "inner")
-    small = sized.where(F.col("group_size") <= max_rows).select(*keep, F.lit(1).cast("bigint").alias("part"), F.lit(1).cast("bigint").alias("parts"))
-    large = ordered_rank(sized.where(F.col("group_size") > max_rows).drop("group_size"), ["group_key"]).select(
-        *keep,
-        (F.floor((F.col("rank") - 1) / max_rows) + 1).cast("bigint").alias("part"),
-        F.ceil(F.col("group_size") / max_rows).cast("bigint").alias("parts"),
-    )
-    ranked = small.unionByName(large)
+    if not sizes.where(F.col("group_size") > max_rows).limit(1).collect():
+        ranked = rows.select(*keep, F.lit(1).cast("bigint").alias("part"), F.lit(1).cast("bigint").alias("parts"))
+    else:
+        ranked = ordered_rank(rows.select(*keep), ["group_key"]).select(
+            *keep,
+            (F.floor((F.col("rank") - 1) / max_rows) + 1).cast("bigint").alias("part"),
+            F.ceil(F.col("group_size") / max_rows).cast("bigint").alias("parts"),
+        )
     if widths is not None:
         per_group = widths.groupBy("group_key").agg(
             F.transform(F.array_sort(F.collect_list(F.struct("position", "width"))), lambda s: s["width"]).alias("widths")
         )
         ranked = ranked.join(per_group, "group_key", "left")
-    return ranked.groupBy("group_key", "part").applyInPandas(_encoder(columns, headers, "file_name"), WORKBOOK_SCHEMA)
+    # Encoding is Python work per group: spread the groups over every core with an
+    # explicit partition count, which adaptive execution never coalesces into a few
+    # tasks; the grouping below reuses this partitioning without another shuffle.
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spread = ranked.repartition(tasks, "group_key", "part")
+    return spread.groupBy("group_key", "part").applyInPandas(_encoder(columns, headers, "file_name"), WORKBOOK_SCHEMA)
 
 
 def store_workbooks(books: DataFrame, store_path: str, report: str, run_date) -> None:

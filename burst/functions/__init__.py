@@ -1,0 +1 @@
+"""Column expressions: dates, text and address rules, CSV field splitting."""

@@ -1,0 +1 @@
+"""DataFrame operators: cleaning, summaries, routing, rendering, file order, audits, approximations."""

@@ -1,0 +1 @@
+"""Runnable jobs, report compositions, run parameters and reference SQL."""

@@ -1,0 +1 @@
+"""Writers: the partitioned outbox, the workbook store and run markers."""

@@ -1,0 +1 @@
+"""Readers: declared tables, CSV files, export lines and workbook folders."""

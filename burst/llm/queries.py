@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from burst.llm import bpe, decontaminate, language, near_duplicates, quality, toxicity, url_rules
+from burst.llm import bpe, decontaminate, html_text, language, near_duplicates, neighbours, quality, toxicity, url_rules
 
 # Which hosts and paths a crawl may keep.
 URL_RULES = "VALUES ('net/', 'block'), ('example.net/en/', 'allow'), ('example.com/de/', 'block'), ('org/fr/', 'allow') AS rules(rule, verdict)"
@@ -56,3 +56,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, with its toxic passages."""
     return toxicity.document_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every crawled page."""
+    return html_text.page_texts(_table(spark, tables_dir, "pages"))

@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql import Window
 
 from burst.session import ship_package
 
@@ -69,14 +68,20 @@ def window_blocks(texts: pa.Array, width: int, step: int, block: int) -> Iterato
         yield owner[part], codes
 
 
+def sample_per_label(labels: DataFrame, per_class: int) -> DataFrame:
+    """About ``per_class`` rows of each label in ``labels`` (doc_id, label), all if there are fewer; chosen by hash."""
+    sizes = labels.groupBy("label").count()
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("count") < per_class * 1_000_000
+    return labels.join(F.broadcast(sizes), "label").where(chosen).select("doc_id", "label")
+
+
 def labelled_windows(docs: DataFrame, labels: DataFrame, width: int, step: int, per_class: int, per_text: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A bounded training sample: (text number, label, codes) of windows spread evenly over the sampled texts.
 
-    ``labels`` holds (doc_id, label).  At most ``per_class`` ids of each
-    label, by hash order, and ``per_text`` windows of each text are taken.
+    ``labels`` holds (doc_id, label).  About ``per_class`` texts of each
+    label, and ``per_text`` windows of each text at most, are taken.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.dropna().withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_class).drop("nth")
+    chosen = sample_per_label(labels.dropna(), per_class)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
     ship_package(docs.sparkSession)
 

@@ -19,11 +19,11 @@ from math import exp, expm1, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from burst.llm.byte_windows import in_fold, with_columns
+from burst.llm.byte_windows import in_fold, sample_per_label, with_columns
 from burst.llm.components import stored
 from burst.llm.words import words_of
 from burst.session import ship_package
@@ -139,9 +139,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 1000
     if share is None or not 0 < share < 1:
         share = min(max(0.5 if share is None else share, 1e-6), 1 - 1e-6)
         return ToxicityModel(bias=log(share / (1 - share)))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_class).drop("nth")
-    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", "text"))
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(sample_per_label(known, per_class)), "doc_id").select("label", "text"))
     once = _contexts(sample, ["label"], None).distinct()
     by_token = stored(once.groupBy("token").agg(F.count_if(F.col("label") == 0).alias("clean"), F.count_if(F.col("label") == 1).alias("toxic")))
     sizes = [max(n or 0, 1) for n in by_token.where(F.substring("token", -1, 1) == b" ").agg(F.sum("clean"), F.sum("toxic")).first()]

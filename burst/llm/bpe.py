@@ -17,6 +17,7 @@ from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -82,7 +83,11 @@ def decode_documents(tokens: DataFrame, ranks_path: str) -> DataFrame:
     """Append ``decoded``, the bytes that ``ids`` stand for; null ids give no bytes."""
     with open(ranks_path, "rb") as file:
         ranks = tokens.sparkSession.sparkContext.broadcast(file.read())
-    decode = lambda ids: [[load_encoding(ranks.value).decode_bytes(i or []) for i in ids.to_pylist()]]
+
+    def decode(ids: pa.Array) -> list:
+        flat, ends = ids.flatten().to_numpy(), np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_pylist()])
+        return [[load_encoding(ranks.value).decode_bytes(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])]]
+
     return with_columns(tokens, T.StructType([T.StructField("decoded", T.BinaryType())]), decode, "ids")
 
 

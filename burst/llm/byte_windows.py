@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from burst.session import ship_package
 
+ROWS = 1000  # rows held as Python objects at once
 PAD = 256  # the code that fills the end of a text's last window
 
 
@@ -26,7 +27,7 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
 
 
 def with_columns(df: DataFrame, added: T.StructType, compute: Callable[[pa.Array], list], source: str) -> DataFrame:
-    """Append columns that ``compute`` derives from one column, an Arrow batch at a time.
+    """Append columns that ``compute`` derives from one column, ROWS rows at a time.
 
     Columns of ``df`` that carry an added name are replaced.
     """
@@ -37,7 +38,9 @@ def with_columns(df: DataFrame, added: T.StructType, compute: Callable[[pa.Array
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, compute(batch.column(at)))], names=names)
+            for begin in range(0, len(batch), ROWS):
+                part = batch.slice(begin, ROWS)
+                yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, compute(part.column(at)))], names=names)
 
     return df.mapInArrow(run, T.StructType(df.schema.fields + added.fields))
 
@@ -47,7 +50,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     flat = pa.concat_arrays([texts.fill_null("").cast(pa.large_binary())])
     _, offsets, data = flat.buffers()
     offsets = np.frombuffer(offsets, np.int64)[flat.offset : flat.offset + len(flat) + 1] if len(flat) else np.zeros(1, np.int64)
-    return np.frombuffer(data or b"", np.uint8), offsets
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
 def window_blocks(texts: pa.Array, width: int, step: int, block: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -14,7 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One field after a leading comma: quoted (ending at a comma or the end) or bare.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# The possessive repeats never give back what they took, so a field of any length needs no stack.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
 
 
 def raw_fields(line: Column) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from burst.functions.dates import DATE_COLUMNS
 from burst.operators import approx, clean, profile, render, route, summarize
 from burst.plans import params, reports
-from burst.schema import AREA_LAYOUT, DIVISION_LAYOUT
-from burst.session import output_root
+from burst.schema import AREA_LAYOUT, DIVISION_LAYOUT, SHEET_MAX_DATA_ROWS
+from burst.session import checkpoint_dir, output_root
 from burst.sinks import outbox, runs, workbooks
 from burst.sources import export_csv, tables
 from burst.streaming import division_summary as stream_summary
@@ -357,12 +358,12 @@ def _territory(spark, tables_dir, run_date, sender, subject_prefix, requests=Non
     return reports.territory_digest(requests, run_date, sender, subject_prefix, params.DIGEST_HEADER, params.DIGEST_FOOTER)
 
 
-def _area(spark, tables_dir, run_date, sender, subject_prefix, requests=None) -> DataFrame:
+def _area(spark, tables_dir, run_date, sender, subject_prefix, requests=None, sheet_rows=SHEET_MAX_DATA_ROWS) -> DataFrame:
     requests = tables.request_lines(spark, tables_dir) if requests is None else requests
-    return reports.area_report(requests, run_date, sender, subject_prefix, params.AREA_BODY)
+    return reports.area_report(requests, run_date, sender, subject_prefix, params.AREA_BODY, sheet_rows=sheet_rows)
 
 
-def _division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, requests=None) -> DataFrame:
+def _division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, requests=None, sheet_rows=SHEET_MAX_DATA_ROWS) -> DataFrame:
     return reports.division_report(
         tables.request_lines(spark, tables_dir) if requests is None else requests,
         tables.division_directory(spark, tables_dir),
@@ -372,18 +373,19 @@ def _division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, req
         subject_prefix,
         bcc_addr,
         params.DIVISION_HEADER,
+        sheet_rows,
     )
 
 
-def _write_area_workbooks(spark, tables_dir, run_date, requests=None) -> None:
+def _write_area_workbooks(spark, tables_dir, run_date, requests=None, sheet_rows=SHEET_MAX_DATA_ROWS) -> None:
     rows, _ = reports.area_workbook_rows(tables.request_lines(spark, tables_dir) if requests is None else requests)
-    workbooks.store_workbooks(workbooks.burst_workbooks(rows, AREA_LAYOUT), _paths(spark)["workbooks"], "area", run_date)
+    workbooks.store_workbooks(workbooks.burst_workbooks(rows, AREA_LAYOUT, max_rows=sheet_rows), _paths(spark)["workbooks"], "area", run_date)
 
 
-def _write_division_workbooks(spark, tables_dir, run_date, requests=None) -> None:
+def _write_division_workbooks(spark, tables_dir, run_date, requests=None, sheet_rows=SHEET_MAX_DATA_ROWS) -> None:
     requests = tables.request_lines(spark, tables_dir) if requests is None else requests
     rows, _ = reports.division_workbook_rows(requests, tables.division_directory(spark, tables_dir))
-    workbooks.store_workbooks(workbooks.burst_workbooks(rows, DIVISION_LAYOUT), _paths(spark)["workbooks"], "division", run_date)
+    workbooks.store_workbooks(workbooks.burst_workbooks(rows, DIVISION_LAYOUT, max_rows=sheet_rows), _paths(spark)["workbooks"], "division", run_date)
 
 
 def territory_digest(
@@ -391,17 +393,26 @@ def territory_digest(
 ) -> DataFrame:
     """Territory messages of the run date, upserted into the outbox."""
     path = _paths(spark)["outbox"]
-    outbox.store_outbox(_territory(spark, tables_dir, run_date, sender, subject_prefix), path)
+    outbox.store_outbox(_territory(spark, tables_dir, run_date, sender, subject_prefix), path, ["territory"], run_date)
     return outbox.read_outbox(spark, path, run_date, ["territory"])
 
 
 def area_report(
-    spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE, sender: str = params.SENDER, subject_prefix: str = params.SUBJECT_PREFIX
+    spark: SparkSession,
+    tables_dir: str,
+    run_date=params.RUN_DATE,
+    sender: str = params.SENDER,
+    subject_prefix: str = params.SUBJECT_PREFIX,
+    sheet_rows: int = SHEET_MAX_DATA_ROWS,
 ) -> DataFrame:
-    """Area messages with their workbooks stored in the run folder, upserted into the outbox."""
-    _write_area_workbooks(spark, tables_dir, run_date)
-    messages = _area(spark, tables_dir, run_date, sender, subject_prefix)
-    outbox.store_outbox(messages.drop("abm_territory"), _paths(spark)["outbox"])
+    """Area messages with their workbooks stored in the run folder, upserted into the outbox.
+
+    A group of more than ``sheet_rows`` lines has several workbooks, all named by its message.
+    """
+    _write_area_workbooks(spark, tables_dir, run_date, sheet_rows=sheet_rows)
+    checkpoint_dir(spark)
+    messages = _area(spark, tables_dir, run_date, sender, subject_prefix, sheet_rows=sheet_rows).checkpoint()
+    outbox.store_outbox(messages.drop("abm_territory"), _paths(spark)["outbox"], ["area"], run_date)
     return messages
 
 
@@ -412,11 +423,12 @@ def division_report(
     sender: str = params.SENDER,
     subject_prefix: str = params.SUBJECT_PREFIX,
     bcc_addr: str = params.BCC_ADDR,
+    sheet_rows: int = SHEET_MAX_DATA_ROWS,
 ) -> DataFrame:
     """Division drafts with their workbooks stored in the run folder, upserted into the outbox."""
-    _write_division_workbooks(spark, tables_dir, run_date)
+    _write_division_workbooks(spark, tables_dir, run_date, sheet_rows=sheet_rows)
     path = _paths(spark)["outbox"]
-    outbox.store_outbox(_division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr), path)
+    outbox.store_outbox(_division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, sheet_rows=sheet_rows), path, ["division"], run_date)
     return outbox.read_outbox(spark, path, run_date, ["division"])
 
 
@@ -437,8 +449,7 @@ def _write_cleaned(spark: SparkSession, tables_dir: str, run_date) -> DataFrame:
     """
     path = _paths(spark)["clean_requests"]
     cleaned = clean.parse_dates(tables.request_lines(spark, tables_dir))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    cleaned.withColumn("run_date", F.lit(run_date).cast("date")).write.mode("overwrite").partitionBy("run_date").parquet(path)
+    cleaned.write.mode("overwrite").parquet(f"{path}/run_date={run_date}")
     stored = spark.read.parquet(path).where(F.col("run_date") == F.lit(run_date).cast("date"))
     return stored.select(*cleaned.columns)
 
@@ -462,7 +473,7 @@ def outbox_build(
     _write_area_workbooks(spark, tables_dir, run_date, requests)
     _write_division_workbooks(spark, tables_dir, run_date, requests)
     path = _paths(spark)["outbox"]
-    outbox.store_outbox(_all_messages(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, requests), path)
+    outbox.store_outbox(_all_messages(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, requests), path, ["territory", "area", "division"], run_date)
     stored = outbox.read_outbox(spark, path, run_date)
     runs.mark(spark, _paths(spark)["runs"], run_date, "complete", stored)
     return stored
@@ -475,18 +486,13 @@ def write_run(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) ->
 
 
 def resume_stopped_run(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
-    """Finish a run that stopped midway: every partition of the run date is rewritten whole.
-
-    A run whose marker is 'complete' and whose stored outbox still matches
-    the marker's counts is left as it is.  Otherwise (marker 'started' or
-    missing, or stored rows that disagree) the attempt stopped midway and
-    may have left partitions complete, partial or missing; all writes
-    replace whole (report, run_date) partitions, so building the run again
-    leaves exactly the output of one complete run and touches no other date.
+    """Finish a run that stopped midway: everything of the run date is built again.
+
+    What an earlier attempt left may come from other tables or parameters
+    and may lack workbooks, so none of it is trusted.  All writes replace
+    whole partitions of the run date, which leaves exactly the output of
+    one complete run and touches no other date.
     """
-    paths = _paths(spark)
-    if runs.is_complete(spark, paths["runs"], run_date, paths["outbox"]):
-        return outbox.read_outbox(spark, paths["outbox"], run_date)
     return outbox_build(spark, tables_dir, run_date)
 
 
@@ -525,11 +531,11 @@ def _store_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def ingest_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse export lines into request records and a quarantine table; returns the stored records."""
+    """Parse export lines into request records and a quarantine table, in a folder of this ingest; returns the stored records."""
     records, quarantine = export_csv.ingest_export_lines(tables.export_lines(spark, tables_dir))
-    root = output_root(spark)
-    _store_table(quarantine, os.path.join(root, "export_quarantine"))
-    return _store_table(records, os.path.join(root, "export_records"))
+    root = os.path.join(output_root(spark), f"ingest-{uuid.uuid4().hex}")
+    _store_table(quarantine, os.path.join(root, "quarantine"))
+    return _store_table(records, os.path.join(root, "records"))
 
 
 def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ from burst.operators.clean import filter_addressable, project_area_layout, proje
 from burst.operators.render import area_widths, column_widths, html_header_row, html_row, territory_table_rows
 from burst.operators.route import detail_for_groups, join_addresses, route_by_rules
 from burst.operators.summarize import division_head_rows
-from burst.schema import AREA_LAYOUT, DIVISION_LAYOUT, SUMMARY_KEYS, SUMMARY_MEASURES
-from burst.sinks.workbooks import workbook_name
+from burst.schema import AREA_LAYOUT, DIVISION_LAYOUT, SHEET_MAX_DATA_ROWS, SUMMARY_KEYS, SUMMARY_MEASURES
+from burst.sinks.workbooks import attachment_names, workbook_name
 
 
 def _subject(prefix: str, run_date) -> F.Column:
@@ -60,7 +60,7 @@ def area_groups(requests: DataFrame) -> DataFrame:
     return filter_addressable(requests.where(F.col("abm_code").isNotNull()))
 
 
-def area_report(requests: DataFrame, run_date, sender: str, subject_prefix: str, body: str) -> DataFrame:
+def area_report(requests: DataFrame, run_date, sender: str, subject_prefix: str, body: str, sheet_rows: int = SHEET_MAX_DATA_ROWS) -> DataFrame:
     """One message per area manager with addressable rows, zone manager on cc."""
     kept = area_groups(requests)
     first = kept.groupBy("abm_code").agg(
@@ -78,7 +78,7 @@ def area_report(requests: DataFrame, run_date, sender: str, subject_prefix: str,
         F.lit(sender).alias("sender"),
         _subject(subject_prefix, run_date).alias("subject"),
         F.lit(body).alias("html_body"),
-        workbook_name(F.col("f.abm_territory"), F.col("abm_code")).alias("attachment_name"),
+        attachment_names(workbook_name(F.col("f.abm_territory"), F.col("abm_code")), F.col("row_count"), sheet_rows).alias("attachment_name"),
         "row_count",
         F.lit("send").alias("action"),
         F.lit(None).cast("string").alias("hold_reason"),
@@ -113,7 +113,8 @@ def _division_names(requests: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def division_report(
-    requests: DataFrame, directory: DataFrame, rules: DataFrame, run_date, sender: str, subject_prefix: str, bcc_addr: str, header: str = ""
+    requests: DataFrame, directory: DataFrame, rules: DataFrame, run_date, sender: str, subject_prefix: str, bcc_addr: str, header: str = "",
+    sheet_rows: int = SHEET_MAX_DATA_ROWS,
 ) -> DataFrame:
     """One draft per head division code; held without a directory entry or any recipient."""
     heads = division_head_rows(requests)
@@ -147,7 +148,7 @@ def division_report(
         F.lit(sender).alias("sender"),
         F.concat(F.coalesce(F.col("name"), F.lit("")), F.lit(": "), _subject(subject_prefix, run_date)).alias("subject"),
         F.concat(F.lit(header + table_head), F.col("rows"), F.lit("</table>")).alias("html_body"),
-        workbook_name(F.concat(F.lit("division_"), F.coalesce(F.col("name"), F.lit(""))), code_text).alias("attachment_name"),
+        attachment_names(workbook_name(F.concat(F.lit("division_"), F.coalesce(F.col("name"), F.lit(""))), code_text), F.col("row_count"), sheet_rows).alias("attachment_name"),
         "row_count",
         action.alias("action"),
         reason.cast("string").alias("hold_reason"),

@@ -1,13 +1,15 @@
 """The outbox: a Parquet table of addressed messages keyed by (report, run_date, group_key).
 
-It is partitioned by report and run date and written with dynamic
-partition overwrite, so storing a report for a run date replaces that
+It is partitioned by report and run date and written one partition at a
+time, so storing a report for a run date replaces that
 report's rows of that date and leaves every other report and date
 untouched.  A mail system reads the rows with action 'send' or 'draft'.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,19 @@ def conform_outbox(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in OUTBOX_SCHEMA.fields])
 
 
-def store_outbox(messages: DataFrame, outbox_path: str) -> None:
-    """Upsert messages: replace the (report, run_date) partitions they cover."""
-    spark = messages.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    conform_outbox(messages).write.mode("overwrite").partitionBy("report", "run_date").parquet(outbox_path)
+def store_outbox(messages: DataFrame, outbox_path: str, reports: Sequence[str] = (), run_date=None) -> None:
+    """Upsert messages: replace the (report, run_date) partitions they cover.
+
+    With ``reports`` and ``run_date`` exactly these partitions are replaced,
+    those that get no messages among them, so nothing of an earlier run of
+    that date survives.
+    """
+    messages = conform_outbox(messages)
+    for report in reports:
+        own = messages.where((F.col("report") == report) & (F.col("run_date") == F.lit(run_date).cast("date")))
+        own.drop("report", "run_date").write.mode("overwrite").parquet(f"{outbox_path}/report={report}/run_date={run_date}")
+    if not reports:
+        messages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report", "run_date").parquet(outbox_path)
 
 
 def read_outbox(spark: SparkSession, outbox_path: str, run_date=None, reports=None) -> DataFrame:

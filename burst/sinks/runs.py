@@ -31,8 +31,7 @@ def mark(spark: SparkSession, path: str, run_date, state: str, stored: DataFrame
     else:
         counts = {}
     row = spark.createDataFrame([(state, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), counts, run_date)], MARKER_SCHEMA)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    row.coalesce(1).write.mode("overwrite").partitionBy("run_date").parquet(path)
+    row.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
 
 
 def read_marker(spark: SparkSession, path: str, run_date):

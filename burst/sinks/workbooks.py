@@ -50,6 +50,13 @@ def workbook_name(label: Column, key: Column) -> Column:
     return F.concat(file_safe(label), F.lit("_"), file_safe(key), F.lit("_"), digest, F.lit(".xlsx"))
 
 
+def attachment_names(name: Column, rows: Column, max_rows: int = SHEET_MAX_DATA_ROWS) -> Column:
+    """Names of the workbooks that a group's rows are stored in, joined by ``;``: one, or one for each part."""
+    part = lambda k: F.concat(F.regexp_replace(name, r"\.xlsx$", ""), F.lit("_part"), k.cast("string"), F.lit(".xlsx"))
+    parts = F.transform(F.sequence(F.lit(1), F.ceil(rows / max_rows).cast("int")), part)
+    return F.when(rows <= max_rows, name).otherwise(F.array_join(parts, ";"))
+
+
 def _encoder(columns: list[str], headers: list[str], base_name: str):
     number_cols = {i for i, c in enumerate(columns) if c in NUMBER_CELL_COLUMNS}
 
@@ -129,16 +136,8 @@ def burst_workbooks(
 
 
 def store_workbooks(books: DataFrame, store_path: str, report: str, run_date) -> None:
-    """Write workbooks into the (report, run_date) partition, replacing only that partition."""
-    spark = books.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (
-        books.withColumn("report", F.lit(report))
-        .withColumn("run_date", F.lit(run_date).cast("date"))
-        .write.mode("overwrite")
-        .partitionBy("report", "run_date")
-        .parquet(store_path)
-    )
+    """Write workbooks into the (report, run_date) partition, replacing exactly that partition, even by none."""
+    books.write.mode("overwrite").parquet(f"{store_path}/report={report}/run_date={run_date}")
 
 
 def read_workbooks(spark: SparkSession, store_path: str, report: str, run_date) -> DataFrame:

@@ -174,3 +174,12 @@ def test_rename_columns_ignores_absent_names(spark):
     df = spark.createDataFrame([(1, "x")], "`Request Status` int, `Rto Reason` string")
     out = rename_columns(df, {"Request Status": "request_status", "Missing": "missing", "Rto Reason": "rto_reason"})
     assert out.columns == ["request_status", "rto_reason"]
+
+
+def test_very_long_quoted_fields(spark):
+    """The line is made up: one field of plain text and one full of doubled quotes."""
+    from burst.functions.csv_fields import split_fields
+
+    fields = ["x, " * 50_000, '"' * 50_000, "end"]
+    line = ",".join('"' + f.replace('"', '""') + '"' for f in fields)
+    assert spark.createDataFrame([(line,)], "line string").select(split_fields(F.col("line"))).first()[0] == fields

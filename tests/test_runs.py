@@ -86,3 +86,30 @@ def test_resume_detects_stopped_run(spark, small_tables_dir, scratch):
     assert not runs.is_complete(spark, f"{scratch}/runs", day, path)
     assert _rows(jobs.resume_stopped_run(spark, small_tables_dir, run_date=day)) == full
     assert runs.read_marker(spark, f"{scratch}/runs", day).state == "complete"
+
+
+def test_rerun_without_messages_leaves_none_of_that_date(spark, small_tables_dir, scratch):
+    spark.conf.set(OUTPUT_DIR_CONF, f"{scratch}/out")
+    day, other = dt.date(2025, 10, 1), dt.date(2025, 9, 1)
+    jobs.area_report(spark, small_tables_dir, run_date=other)
+    assert jobs.area_report(spark, small_tables_dir, run_date=day).count()
+    for name in ("request_lines", "division_directory", "cc_rules"):
+        table = spark.read.parquet(f"{small_tables_dir}/{name}.parquet")
+        if name == "request_lines":
+            table = table.withColumn("abm_email", F.lit(None).cast("string"))
+        table.write.parquet(f"{scratch}/tables/{name}.parquet")
+    resumed = _rows(jobs.resume_stopped_run(spark, f"{scratch}/tables", run_date=day))
+    assert resumed and "area" not in {r[0] for r in resumed}
+    assert workbooks.manifest(spark, f"{scratch}/out/workbooks", "area", day).count() == 0
+    assert outbox.read_outbox(spark, f"{scratch}/out/outbox", other, ["area"]).count()
+
+
+def test_messages_name_every_part_of_their_workbooks(spark, small_tables_dir, scratch):
+    spark.conf.set(OUTPUT_DIR_CONF, scratch)
+    day = dt.date(2025, 10, 1)
+    for report, job in (("area", jobs.area_report), ("division", jobs.division_report)):
+        messages = job(spark, small_tables_dir, run_date=day, sheet_rows=50).collect()
+        books = workbooks.manifest(spark, f"{scratch}/workbooks", report, day).collect()
+        assert max(m.row_count for m in messages) > 50 >= max(b.row_count for b in books)
+        assert sorted(name for m in messages for name in m.attachment_name.split(";")) == sorted(b.file_name for b in books)
+        assert sum(m.row_count for m in messages) == sum(b.row_count for b in books)

@@ -24,9 +24,9 @@ PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 TABLE_STYLE = "TableStyleLight13"
 _FIXED_TIME = (1980, 1, 1, 0, 0, 0)
 
-# Characters XML 1.0 cannot carry, written as _xHHHH_ escapes.
-_ILLEGAL = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
-_ESCAPE_LIKE = re.compile(r"_x[0-9A-Fa-f]{4}_")
+# Characters that XML 1.0 cannot carry, or reads as a line feed, written as _xHHHH_ escapes.
+_ILLEGAL = re.compile("[\x00-\x08\x0b-\x1f￾￿]")
+_ESCAPE_LIKE = re.compile(r"_(?=x[0-9A-Fa-f]{4}_)")
 
 
 def column_letter(n: int) -> str:
@@ -44,7 +44,7 @@ _NEEDS_ESCAPE = re.compile(_ILLEGAL.pattern + r"|_x[0-9A-Fa-f]{4}_")
 def _encode_text(s: str) -> str:
     # Printable text without '_x' needs no _xHHHH_ escaping; the exact check runs only otherwise.
     if ("_x" in s or not s.isprintable()) and _NEEDS_ESCAPE.search(s):
-        s = _ESCAPE_LIKE.sub(lambda m: "_x005F" + m.group(0), s)
+        s = _ESCAPE_LIKE.sub("_x005F_", s)
         s = _ILLEGAL.sub(lambda m: f"_x{ord(m.group(0)):04X}_", s)
     if "&" in s or "<" in s or ">" in s:
         s = escape(s)

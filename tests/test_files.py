@@ -183,3 +183,12 @@ def test_very_long_quoted_fields(spark):
     fields = ["x, " * 50_000, '"' * 50_000, "end"]
     line = ",".join('"' + f.replace('"', '""') + '"' for f in fields)
     assert spark.createDataFrame([(line,)], "line string").select(split_fields(F.col("line"))).first()[0] == fields
+
+
+def test_workbook_texts_survive_escaping():
+    from xml.etree import ElementTree
+
+    from burst.sources import xlsx
+
+    for text in ("a\r\nb\rc", "_x0041_x0042_", "\x01x0041_", "_x005F_", "a_x00", "é & <b>\t"):
+        assert xlsx._decode_text(ElementTree.fromstring(f"<t>{xlsx._encode_text(text)}</t>").text) == text

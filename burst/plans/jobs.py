@@ -11,16 +11,18 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burst.functions.dates import DATE_COLUMNS
-from burst.operators import approx, clean, profile, render, route, summarize
+from burst.operators import approx, changes, clean, profile, render, route, summarize
 from burst.plans import params, reports
 from burst.schema import AREA_LAYOUT, DIVISION_LAYOUT, SHEET_MAX_DATA_ROWS
 from burst.session import checkpoint_dir, output_root
 from burst.sinks import outbox, runs, workbooks
+from burst.sinks.groups import replace_groups
 from burst.sources import export_csv, tables
 from burst.streaming import division_summary as stream_summary
 from burst.streaming import export_ingest as stream_ingest
@@ -307,6 +309,10 @@ def first_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     return route.first_per_group(tables.request_lines(spark, tables_dir), "abm_code", ["abm_email", "abm_territory", "zbm_email"])
 
 
+def weekly_backlog(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
+    return changes.weekly_backlog(tables.request_lines(spark, tables_dir), run_date)
+
+
 # ------------------------------------------------------------ routing, render
 
 
@@ -496,6 +502,50 @@ def resume_stopped_run(spark: SparkSession, tables_dir: str, run_date=params.RUN
     return outbox_build(spark, tables_dir, run_date)
 
 
+def pilot_run(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date=params.RUN_DATE,
+    sender: str = params.SENDER,
+    subject_prefix: str = params.SUBJECT_PREFIX,
+    bcc_addr: str = params.BCC_ADDR,
+    tbm_codes: Sequence[str] | None = params.PILOT_CODES,
+    abm_codes: Sequence[str] | None = params.PILOT_AREA_CODES,
+    division_codes: Sequence[int | str] | None = params.PILOT_DIVISION_CODES,
+) -> DataFrame:
+    """All three reports for named managers and divisions only, as a trial before the full run.
+
+    An empty list selects nothing, None every group of its report.  The
+    messages and workbooks are those of a full run; stored ones of other
+    groups and dates stay as they are.
+    """
+    requests, paths = tables.request_lines(spark, tables_dir), _paths(spark)
+    codes = {"territory": tbm_codes, "area": abm_codes, "division": division_codes}
+    codes = {report: None if named is None else [str(c) for c in named] for report, named in codes.items()}
+
+    def chosen(report: str, column: str) -> DataFrame:
+        return requests if codes[report] is None else requests.where(F.col(column).cast("string").isin(*codes[report]))
+
+    area, division = chosen("area", "abm_code"), chosen("division", "division_code")
+    books = {
+        "area": workbooks.burst_workbooks(reports.area_workbook_rows(area)[0], AREA_LAYOUT),
+        "division": workbooks.burst_workbooks(reports.division_workbook_rows(division, tables.division_directory(spark, tables_dir))[0], DIVISION_LAYOUT),
+    }
+    for report, made in books.items():
+        replace_groups(made, paths["workbooks"], report, run_date, codes[report])
+    messages = {
+        "territory": _territory(spark, tables_dir, run_date, sender, subject_prefix, chosen("territory", "tbm_code")),
+        "area": _area(spark, tables_dir, run_date, sender, subject_prefix, area),
+        "division": _division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, division),
+    }
+    selected = F.lit(False)
+    for report, made in messages.items():
+        replace_groups(outbox.conform_outbox(made).drop("report", "run_date"), paths["outbox"], report, run_date, codes[report])
+        named = F.lit(True) if codes[report] is None else F.col("group_key").isin(*codes[report])
+        selected = selected | ((F.col("report") == report) & named)
+    return outbox.read_outbox(spark, paths["outbox"], run_date).where(selected)
+
+
 def held_groups(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
     territory = _territory(spark, tables_dir, run_date, params.SENDER, params.SUBJECT_PREFIX)
     division = _division(spark, tables_dir, run_date, params.SENDER, params.SUBJECT_PREFIX, params.BCC_ADDR)
@@ -538,6 +588,36 @@ def ingest_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _store_table(records, os.path.join(root, "records"))
 
 
+def export_records_to_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the export files as request lines, which every report accepts."""
+    return export_csv.export_requests(export_csv.classify_lines(tables.export_lines(spark, tables_dir)))
+
+
+def reports_from_export_files(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date=params.RUN_DATE,
+    sender: str = params.SENDER,
+    subject_prefix: str = params.SUBJECT_PREFIX,
+    bcc_addr: str = params.BCC_ADDR,
+) -> DataFrame:
+    """Territory and division messages with their workbooks, straight from the export files.
+
+    Area reports need manager columns that these files don't carry.
+    """
+    lines = export_csv.classify_lines(tables.export_lines(spark, tables_dir))
+    root = os.path.join(output_root(spark), f"ingest-{uuid.uuid4().hex}")
+    _store_table(export_csv.quarantine_of(lines), os.path.join(root, "quarantine"))
+    requests = _store_table(export_csv.export_requests(lines), os.path.join(root, "requests"))
+    _write_division_workbooks(spark, tables_dir, run_date, requests)
+    messages = _territory(spark, tables_dir, run_date, sender, subject_prefix, requests).unionByName(
+        _division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, requests)
+    )
+    path, made = _paths(spark)["outbox"], ["territory", "division"]
+    outbox.store_outbox(messages, path, made, run_date)
+    return outbox.read_outbox(spark, path, run_date, made)
+
+
 def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_csv.export_file_audit(tables.export_lines(spark, tables_dir))
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 import datetime as dt
 
 RUN_DATE = dt.date(2025, 10, 1)
-SENDER = "sample-reports@example.com"
-SUBJECT_PREFIX = "Sample request status"
-BCC_ADDR = "sample-audit@example.com"
+SENDER = "reports@example.com"
+SUBJECT_PREFIX = "Request status"
+BCC_ADDR = "audit@example.com"
 AREA_BODY = "<p>Please find attached the sample request status of your area.</p>"
 DIGEST_HEADER = "<p>Sample request status of your territory:</p>"
 DIGEST_FOOTER = "<p>This message was generated from the request export.</p>"
@@ -22,6 +22,8 @@ MAX_TRANSIT_DAYS = 10
 LAG_DAYS = 30
 MAX_ROWS = 1000
 PILOT_CODES = ("1000007", "2000003")
+PILOT_AREA_CODES = ("4000003",)
+PILOT_DIVISION_CODES = (790, 520)
 TOP_K = 5
 LARGEST_K = 10
 RELATIVE_ERROR = 0.05

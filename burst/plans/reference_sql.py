@@ -609,9 +609,9 @@ FROM (SELECT DISTINCT file_name FROM l) f CROSS JOIN (SELECT unnest([{', '.join(
 WHERE lower(s.label) NOT IN (SELECT lower(l2.label) FROM l l2 WHERE l2.file_name = f.file_name)"""
 
 _CLASSIFIED = f"""(
-  SELECT b.file_name, b.line_no, b.line, b.fields, h.names,
+  SELECT b.row_id, b.file_name, b.line_no, b.line, b.fields, h.names,
     CASE WHEN b.line = '' THEN 'blank' WHEN h.names IS NOT NULL AND len(b.fields) = len(h.names) THEN 'record' ELSE 'bad' END AS kind
-  FROM (SELECT file_name, line_no, line, {_FIELDS} AS fields FROM export_lines WHERE line_no > 1) b
+  FROM (SELECT row_id, file_name, line_no, line, {_FIELDS} AS fields FROM export_lines WHERE line_no > 1) b
   LEFT JOIN (SELECT file_name, list_transform({_FIELDS}, lambda label: {_LABEL_CASE}) AS names
              FROM export_lines WHERE line_no = 1) h USING (file_name))"""
 
@@ -639,3 +639,32 @@ k AS (SELECT file_name, count(*) FILTER (WHERE kind = 'record') AS records, coun
 SELECT f.file_name, f.received_at, f.lines, coalesce(h.known, 0) = 22 AS header_ok, coalesce(h.extra_labels, 0) AS extra_labels,
   coalesce(k.records, 0) AS records, coalesce(k.blank_lines, 0) AS blank_lines, coalesce(k.bad_lines, 0) AS bad_lines
 FROM f LEFT JOIN h USING (file_name) LEFT JOIN k USING (file_name)"""
+
+_NOT_EXPORTED = ["abm_code", "abm_name", "abm_territory", "abm_email", "zbm_code", "zbm_email", "invoice_number"]
+EXPORT_RECORDS_TO_REQUESTS_SQL = f"""
+SELECT row_id, {', '.join(f'{_export_value(c)} AS {c}' for c in _LABEL_COLUMNS.values())},
+  {', '.join(f'CAST(NULL AS VARCHAR) AS {c}' for c in _NOT_EXPORTED)}
+FROM {_CLASSIFIED} WHERE kind = 'record'"""
+
+REPORTS_FROM_EXPORT_FILES_SQL = f"""
+WITH request_lines AS MATERIALIZED ({EXPORT_RECORDS_TO_REQUESTS_SQL})
+SELECT {_OUTBOX_COLUMNS} FROM ({TERRITORY_DIGEST_SQL}) UNION ALL SELECT {_OUTBOX_COLUMNS} FROM ({DIVISION_REPORT_SQL})"""
+
+_NAMED = {"territory": params.PILOT_CODES, "area": params.PILOT_AREA_CODES, "division": params.PILOT_DIVISION_CODES}
+PILOT_RUN_SQL = f"""SELECT * FROM ({OUTBOX_BUILD_SQL}) WHERE (report, group_key) IN (
+  {', '.join(f"('{report}', '{code}')" for report, codes in _NAMED.items() for code in codes)})"""
+
+WEEKLY_BACKLOG_SQL = f"""
+WITH r AS (
+  SELECT division_code, request_id, min(request_day) AS raised_day, min(dispatch_day) AS sent_day,
+    bool_or(coalesce(request_status IN ('Request Raised', 'Action pending / In Process', 'On hold'), false)) AS still_open
+  FROM {_DAYS} WHERE division_code IS NOT NULL AND request_id IS NOT NULL
+  GROUP BY ALL HAVING min(request_day) IS NOT NULL),
+w AS (
+  SELECT division_code, CAST(unnest(generate_series(date_trunc('week', min(raised_day)), date_trunc('week', DATE '{RUN_DATE}'), INTERVAL 7 DAY)) AS DATE) AS week
+  FROM r GROUP BY 1)
+SELECT w.division_code, w.week,
+  count(*) FILTER (WHERE raised_day BETWEEN week AND week + 6) AS raised,
+  count(*) FILTER (WHERE sent_day BETWEEN week AND week + 6) AS dispatched,
+  count(*) FILTER (WHERE raised_day <= week + 6 AND (sent_day > week + 6 OR (sent_day IS NULL AND still_open))) AS waiting
+FROM w JOIN r USING (division_code) GROUP BY ALL"""

@@ -1,0 +1,30 @@
+"""Replace single groups of a table stored by report and run date."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def replace_groups(rows: DataFrame, table_path: str, report: str, run_date, keys: Sequence[str] | None) -> None:
+    """Store rows as the groups ``keys`` of a (report, run_date) partition; its other groups stay as they are.
+
+    A key without rows loses those stored before.  With ``keys`` None the
+    rows replace the whole partition.  The old rows are read while the new
+    partition is staged and swapped at the end, so a failed write loses none.
+    """
+    folder = f"{table_path}/report={report}/run_date={run_date}"
+    if keys is None:
+        rows.write.mode("overwrite").parquet(folder)
+        return
+    # The first run of a date has no partition yet; this makes one to read.
+    rows.limit(0).write.mode("append").parquet(folder)
+    others = rows.sparkSession.read.schema(rows.schema).parquet(folder).where(~F.col("group_key").isin(*keys))
+    merged = others.unionByName(rows)
+    if merged.isEmpty():
+        rows.limit(0).write.mode("overwrite").parquet(folder)
+        return
+    placed = merged.withColumns({"report": F.lit(report), "run_date": F.lit(run_date).cast("date")})
+    placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report", "run_date").parquet(table_path)

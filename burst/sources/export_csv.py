@@ -12,11 +12,13 @@ execution broadcasts it while it is small).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from burst.functions.csv_fields import split_fields
-from burst.schema import EXPORT_COLUMNS, EXPORT_LONG_COLUMNS, EXPORT_NULL_TOKENS, STANDARD_EXPORT_LABELS, export_column_name
+from burst.schema import EXPORT_COLUMNS, EXPORT_LONG_COLUMNS, EXPORT_NULL_TOKENS, REQUEST_SCHEMA, STANDARD_EXPORT_LABELS, export_column_name
 
 RECORD_COLUMNS = ["file_name", "line_no", *EXPORT_COLUMNS]
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line"]
@@ -68,7 +70,7 @@ def classify_lines(lines: DataFrame, header_lines: DataFrame | None = None) -> D
     from header_lines when given (as when lines arrive in batches), else
     from the lines themselves.
     """
-    body = lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line", split_fields(F.col("line")).alias("fields"))
+    body = lines.where(F.col("line_no") > 1).withColumn("fields", split_fields(F.col("line")))
     joined = body.join(file_headers(lines if header_lines is None else header_lines), "file_name", "left")
     kind = (
         F.when(F.col("line") == "", "blank")
@@ -78,11 +80,10 @@ def classify_lines(lines: DataFrame, header_lines: DataFrame | None = None) -> D
     return joined.withColumn("kind", kind)
 
 
-def records_of(classified: DataFrame) -> DataFrame:
+def records_of(classified: DataFrame, keep: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
     recs = classified.where(F.col("kind") == "record")
     return recs.select(
-        "file_name",
-        "line_no",
+        *keep,
         *[_value(F.col("fields"), F.col(f"_at_{c}"), c).alias(c) for c in EXPORT_COLUMNS],
     )
 
@@ -97,6 +98,13 @@ def ingest_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records_of(classified), quarantine_of(classified)
 
 
+def export_requests(classified: DataFrame) -> DataFrame:
+    """Records as rows of the request schema, numbered by their lines; columns the files don't carry are NULL."""
+    records = records_of(classified, keep=("row_id",))
+    value = lambda f: F.col(f.name) if f.name in records.columns else F.lit(None)
+    return records.select(*[value(f).cast(f.dataType).alias(f.name) for f in REQUEST_SCHEMA.fields])
+
+
 def rename_export_headers(lines: DataFrame) -> DataFrame:
     """Each file's header labels mapped to columns, plus a row per standard label the file lacks."""
     labels = header_labels(lines)

@@ -24,6 +24,7 @@ from burst.session import checkpoint_dir, output_root
 from burst.sinks import outbox, runs, workbooks
 from burst.sinks.groups import replace_groups
 from burst.sources import export_csv, tables
+from burst.sources.workbooks import workbook_label_faults, workbook_requests
 from burst.streaming import division_summary as stream_summary
 from burst.streaming import export_ingest as stream_ingest
 
@@ -618,6 +619,26 @@ def reports_from_export_files(
     return outbox.read_outbox(spark, path, run_date, made)
 
 
+def reports_from_workbooks(
+    spark: SparkSession, folder: str, run_date=params.RUN_DATE, sender: str = params.SENDER, subject_prefix: str = params.SUBJECT_PREFIX
+) -> DataFrame:
+    """Territory and area messages with their workbooks, straight from a folder of request workbooks.
+
+    Header labels that name no column, and columns no label names, are
+    listed in the ingest's ``label_faults`` table.
+    """
+    root = os.path.join(output_root(spark), f"ingest-{uuid.uuid4().hex}")
+    _store_table(workbook_label_faults(spark, folder), os.path.join(root, "label_faults"))
+    requests = _store_table(workbook_requests(spark, folder), os.path.join(root, "requests"))
+    _write_area_workbooks(spark, folder, run_date, requests)
+    messages = _territory(spark, folder, run_date, sender, subject_prefix, requests).unionByName(
+        _area(spark, folder, run_date, sender, subject_prefix, requests).drop("abm_territory")
+    )
+    path, made = _paths(spark)["outbox"], ["territory", "area"]
+    outbox.store_outbox(messages, path, made, run_date)
+    return outbox.read_outbox(spark, path, run_date, made)
+
+
 def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_csv.export_file_audit(tables.export_lines(spark, tables_dir))
 

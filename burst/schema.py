@@ -187,6 +187,40 @@ TERRITORY_PLACEHOLDER_COLUMNS = ["dispatch_date", "delivery_date", "docket_numbe
 # Columns written as number cells in workbooks.
 NUMBER_CELL_COLUMNS = {"division_code", "requested_quantity"}
 
+# Header labels that the source system gives the request columns in its workbooks and CSV files.
+SOURCE_LABELS = {
+    "AFFILIATE": "affiliate",
+    "TBM Division": "division_code",
+    "DIV_NAME": "division_name",
+    "TBM HQ": "tbm_hq",
+    "Input Sample Request: Created Alias": "tbm_code",
+    "Input Sample Request: Created By": "tbm_name",
+    "TBM EMAIL_ID": "tbm_email",
+    "ABM Emp Code": "abm_code",
+    "ABM Name": "abm_name",
+    "ABM Terr Code": "abm_territory",
+    "ABM EMAIL_ID": "abm_email",
+    "ZBM Emp Code": "zbm_code",
+    "ZBM EMAIL_ID": "zbm_email",
+    "Request Date": "request_date",
+    "Date": "request_date",
+    "Month": "month",
+    "Assigned Request Ids": "request_id",
+    "Doctor: Customer Code": "doctor_code",
+    "Doctor: SAP Customer Code(New)": "sap_customer_code",
+    "Doctor: Account Name": "doctor_name",
+    "Item Code": "item_code",
+    "SKU": "sku",
+    "Requested Quantity": "requested_quantity",
+    "Request Status": "request_status",
+    "Dispatch Date": "dispatch_date",
+    "Delivery Date": "delivery_date",
+    "Rto Reason": "rto_reason",
+    "Invoice #": "invoice_number",
+    "Docket Number": "docket_number",
+    "Transporter Name": "transporter_name",
+}
+
 # The 22 standard header labels of the division export files, in order.
 STANDARD_EXPORT_LABELS = [
     "Affiliate",

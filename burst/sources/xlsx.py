@@ -11,6 +11,7 @@ same file.  It runs inside executor tasks on one group's rows at a time.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -51,6 +52,13 @@ def _encode_text(s: str) -> str:
     return s
 
 
+# Dates are stored as days since this one (right from March 1900 on).
+_DAY_ZERO = dt.datetime(1899, 12, 30)
+_DAY_ZERO_1904 = dt.datetime(1904, 1, 1)
+# Built-in number formats that show a date.
+_DATE_FORMATS = {*range(14, 18), 22, *range(27, 37), *range(50, 59)}
+_NOT_A_DATE_PART = re.compile(r'"[^"]*"|\\.|_.|\*.|\[[^\]]*\]')
+
 _DECODE = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
@@ -87,6 +95,9 @@ def sheet_xml(
                 continue
             if numbers[j]:
                 cells.append(f'<c r="{letters[j]}{r}" s="1"><v>{int(v) if float(v).is_integer() else v}</v></c>')
+            elif isinstance(v, dt.datetime):
+                days = (v - _DAY_ZERO) / dt.timedelta(days=1)
+                cells.append(f'<c r="{letters[j]}{r}" s="{2 if days.is_integer() else 3}"><v>{days}</v></c>')
             else:
                 text = _encode_text(v if isinstance(v, str) else str(v))
                 cells.append(f'<c r="{letters[j]}{r}" s="1" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>')
@@ -108,15 +119,16 @@ def table_xml(name: str, headers: Sequence[str], last_row: int) -> str:
     )
 
 
+_ALIGNED = 'fontId="0" fillId="0" borderId="0" xfId="0" applyAlignment="1"><alignment horizontal="left" vertical="center"/></xf>'
+# Cell styles: 0 default, 1 aligned, 2 aligned date, 3 aligned date with time.
 STYLES_XML = (
     f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<styleSheet xmlns="{NS}">'
     '<fonts count="1"><font><sz val="11"/><name val="Calibri"/></font></fonts>'
     '<fills count="2"><fill><patternFill patternType="none"/></fill><fill><patternFill patternType="gray125"/></fill></fills>'
     '<borders count="1"><border><left/><right/><top/><bottom/><diagonal/></border></borders>'
     '<cellStyleXfs count="1"><xf numFmtId="0" fontId="0" fillId="0" borderId="0"/></cellStyleXfs>'
-    '<cellXfs count="2"><xf numFmtId="0" fontId="0" fillId="0" borderId="0" xfId="0"/>'
-    '<xf numFmtId="0" fontId="0" fillId="0" borderId="0" xfId="0" applyAlignment="1">'
-    '<alignment horizontal="left" vertical="center"/></xf></cellXfs>'
+    '<cellXfs count="4"><xf numFmtId="0" fontId="0" fillId="0" borderId="0" xfId="0"/>'
+    f'<xf numFmtId="0" {_ALIGNED}<xf numFmtId="14" applyNumberFormat="1" {_ALIGNED}<xf numFmtId="22" applyNumberFormat="1" {_ALIGNED}</cellXfs>'
     '<cellStyles count="1"><cellStyle name="Normal" xfId="0" builtinId="0"/></cellStyles></styleSheet>'
 )
 
@@ -209,11 +221,28 @@ def _number(text: str):
     return int(v) if v.is_integer() and "e" not in text.lower() and "." not in text else v
 
 
+def _date_styles(z: zipfile.ZipFile) -> set[str]:
+    """Numbers of the cell styles that show a date."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    styles = ET.fromstring(z.read("xl/styles.xml"))
+    custom = {f.get("numFmtId"): _NOT_A_DATE_PART.sub("", f.get("formatCode", "")).lower() for f in styles.iter(_q("numFmt"))}
+    shows_date = lambda n: "y" in custom[n] or "d" in custom[n] if n in custom else int(n) in _DATE_FORMATS
+    formats = styles.find(_q("cellXfs"))
+    return {str(k) for k, xf in enumerate(formats if formats is not None else ()) if shows_date(xf.get("numFmtId", "0"))}
+
+
+def _date_text(days: float, zero: dt.datetime) -> str:
+    """ISO text of a date cell, with its time if it has one."""
+    moment = zero + dt.timedelta(seconds=round((days + (zero == _DAY_ZERO and days < 60)) * 86400))
+    return moment.isoformat(" ") if moment.time() != dt.time() else moment.date().isoformat()
+
+
 def read_first_sheet(data: bytes):
     """Decode the first sheet: yields (sheet_row, {column_number: value}) for every row with cells.
 
     Text comes from shared or inline strings; numbers as int or float;
-    booleans as bool.  Empty cells are absent.
+    booleans as bool; dates as ISO text.  Empty cells are absent.
     """
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         wb = ET.fromstring(z.read("xl/workbook.xml"))
@@ -226,6 +255,8 @@ def read_first_sheet(data: bytes):
         if "xl/sharedStrings.xml" in z.namelist():
             for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(_q("si")):
                 shared.append(_decode_text("".join(t.text or "" for t in si.iter(_q("t")))))
+        date_styles, settings = _date_styles(z), wb.find(_q("workbookPr"))
+        zero = _DAY_ZERO_1904 if settings is not None and settings.get("date1904") in ("1", "true") else _DAY_ZERO
         row_tag, cell_tag, text_tag, value_tag = _q("row"), _q("c"), _q("t"), _q("v")
         with z.open(path) as fh:
             for _, row in ET.iterparse(fh):
@@ -249,6 +280,10 @@ def read_first_sheet(data: bytes):
                         cells[col] = _decode_text(v.text)
                     elif kind == "b":
                         cells[col] = v.text == "1"
+                    elif kind == "d":
+                        cells[col] = v.text.replace("T", " ")
+                    elif c.get("s") in date_styles:
+                        cells[col] = _date_text(float(v.text), zero)
                     else:
                         cells[col] = _number(v.text)
                 yield int(row.get("r")), cells
@@ -267,9 +302,13 @@ def describe_styling(data: bytes) -> dict:
         styles = ET.fromstring(z.read("xl/styles.xml"))
         xfs = styles.find(_q("cellXfs"))
         align = xfs[-1].find(_q("alignment")) if xfs is not None and len(xfs) else None
-        sheet = ET.fromstring(z.read("xl/worksheets/sheet1.xml"))
-        cols = sheet.find(_q("cols"))
-        widths = [float(c.get("width")) for c in cols] if cols is not None else []
+        widths = []
+        with z.open("xl/worksheets/sheet1.xml") as sheet:
+            for _, part in ET.iterparse(sheet):
+                if part.tag == _q("col"):
+                    widths.append(float(part.get("width")))
+                elif part.tag == _q("row"):  # widths come before all rows
+                    break
     return {
         "sheet_name": sheet_name,
         "table_name": table.get("name") if table is not None else None,

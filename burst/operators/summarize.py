@@ -62,17 +62,19 @@ def distinct_counts(df: DataFrame, keys: Sequence[str], measures: dict[str, str]
 
 
 def bucket_counts(
-    df: DataFrame, keys: Sequence[str], id_col: str = "request_id", buckets: Sequence[Bucket] = BUCKETS
+    df: DataFrame, keys: Sequence[str], id_col: str = "request_id", buckets: Sequence[Bucket] = BUCKETS, with_lines: bool = False
 ) -> DataFrame:
-    """Distinct non-null ids per group and bucket, 0 where none; one row per group of non-null keys."""
+    """Distinct non-null ids per group and bucket, 0 where none, and their lines if asked; one row per group of non-null keys."""
     id_present = F.col(id_col).isNotNull()
     flags = drop_null_keys(df, keys).select(
         *keys,
         id_col,
         *[F.when(id_present & bucket_predicate(b), 1).otherwise(0).alias(b.name) for b in buckets],
     )
-    per_id = flags.groupBy(*keys, id_col).agg(*[F.max(b.name).alias(b.name) for b in buckets])
-    return per_id.groupBy(*keys).agg(*[F.sum(b.name).cast("bigint").alias(b.name) for b in buckets])
+    lines = [F.count(F.lit(1)).alias("lines")] if with_lines else []
+    per_id = flags.groupBy(*keys, id_col).agg(*[F.max(b.name).alias(b.name) for b in buckets], *lines)
+    summed = [b.name for b in buckets] + ["lines"] * with_lines
+    return per_id.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in summed])
 
 
 def attach_counts(heads: DataFrame, counts: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
@@ -91,11 +93,12 @@ def head_counts(requests: DataFrame) -> DataFrame:
     )
 
 
-def division_head_rows(requests: DataFrame) -> DataFrame:
-    """Summary head rows: head counts plus the buckets of their division code."""
+def division_head_rows(requests: DataFrame, with_lines: bool = False) -> DataFrame:
+    """Summary head rows: head counts plus the buckets, and the lines if asked, of their division code."""
     heads = head_counts(requests)
-    buckets = bucket_counts(requests, ["division_code"])
-    return attach_counts(heads, buckets, "division_code", BUCKET_NAMES).select(*SUMMARY_KEYS, *SUMMARY_MEASURES)
+    buckets = bucket_counts(requests, ["division_code"], with_lines=with_lines)
+    lines = ["lines"] * with_lines
+    return attach_counts(heads, buckets, "division_code", BUCKET_NAMES + lines).select(*SUMMARY_KEYS, *SUMMARY_MEASURES, *lines)
 
 
 def subtotals(head_rows: DataFrame, level: str = "affiliate", measures: Sequence[str] = SUMMARY_MEASURES) -> DataFrame:
@@ -125,18 +128,28 @@ def append_subtotals(head_rows: DataFrame, totals: DataFrame, measures: Sequence
         F.lit(True).alias("is_total"),
         *measures,
     )
+    return _with_positions(heads.unionByName(tots), measures)
+
+
+def _with_positions(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     order = Window.orderBy("base_affiliate", "is_total", "division_code", "division_name")
-    return (
-        heads.unionByName(tots)
-        .withColumn("position", F.row_number().over(order).cast("bigint"))
-        .select(*SUMMARY_KEYS, "is_total", *measures, "position")
-    )
+    return rows.withColumn("position", F.row_number().over(order).cast("bigint")).select(*SUMMARY_KEYS, "is_total", *measures, "position")
 
 
 def division_summary(requests: DataFrame) -> DataFrame:
-    """The division summary: head rows and one subtotal row per affiliate, positioned."""
-    heads = division_head_rows(requests)
-    return append_subtotals(heads, subtotals(heads))
+    """The division summary: head rows and one subtotal row per affiliate, positioned.
+
+    Each head row counts once as itself and once towards its affiliate's
+    total, so the head rows are computed a single time.
+    """
+    row = lambda affiliate, code, name, is_total: F.struct(
+        affiliate.alias("affiliate"), code.cast("bigint").alias("division_code"), name.cast("string").alias("division_name"), F.lit(is_total).alias("is_total")
+    )
+    head = row(*[F.col(c) for c in SUMMARY_KEYS], False)
+    total = row(F.concat("affiliate", F.lit(" Total")), F.lit(None), F.lit(None), True)
+    rows = division_head_rows(requests).select(F.col("affiliate").alias("base_affiliate"), F.inline(F.array(head, total)), *SUMMARY_MEASURES)
+    summed = rows.groupBy("base_affiliate", *SUMMARY_KEYS, "is_total").agg(*[F.sum(m).cast("bigint").alias(m) for m in SUMMARY_MEASURES])
+    return _with_positions(summed, SUMMARY_MEASURES)
 
 
 def member_summary(

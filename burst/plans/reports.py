@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from burst.functions.text import is_usable_address, split_address_list, usable_address
 from burst.operators.clean import filter_addressable, project_area_layout, project_division_layout
 from burst.operators.render import area_widths, column_widths, html_header_row, html_row, territory_table_rows
-from burst.operators.route import detail_for_groups, join_addresses, route_by_rules
-from burst.operators.summarize import division_head_rows
+from burst.operators.route import detail_for_groups, join_addresses
+from burst.operators.summarize import division_head_rows, drop_null_keys
 from burst.schema import AREA_LAYOUT, DIVISION_LAYOUT, SHEET_MAX_DATA_ROWS, SUMMARY_KEYS, SUMMARY_MEASURES
 from burst.sinks.workbooks import attachment_names, workbook_name
 
@@ -101,14 +101,11 @@ def area_workbook_rows(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _division_names(requests: DataFrame, directory: DataFrame) -> DataFrame:
     """Per head division code: the directory name of its first directory row, else of its first head row."""
-    complete = requests.where(F.col("affiliate").isNotNull() & F.col("division_code").isNotNull() & F.col("division_name").isNotNull())
+    complete = drop_null_keys(requests, SUMMARY_KEYS)
     first_head = complete.groupBy("division_code").agg(F.min(F.struct("affiliate", "division_name")).alias("h"))
-    dir_names = join_addresses(directory).select("division_code", "directory_name", "to_addr", F.lit(True).alias("in_directory"))
-    return first_head.join(dir_names, "division_code", "left").select(
-        "division_code",
-        F.coalesce("directory_name", F.col("h.division_name")).alias("name"),
-        F.coalesce("to_addr", F.lit("")).alias("to_addr"),
-        F.coalesce("in_directory", F.lit(False)).alias("in_directory"),
+    named = directory.groupBy("division_code").agg(F.min_by("division_name", "row_id").alias("directory_name"))
+    return first_head.join(named, "division_code", "left").select(
+        "division_code", F.coalesce("directory_name", F.col("h.division_name")).alias("name")
     )
 
 
@@ -116,25 +113,31 @@ def division_report(
     requests: DataFrame, directory: DataFrame, rules: DataFrame, run_date, sender: str, subject_prefix: str, bcc_addr: str, header: str = "",
     sheet_rows: int = SHEET_MAX_DATA_ROWS,
 ) -> DataFrame:
-    """One draft per head division code; held without a directory entry or any recipient."""
-    heads = division_head_rows(requests)
-    names = _division_names(requests, directory)
-    routes = route_by_rules(heads, rules, bcc_addr)
+    """One draft per head division code; held without a directory entry or any recipient.
+
+    All facts of a division come from one aggregate over its few head rows,
+    so the requests are read for the summary only.
+    """
     cells = [F.col(c) for c in SUMMARY_KEYS + SUMMARY_MEASURES]
-    body_rows = heads.groupBy("division_code").agg(
-        F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("affiliate", "division_name", html_row(cells).alias("tr")))),
-                lambda s: s["tr"],
-            ),
-            "",
-        ).alias("rows")
+    head = F.struct("affiliate", "division_name", html_row(cells).alias("tr"))
+    divisions = division_head_rows(requests, with_lines=True).groupBy("division_code").agg(
+        F.array_sort(F.collect_list(head)).alias("heads"), F.max("lines").alias("row_count")
     )
-    counts = requests.where(F.col("division_code").isNotNull()).groupBy("division_code").agg(
-        F.count(F.lit(1)).cast("bigint").alias("row_count")
+    entries = join_addresses(directory).select("division_code", "directory_name", "to_addr", F.lit(True).alias("in_directory"))
+    j = (
+        divisions.withColumn("affiliate", F.col("heads")[0]["affiliate"])
+        .join(entries, "division_code", "left")
+        .join(rules.select("affiliate", "cc_addr"), "affiliate", "left")
+        .withColumns(
+            {
+                "name": F.coalesce("directory_name", F.col("heads")[0]["division_name"]),
+                "to_addr": F.coalesce("to_addr", F.lit("")),
+                "in_directory": F.coalesce("in_directory", F.lit(False)),
+                "rows": F.array_join(F.col("heads.tr"), ""),
+            }
+        )
     )
     table_head = "<table>" + html_header_row(SUMMARY_KEYS + SUMMARY_MEASURES)
-    j = names.join(routes, "division_code").join(body_rows, "division_code").join(counts, "division_code")
     code_text = F.col("division_code").cast("string")
     action = F.when(~F.col("in_directory"), "hold").when(F.col("to_addr") == "", "hold").otherwise("draft")
     reason = F.when(~F.col("in_directory"), "no_directory_entry").when(F.col("to_addr") == "", "no_recipient")

@@ -50,19 +50,14 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read in fewer splits than the cluster has cores over all of them.
+    """Deal an input that is read in one split to all cores.
 
     A small file with one row group is read by one task, which would
-    then do all the row-wise parsing and rendering alone.  Large inputs
-    already arrive in many splits and pass through unchanged; filters and
-    column pruning still reach the scan through the round-robin exchange.
+    then do all the row-wise parsing and rendering alone.  Inputs of more
+    splits pass through unchanged, so never more than one split's rows are
+    shuffled; filters and column pruning still reach the scan.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if df.rdd.getNumPartitions() == 1 else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

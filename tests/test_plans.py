@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from burst.plans import jobs
+from burst.operators import summarize
+from burst.plans import jobs, params, reports
+from burst.sources import tables
 
 
 def _plan(df) -> str:
@@ -31,3 +33,12 @@ def test_top_k_limits_before_shuffle(spark, tables_dir):
     df = jobs.top_items_per_division(spark, tables_dir)
     df.collect()
     assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_summary_and_division_messages_read_the_requests_twice(spark, tables_dir):
+    lines = tables.request_lines(spark, tables_dir)
+    # Only the requests are read from files here, so every file scan counts.
+    directory, rules = (spark.createDataFrame(t.collect(), t.schema) for t in (tables.division_directory(spark, tables_dir), tables.cc_rules(spark, tables_dir)))
+    messages = reports.division_report(lines, directory, rules, params.RUN_DATE, "", "", "")
+    assert _plan(summarize.division_summary(lines)).count("FileScan parquet") == 2
+    assert _plan(messages).count("FileScan parquet") == 2

@@ -113,3 +113,19 @@ def test_messages_name_every_part_of_their_workbooks(spark, small_tables_dir, sc
         assert max(m.row_count for m in messages) > 50 >= max(b.row_count for b in books)
         assert sorted(name for m in messages for name in m.attachment_name.split(";")) == sorted(b.file_name for b in books)
         assert sum(m.row_count for m in messages) == sum(b.row_count for b in books)
+
+
+def test_pilot_replaces_only_the_named_groups(spark, small_tables_dir, scratch):
+    spark.conf.set(OUTPUT_DIR_CONF, scratch)
+    day = dt.date(2025, 10, 1)
+    full = _rows(jobs.outbox_build(spark, small_tables_dir, run_date=day))
+    books = _rows(workbooks.manifest(spark, f"{scratch}/workbooks", "area", day))
+    named = [r[2] for r in full if r[0] == "area"][:1]
+    lists = {"tbm_codes": [], "abm_codes": [*named, *named, "no such code"], "division_codes": [790]}
+    pilot = _rows(jobs.pilot_run(spark, small_tables_dir, day, sender="pilot@example.com", **lists))
+    chosen = lambda r: (r[0] == "area" and r[2] in named) or (r[0] == "division" and r[2] == "790")
+    assert [r[:6] + r[7:] for r in pilot] == [r[:6] + r[7:] for r in full if chosen(r)]
+    after = _rows(outbox.read_outbox(spark, f"{scratch}/outbox", day))
+    assert [r for r in after if not chosen(r)] == [r for r in full if not chosen(r)]
+    assert [r for r in after if chosen(r)] == pilot and {r[6] for r in pilot} == {"pilot@example.com"}
+    assert _rows(workbooks.manifest(spark, f"{scratch}/workbooks", "area", day)) == books

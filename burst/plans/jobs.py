@@ -23,6 +23,7 @@ from burst.schema import AREA_LAYOUT, DIVISION_LAYOUT, SHEET_MAX_DATA_ROWS
 from burst.session import checkpoint_dir, output_root
 from burst.sinks import outbox, runs, workbooks
 from burst.sinks.groups import replace_groups
+from burst.sinks.mail_files import write_mail_files
 from burst.sources import export_csv, tables
 from burst.sources.workbooks import workbook_label_faults, workbook_requests
 from burst.streaming import division_summary as stream_summary
@@ -503,6 +504,25 @@ def resume_stopped_run(spark: SparkSession, tables_dir: str, run_date=params.RUN
     return outbox_build(spark, tables_dir, run_date)
 
 
+def message_files(
+    spark: SparkSession,
+    tables_dir: str,
+    run_date=params.RUN_DATE,
+    sender: str = params.SENDER,
+    subject_prefix: str = params.SUBJECT_PREFIX,
+    bcc_addr: str = params.BCC_ADDR,
+) -> DataFrame:
+    """Build the run and write its messages as mail files with their workbooks; returns the list of files.
+
+    Every run writes a new folder, ``mail/<run date>-<id>/files``, so files
+    of an earlier run never mix with its own; the list lies beside them.
+    """
+    messages = outbox_build(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr)
+    area, division = (workbooks.read_workbooks(spark, _paths(spark)["workbooks"], report, run_date) for report in ("area", "division"))
+    folder = os.path.join(output_root(spark), "mail", f"{run_date}-{uuid.uuid4().hex}")
+    return _store_table(write_mail_files(messages, area.unionByName(division), os.path.join(folder, "files")), os.path.join(folder, "list"))
+
+
 def pilot_run(
     spark: SparkSession,
     tables_dir: str,

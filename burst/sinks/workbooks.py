@@ -14,7 +14,7 @@ leaves nothing behind because Spark commits partitions only at the end.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -154,6 +154,21 @@ def manifest(spark: SparkSession, store_path: str, report: str, run_date) -> Dat
     return read_workbooks(spark, store_path, report, run_date).select(*MANIFEST_COLUMNS)
 
 
+def open_folder(folder: str) -> Callable[[str, bytes], None]:
+    """A function that writes a file, named relative to folder, making the folders it lies in."""
+    from pyarrow import fs as pafs
+
+    filesystem, base = pafs.FileSystem.from_uri(folder) if "://" in folder else (pafs.LocalFileSystem(), folder)
+
+    def put(name: str, content: bytes) -> None:
+        path = f"{base}/{name}"
+        filesystem.create_dir(os.path.dirname(path), recursive=True)
+        with filesystem.open_output_stream(path) as out:
+            out.write(content)
+
+    return put
+
+
 def write_files(files: DataFrame, folder: str) -> DataFrame:
     """Write each (file_name, content) row as a file in folder, from the executors.
 
@@ -164,14 +179,10 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     ship_package(files.sparkSession)
 
     def write(batches):
-        from pyarrow import fs as pafs
-
-        filesystem, base = pafs.FileSystem.from_uri(folder) if "://" in folder else (pafs.LocalFileSystem(), folder)
-        filesystem.create_dir(base, recursive=True)
+        put = open_folder(folder)
         for pdf in batches:
             for name, content in zip(pdf["file_name"], pdf["content"]):
-                with filesystem.open_output_stream(f"{base}/{name}") as out:
-                    out.write(content)
+                put(name, content)
             yield pd.DataFrame({"file_name": pdf["file_name"], "byte_size": [len(c) for c in pdf["content"]]})
 
     return files.select("file_name", "content").mapInPandas(write, "file_name string, byte_size bigint")

@@ -29,6 +29,7 @@ from burst.llm.components import smallest_reachable, stored
 from burst.session import ship_package
 
 BLOCKS = 8
+HOT_SHARE = 1000  # a fingerprint of over one in so many rows is hot, so there are fewer hot ones than that
 
 
 def fingerprint(text: bytes, shingle: int = 3, seed: int = 42) -> int:
@@ -113,7 +114,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, seed:
     """
     prints = stored(fingerprint_documents(docs, shingle, seed))
     ship_package(docs.sparkSession)
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     edges = np.linspace(0, 64, BLOCKS + 1).astype(int)
     blocks = [(1 << int(b)) - (1 << int(a)) for a, b in zip(edges, edges[1:])]
     masks = [sum(kept) for kept in combinations(blocks, max(BLOCKS - distance, 1))]
@@ -127,8 +128,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, seed:
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     roots = smallest_reachable(shared.select("codes", "names").mapInArrow(connect, "a long, b long"))
-    component = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return prints.join(component, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    components = stored(nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"), "copies"))
+    # Rows of hot fingerprints stay where they are; only the others are shuffled to their component.
+    hot = F.broadcast(components.where(F.col("copies") * HOT_SHARE > prints.count()))
+    rest = prints.join(hot, "fingerprint", "left_anti").join(components, "fingerprint")
+    return prints.join(hot, "fingerprint").unionByName(rest).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:

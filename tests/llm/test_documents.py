@@ -57,6 +57,14 @@ def test_near_duplicates_match_all_pairs(docs):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(lowest.values()))
 
 
+def test_rare_and_very_common_texts_keep_all_rows(spark):
+    rows = [(k, f"alpha{k} beta{k * 7} gamma{k * 31}" if k % 3 else "one text that a third of all rows repeat") for k in range(2400)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == list(range(2400))
+    assert {r.component_id for r in found if r.doc_id % 3 == 0} == {0}
+    assert sum(r.component_id == r.doc_id for r in found) > 1500
+
+
 def test_tree_finds_all_codes_within_the_radius():
     rng = random.Random(1)
     codes = {rng.getrandbits(12) for _ in range(500)}

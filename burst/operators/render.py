@@ -57,24 +57,17 @@ def column_widths(
     rows are layout rows (output column names).  Number cells and NULL
     cells never widen a column.
     """
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(i + 1).cast("bigint").alias("position"),
-                (F.lit(None).cast("int") if out in NUMBER_CELL_COLUMNS else F.char_length(F.col(out))).alias("len"),
-            )
-            for i, (out, _, _) in enumerate(layout)
-        ]
-    )
-    longest = rows.select(group_col, F.inline(pairs)).groupBy(group_col, "position").agg(F.max("len").alias("longest"))
-    headers = F.array(*[F.struct(F.lit(i + 1).cast("bigint").alias("p"), F.lit(h).alias("h")) for i, (_, _, h) in enumerate(layout)])
-    header = F.element_at(F.filter(headers, lambda s: s["p"] == F.col("position")), 1)["h"]
-    return longest.select(
-        F.col(group_col).alias("group_key"),
-        "position",
-        header.alias("header"),
-        (F.greatest(F.char_length(header), F.coalesce("longest", F.lit(0))) + 2).cast("bigint").alias("width"),
-    )
+    longest = [F.lit(0) if out in NUMBER_CELL_COLUMNS else F.coalesce(F.max(F.char_length(out)), F.lit(0)) for out, _, _ in layout]
+    per_group = rows.groupBy(F.col(group_col).alias("group_key")).agg(*(c.alias(f"longest_{i}") for i, c in enumerate(longest)))
+    widths = [
+        F.struct(
+            F.lit(i + 1).cast("bigint").alias("position"),
+            F.lit(header).alias("header"),
+            (F.greatest(F.lit(len(header)), f"longest_{i}") + 2).cast("bigint").alias("width"),
+        )
+        for i, (_, _, header) in enumerate(layout)
+    ]
+    return per_group.select("group_key", F.inline(F.array(*widths)))
 
 
 def area_widths(addressable: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Burst one workbook per report group, built on the executors.
 
 Rows are shuffled by (group, part) and each group's rows reach one
-Python worker over Arrow (``applyInPandas``), which encodes the
-workbook.  A part never exceeds ``max_rows`` rows, so no task ever holds
-more than one sheet's worth of rows, whatever the skew of the groups.
+Python worker over Arrow (``applyInArrow``), which compresses the
+workbook's rows as it goes.  A part never exceeds ``max_rows`` rows, so no
+task ever holds more than one sheet's Arrow rows and its compressed
+workbook, whatever the skew of the groups.
 Workbooks are stored as rows of a Parquet table partitioned by report
 and run date; writing with dynamic partition overwrite makes a rerun
 replace exactly that run's workbooks, and a failed or retried task
@@ -17,6 +18,8 @@ import os
 from collections.abc import Callable, Sequence
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +40,7 @@ WORKBOOK_SCHEMA = T.StructType(
         T.StructField("content", T.BinaryType()),
     ]
 )
+CELL_MARKUP_BYTES = 80  # XML around one cell's text
 MANIFEST_COLUMNS = ["group_key", "file_name", "row_count", "byte_size"]
 
 
@@ -57,34 +61,26 @@ def attachment_names(name: Column, rows: Column, max_rows: int = SHEET_MAX_DATA_
     return F.when(rows <= max_rows, name).otherwise(F.array_join(parts, ";"))
 
 
-def _encoder(columns: list[str], headers: list[str], base_name: str):
+def _encoder(columns: list[str], headers: list[str]):
     number_cols = {i for i, c in enumerate(columns) if c in NUMBER_CELL_COLUMNS}
 
-    def encode(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("row_id", kind="stable")
-        if "widths" in pdf.columns:
-            widths = list(pdf["widths"].iloc[0])
-        else:
-            widths = [
-                2 + max(len(h), 0 if i in number_cols else int(pdf[c].dropna().astype(str).str.len().max() if pdf[c].notna().any() else 0))
-                for i, (c, h) in enumerate(zip(columns, headers))
-            ]
-        rows = pdf[columns].astype(object).where(pdf[columns].notna(), None).itertuples(index=False, name=None)
-        content = xlsx.write_workbook(headers, rows, number_cols, widths)
-        name = pdf[base_name].iloc[0]
-        part, parts = int(pdf["part"].iloc[0]), int(pdf["parts"].iloc[0])
-        if parts > 1:
-            name = name[: -len(".xlsx")] + f"_part{part}.xlsx"
-        return pd.DataFrame(
-            {
-                "group_key": [pdf["group_key"].iloc[0]],
-                "part": [part],
-                "file_name": [name],
-                "row_count": [len(pdf)],
-                "byte_size": [len(content)],
-                "content": [content],
-            }
-        )
+    def fitted_width(table: pa.Table, i: int) -> int:
+        longest = None if i in number_cols else pc.max(pc.utf8_length(table[columns[i]].cast(pa.string()))).as_py()
+        return 2 + max(len(headers[i]), longest or 0)
+
+    def encode(table: pa.Table) -> pa.Table:
+        table = table.sort_by("row_id")
+        facts = table.slice(0, 1).to_pylist()[0]
+        widths = facts.get("widths") or [fitted_width(table, i) for i in range(len(columns))]
+        batches = table.select(columns).to_batches(max_chunksize=xlsx.ROWS_AT_ONCE)
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        xml_bytes = 2 * table.nbytes + CELL_MARKUP_BYTES * len(table) * len(columns)
+        content = xlsx.write_workbook(headers, rows, number_cols, widths, expected_bytes=xml_bytes)
+        name = facts["file_name"]
+        if facts["parts"] > 1:
+            name = name[: -len(".xlsx")] + f"_part{facts['part']}.xlsx"
+        book = {"group_key": facts["group_key"], "part": facts["part"], "file_name": name, "row_count": len(table), "byte_size": len(content), "content": content}
+        return pa.Table.from_pylist([book])
 
     return encode
 
@@ -132,7 +128,7 @@ def burst_workbooks(
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     spread = ranked.repartition(tasks, "group_key", "part")
-    return spread.groupBy("group_key", "part").applyInPandas(_encoder(columns, headers, "file_name"), WORKBOOK_SCHEMA)
+    return spread.groupBy("group_key", "part").applyInArrow(_encoder(columns, headers), WORKBOOK_SCHEMA)
 
 
 def store_workbooks(books: DataFrame, store_path: str, report: str, run_date) -> None:

@@ -16,6 +16,8 @@ import io
 import re
 import zipfile
 from collections.abc import Iterable, Sequence
+from itertools import islice
+from typing import BinaryIO
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
@@ -24,6 +26,7 @@ REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 TABLE_STYLE = "TableStyleLight13"
 _FIXED_TIME = (1980, 1, 1, 0, 0, 0)
+ROWS_AT_ONCE = 1000  # rows whose XML is held at once
 
 # Characters that XML 1.0 cannot carry, or reads as a line feed, written as _xHHHH_ escapes.
 _ILLEGAL = re.compile("[\x00-\x08\x0b-\x1f￾￿]")
@@ -66,47 +69,37 @@ def _decode_text(s: str) -> str:
     return _DECODE.sub(lambda m: chr(int(m.group(1), 16)), s) if "_x" in s else s
 
 
-def _cell(ref: str, value, number: bool) -> str:
-    if value is None:
-        return ""
-    if number:
-        return f'<c r="{ref}" s="1"><v>{int(value) if float(value).is_integer() else value}</v></c>'
-    return f'<c r="{ref}" s="1" t="inlineStr"><is><t xml:space="preserve">{_encode_text(str(value))}</t></is></c>'
+def _row_xml(r: int, row: Sequence, letters: Sequence[str], numbers: Sequence[bool]) -> str:
+    cells = []
+    for j, v in enumerate(row):
+        if v is None:
+            continue
+        if numbers[j]:
+            cells.append(f'<c r="{letters[j]}{r}" s="1"><v>{int(v) if float(v).is_integer() else v}</v></c>')
+        elif isinstance(v, dt.datetime):
+            days = (v - _DAY_ZERO) / dt.timedelta(days=1)
+            cells.append(f'<c r="{letters[j]}{r}" s="{2 if days.is_integer() else 3}"><v>{days}</v></c>')
+        else:
+            text = _encode_text(v if isinstance(v, str) else str(v))
+            cells.append(f'<c r="{letters[j]}{r}" s="1" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>')
+    return f'<row r="{r}">{"".join(cells)}</row>'
 
 
-def sheet_xml(
-    headers: Sequence[str], rows: Iterable[Sequence], number_cols: set[int], widths: Sequence[float] | None, table: bool
-) -> tuple[str, int]:
-    parts = [f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<worksheet xmlns="{NS}" xmlns:r="{REL_NS}">']
+def write_sheet(
+    out: BinaryIO, headers: Sequence[str], rows: Iterable[Sequence], number_cols: set[int], widths: Sequence[float] | None, table: bool
+) -> int:
+    """Write a sheet's XML, ROWS_AT_ONCE rows at a time; returns the number of its last row."""
+    head = f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<worksheet xmlns="{NS}" xmlns:r="{REL_NS}">'
     if widths:
-        parts.append("<cols>")
-        parts += [f'<col min="{i}" max="{i}" width="{w}" customWidth="1"/>' for i, w in enumerate(widths, start=1)]
-        parts.append("</cols>")
-    parts.append("<sheetData>")
+        head += "<cols>" + "".join(f'<col min="{i}" max="{i}" width="{w}" customWidth="1"/>' for i, w in enumerate(widths, start=1)) + "</cols>"
     letters = [column_letter(i) for i in range(1, len(headers) + 1)]
-    parts.append('<row r="1">' + "".join(_cell(f"{letters[j]}1", h, False) for j, h in enumerate(headers)) + "</row>")
-    numbers = [j in number_cols for j in range(len(headers))]
-    r = 1
-    for row in rows:
-        r += 1
-        cells = []
-        for j, v in enumerate(row):
-            if v is None:
-                continue
-            if numbers[j]:
-                cells.append(f'<c r="{letters[j]}{r}" s="1"><v>{int(v) if float(v).is_integer() else v}</v></c>')
-            elif isinstance(v, dt.datetime):
-                days = (v - _DAY_ZERO) / dt.timedelta(days=1)
-                cells.append(f'<c r="{letters[j]}{r}" s="{2 if days.is_integer() else 3}"><v>{days}</v></c>')
-            else:
-                text = _encode_text(v if isinstance(v, str) else str(v))
-                cells.append(f'<c r="{letters[j]}{r}" s="1" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>')
-        parts.append(f'<row r="{r}">{"".join(cells)}</row>')
-    parts.append("</sheetData>")
-    if table:
-        parts.append('<tableParts count="1"><tablePart r:id="rId1"/></tableParts>')
-    parts.append("</worksheet>")
-    return "".join(parts), r
+    out.write((head + "<sheetData>" + _row_xml(1, headers, letters, [False] * len(headers))).encode())
+    numbers, last, rows = [j in number_cols for j in range(len(headers))], 1, iter(rows)
+    while block := [_row_xml(r, row, letters, numbers) for r, row in enumerate(islice(rows, ROWS_AT_ONCE), last + 1)]:
+        out.write("".join(block).encode())
+        last += len(block)
+    out.write(("</sheetData>" + ('<tableParts count="1"><tablePart r:id="rId1"/></tableParts>' if table else "") + "</worksheet>").encode())
+    return last
 
 
 def table_xml(name: str, headers: Sequence[str], last_row: int) -> str:
@@ -141,17 +134,25 @@ def write_workbook(
     sheet_name: str = "Data",
     table_name: str = "Table1",
     extra_sheets: Sequence[tuple[str, Sequence[str], Sequence[Sequence]]] = (),
+    expected_bytes: int = 0,
 ) -> bytes:
-    """Encode one workbook: a data sheet with one styled table, then any extra plain sheets."""
+    """Encode one workbook: a data sheet with one styled table, then any extra plain sheets.
+
+    Rows are compressed as they come, so any iterable will do.  Pass the
+    data sheet's ``expected_bytes`` of XML where it may exceed 2 GB.
+    """
     sheets = [(sheet_name, headers, rows, set(number_cols), widths, True)]
     sheets += [(n, h, r, set(), None, False) for n, h, r in extra_sheets]
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
 
-        def put(name: str, text: str) -> None:
+        def entry(name: str) -> zipfile.ZipInfo:
             info = zipfile.ZipInfo(name, date_time=_FIXED_TIME)
-            info.compress_type = zipfile.ZIP_DEFLATED
-            z.writestr(info, text.encode("utf-8"), compresslevel=3)
+            info.compress_type, info.compress_level = zipfile.ZIP_DEFLATED, 3
+            return info
+
+        def put(name: str, text: str) -> None:
+            z.writestr(entry(name), text.encode("utf-8"), compresslevel=3)
 
         overrides = [
             '<Override PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>',
@@ -160,8 +161,10 @@ def write_workbook(
         ]
         sheet_entries, wb_rels = [], []
         for i, (name, hdr, data, nums, wid, with_table) in enumerate(sheets, start=1):
-            xml, last = sheet_xml(hdr, data, nums, wid, with_table)
-            put(f"xl/worksheets/sheet{i}.xml", xml)
+            sheet = entry(f"xl/worksheets/sheet{i}.xml")
+            sheet.file_size = expected_bytes
+            with z.open(sheet, "w") as out:
+                last = write_sheet(out, hdr, data, nums, wid, with_table)
             overrides.append(
                 f'<Override PartName="/xl/worksheets/sheet{i}.xml" '
                 'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'

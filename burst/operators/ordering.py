@@ -78,26 +78,33 @@ def ordered_concat(
     order_col: str = "row_id",
     chunk_span: int = DEFAULT_CHUNK_SPAN,
     count_col: str | None = None,
+    first_col: str | None = None,
 ) -> DataFrame:
     """Concatenate text_col per group in ascending order_col, NULL text as empty.
 
+    count_col, if given, names a column for the group's number of rows;
+    first_col is a column whose value on the group's first row is kept.
+
     Each chunk is ordered and joined on its own task (``listagg ... WITHIN
     GROUP``); the group's result then joins at most (group rows /
     chunk_span) pieces in chunk order.
     """
     g = list(group_cols)
+    first = [first_col] if first_col else []
     pieces = (
-        df.select(*g, F.col(order_col).alias("_o"), F.coalesce(F.col(text_col), F.lit("")).alias("_t"))
+        df.select(*g, *first, F.col(order_col).alias("_o"), F.coalesce(F.col(text_col), F.lit("")).alias("_t"))
         .withColumn("_chunk", chunk_of("_o", chunk_span))
         .groupBy(*g, "_chunk")
         .agg(
             F.expr("listagg(_t, '') WITHIN GROUP (ORDER BY _o)").alias("_piece"),
             F.count(F.lit(1)).alias("_n"),
+            *(F.min_by(c, "_o").alias(c) for c in first),
         )
     )
     aggs = [F.coalesce(F.expr("listagg(_piece, '') WITHIN GROUP (ORDER BY _chunk)"), F.lit("")).alias(out_col)]
     if count_col:
         aggs.append(F.sum("_n").cast("bigint").alias(count_col))
+    aggs += [F.min_by(c, "_chunk").alias(c) for c in first]
     return pieces.groupBy(*g).agg(*aggs)
 
 

@@ -34,11 +34,15 @@ def html_header_row(headers: Sequence[str]) -> str:
     return "<tr>" + "".join(f"<th>{escape(h, quote=True)}</th>" for h in headers) + "</tr>"
 
 
-def territory_table_rows(requests: DataFrame) -> DataFrame:
-    """Per territory manager: the table rows of their digest in file order, and the row count."""
-    cells = project_territory_layout(requests.where(F.col("tbm_code").isNotNull()))
-    rows = cells.select("tbm_code", "row_id", html_row([F.col(o) for o, _, _ in TERRITORY_LAYOUT]).alias("tr"))
-    return ordered_concat(rows, ["tbm_code"], "tr", "table_rows", count_col="n_rows")
+def territory_table_rows(requests: DataFrame, first_col: str | None = None) -> DataFrame:
+    """Per territory manager: the table rows of their digest in file order, and the row count.
+
+    first_col is a request column whose value on the manager's first line is kept.
+    """
+    keep = ["tbm_code", "row_id", *([first_col] if first_col else [])]
+    cells = project_territory_layout(requests.where(F.col("tbm_code").isNotNull()), keep=keep)
+    rows = cells.select(*keep, html_row([F.col(o) for o, _, _ in TERRITORY_LAYOUT]).alias("tr"))
+    return ordered_concat(rows, ["tbm_code"], "tr", "table_rows", count_col="n_rows", first_col=first_col)
 
 
 def nest_rows(requests: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:

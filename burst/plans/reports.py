@@ -32,13 +32,11 @@ def _subject(prefix: str, run_date) -> F.Column:
 
 def territory_digest(requests: DataFrame, run_date, sender: str, subject_prefix: str, header: str = "", footer: str = "") -> DataFrame:
     """One message per territory manager; held when the first line's address is unusable."""
-    d = requests.where(F.col("tbm_code").isNotNull())
-    first = d.groupBy("tbm_code").agg(F.min_by("tbm_email", "row_id").alias("to_addr"))
-    rows = territory_table_rows(d)
+    managers = territory_table_rows(requests, first_col="tbm_email").withColumnRenamed("tbm_email", "to_addr")
     table_head = "<table>"
     body = F.concat(F.lit(header + table_head), F.col("table_rows"), F.lit("</table>" + footer))
     ok = is_usable_address(F.col("to_addr"))
-    return first.join(rows, "tbm_code", "inner").select(
+    return managers.select(
         F.lit("territory").alias("report"),
         F.lit(run_date).cast("date").alias("run_date"),
         F.col("tbm_code").alias("group_key"),

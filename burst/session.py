@@ -31,15 +31,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "burst", shuffle_partitions: int = 8, **conf) -> SparkSession:
-    """A session with the recommended settings, for command-line runs and tests."""
+def build_session(master: str = "local[*]", app_name: str = "burst", shuffle_partitions: int | None = None, **conf) -> SparkSession:
+    """A session with the recommended settings, for command-line runs and tests.
+
+    Without shuffle_partitions Spark's own setting holds; a small local run is faster with one for each core.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

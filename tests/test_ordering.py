@@ -53,12 +53,12 @@ def test_prefix_max_before(spark, rows, span):
 @pytest.mark.parametrize("span", [1, 9, 1 << 16])
 def test_ordered_concat_and_collect(spark, rows, span):
     df = _df(spark, rows)
-    got = {r.g: (r.s, r.n) for r in ordered_concat(df, ["g"], "t", "s", chunk_span=span, count_col="n").collect()}
+    got = {r.g: (r.s, r.n, r.u) for r in ordered_concat(df.withColumn("u", F.col("t")), ["g"], "t", "s", chunk_span=span, count_col="n", first_col="u").collect()}
     coll = {r.g: r.items for r in ordered_collect(df, ["g"], F.col("t"), "items", chunk_span=span).collect()}
     by_group = {}
     for rid, g, _, t in sorted(rows):
         by_group.setdefault(g, []).append(t)
-    assert got == {g: ("".join(t or "" for t in ts), len(ts)) for g, ts in by_group.items()}
+    assert got == {g: ("".join(t or "" for t in ts), len(ts), ts[0]) for g, ts in by_group.items()}
     assert coll == by_group
 
 

@@ -42,3 +42,13 @@ def test_summary_and_division_messages_read_the_requests_twice(spark, tables_dir
     messages = reports.division_report(lines, directory, rules, params.RUN_DATE, "", "", "")
     assert _plan(summarize.division_summary(lines)).count("FileScan parquet") == 2
     assert _plan(messages).count("FileScan parquet") == 2
+
+
+def test_territory_messages_read_the_requests_once(spark, tables_dir):
+    messages = reports.territory_digest(tables.request_lines(spark, tables_dir), params.RUN_DATE, "", "")
+    assert _plan(messages).count("FileScan parquet") == 1
+
+
+def test_column_widths_make_no_rows_before_grouping(spark, tables_dir):
+    plan = _plan(jobs.column_widths(spark, tables_dir))
+    assert plan.count("Generate") == 1 and plan.index("Generate") < plan.index("Exchange")

@@ -35,8 +35,11 @@ INLINE = set("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd l
 # An open element of the first kind ends where one of the second begins.
 ENDED_BY = {
     "p": set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()),
-    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "head": {"body"},
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
+    "option": set("option optgroup hr select input textarea".split()), "select": {"select", "input", "textarea"}, "button": {"button"},
+    "svg": set("b blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 hr i img li ol p pre s small span strong sub sup table tt u ul var".split()),
 }
+IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())  # any other element ends the head
 # Words in tags, classes and ids that tell what a part of a page is for.
 HINTS = [
     set("article main content post entry story body text".split()),
@@ -68,16 +71,29 @@ class _Tree(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.nodes, self.open, self.silent = [Node("", frozenset(), -1, 0)], [0], ""
+        self.nodes, self.open = [Node("", frozenset(), -1, 0)], [0]
+        self.silent: list[str] = []  # a silent element and the open ones in it
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # nobody asks for line numbers
 
+    def end_silence(self, tag: str) -> None:
+        """Close the silent elements whose end tag is left out before ``tag``."""
+        if tag == "body" and self.silent[0] == "head":
+            self.silent.clear()
+        for back in range(len(self.silent) - 1, -1, -1):
+            outer = self.silent[back]
+            if tag not in IN_HEAD if outer == "head" else tag in ENDED_BY.get(outer, ()):
+                del self.silent[back:]
+            elif outer in SILENT or outer == "foreignobject":
+                return
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.silent:
-            return
-        if tag in SILENT:
-            self.silent = tag
+            self.end_silence(tag)
+        if self.silent or tag in SILENT:
+            if tag not in VOID:
+                self.silent.append(tag)
             return
         for back in range(len(self.open) - 1, 0, -1):
             open_tag = self.nodes[self.open[back]].tag
@@ -98,15 +114,19 @@ class _Tree(HTMLParser):
             self.open.append(len(self.nodes) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.silent:
-            self.silent = "" if tag == self.silent else self.silent
-            return
+        for back in range(len(self.silent) - 1, -1, -1):
+            if self.silent[back] == tag:
+                del self.silent[back:]
+                return
         for back in range(len(self.open) - 1, 0, -1):
             if self.nodes[self.open[back]].tag == tag:
                 del self.open[back:]
+                self.silent.clear()
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.silent == ["head"] and data.strip():
+            self.silent.clear()
         if not self.silent:
             self.nodes[self.open[-1]].parts.append(data)
 

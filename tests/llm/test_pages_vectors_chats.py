@@ -81,3 +81,19 @@ def test_main_text_of_pages(spark):
     got = {r.page_id: r for r in html_text.page_texts(pages).collect()}
     assert got[1].text.split("\n") == ["Head&line", f"{prose}bold text", prose.strip()] and got[1].n_chars == len(got[1].text)
     assert got[2].text == got[3].text == "" and len(got) == 4
+
+
+def test_text_after_left_out_end_tags():
+    """Pages made up for the test; HTML lets the head and options end without a tag."""
+    for page in (
+        "<html><head><meta charset=utf-8><title>T</title><noscript><img src=x></noscript><body><p>kept</html>",
+        "<head><title>T</title><link href=x><p>kept",
+        "<head><title>T</title>kept",
+        "<div><input list=a><datalist id=a><option value=1><option value=2>two</datalist><p>kept</div>",
+        "<div><select><option>one<option>two</select></div><p>kept",
+        "<div><button>Go</div><p>kept",
+        "<svg><g><path d=x><title>T</title><p>kept",
+        "<svg><svg><text>a</text></svg><text>b</text></svg>kept",
+    ):
+        nodes = html_text.parse_page(page)
+        assert html_text.read_blocks(nodes, np.ones(len(nodes), bool)) == "kept", page

@@ -5,7 +5,9 @@ vectors in a directed graph: a greedy search proposes neighbours for every
 vector, and pruning keeps a far one only if no nearer one kept already leads
 towards it, with some slack.  A query walks each shard's graph with a beam
 of the best vectors met so far.  Inner products become distances by one
-more coordinate that gives all vectors of a shard the same length.
+more coordinate that gives all vectors of a shard the same length.  It is
+held as what it lacks to that length, so that short vectors keep exact
+distances beside a very long one.
 """
 
 from __future__ import annotations
@@ -24,15 +26,27 @@ STARTS = 32
 
 
 def level_lengths(vectors: np.ndarray) -> np.ndarray:
+    """Vectors with two more coordinates: what the levelling one lacks to the greatest length, negated, and that times the length.
+
+    Half the squared distance of two points is the last coordinate of one
+    less the inner product of the other with its ``seen_from``.
+    """
     squares = (vectors.astype(np.float64) ** 2).sum(1)
-    return np.column_stack([vectors, np.sqrt(squares.max() - squares)]).astype(np.float32)
+    length = np.sqrt(squares.max())
+    lacking = squares / (length + np.sqrt(squares.max() - squares))
+    return np.column_stack([vectors, -lacking, length * lacking])
+
+
+def seen_from(points: np.ndarray) -> np.ndarray:
+    """Queries whose inner products with points are the greater the nearer these are to ``points``."""
+    return np.concatenate([points[..., :-1], np.full_like(points[..., :1], -1)], -1)
 
 
 def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """For each query the ``width`` nearest points met, as numbers and inner products, in no order; -1 and -inf fill up."""
     n, many = len(points), len(queries)
     starts = np.unique(np.linspace(0, n - 1, min(n, max(width, STARTS) if n <= width else STARTS)).astype(int))
-    found, near = np.full((many, width), -1), np.full((many, width), -np.inf, np.float32)
+    found, near = np.full((many, width), -1), np.full((many, width), -np.inf)
     found[:, : len(starts)], near[:, : len(starts)] = starts, queries @ points[starts].T
     tried, seen = near == -np.inf, np.zeros((many, n), bool)
     seen[:, starts] = True
@@ -56,14 +70,13 @@ def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, widt
 
 def prune(points: np.ndarray, owners: np.ndarray, options: np.ndarray) -> np.ndarray:
     """Up to DEGREE diverse neighbours of each owner out of its row of options (-1: none); the owner itself fills up."""
-    length = float(points[0] @ points[0])
     rows = np.arange(len(owners))
     options = np.sort(options, 1)
     options[:, 1:][options[:, 1:] == options[:, :-1]] = -1
     there = points[options]
-    away = np.maximum(length - np.einsum("bcd,bd->bc", there, points[owners]), 0)
+    away = np.maximum(points[owners, -1:] - np.einsum("bcd,bd->bc", there, seen_from(points[owners])), 0)
     away[(options < 0) | (options == owners[:, None])] = np.inf
-    between = np.maximum(length - there @ there.transpose(0, 2, 1), 0)
+    between = np.maximum(there[:, :, -1:] - seen_from(there) @ there.transpose(0, 2, 1), 0)
     out = np.repeat(owners[:, None], DEGREE, 1)
     left = away.copy()
     for k in range(DEGREE):
@@ -85,7 +98,7 @@ def build_graph(vectors: np.ndarray, width: int = 64, batch: int = 512) -> np.nd
     order = rng.permutation(n)
     for at in range(0, n, batch):
         owners = order[at : at + batch]
-        met, _ = beam_search(points, graph, points[owners], min(width, n))
+        met, _ = beam_search(points, graph, seen_from(points[owners]), min(width, n))
         graph[owners] = prune(points, owners, np.concatenate([met, graph[owners]], 1))
         # The new neighbours get a way back, and prune theirs if they have too many.
         source, target = np.repeat(owners, DEGREE), graph[owners].ravel()
@@ -153,7 +166,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 20, width: int =
             points = level_lengths(vectors)
             for at in range(0, len(asked), 512):
                 part = np.stack(asked["query"].iloc[at : at + 512])
-                met, near = beam_search(points, links, np.column_stack([part, np.zeros(len(part))]).astype(np.float32), min(width, len(points)))
+                met, near = beam_search(points, links, np.pad(part, ((0, 0), (0, 2))), min(width, len(points)))
                 best = np.argsort(-near, 1)[:, : 2 * k + 1]
                 met = np.take_along_axis(met, best, 1)
                 scores = np.einsum("bcd,bd->bc", vectors[met], part)

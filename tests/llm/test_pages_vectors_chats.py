@@ -70,6 +70,15 @@ def test_nearest_neighbours(spark):
     assert found >= 0.9 * 20 * len(got)
 
 
+def test_neighbours_beside_a_very_long_vector(spark):
+    vectors = np.random.default_rng(5).normal(size=(1500, 16))
+    vectors[7] *= 1e5
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
+    got = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    best = {q: {k for k in np.argsort(-(vectors @ vectors[q]))[:21] if k != q} for q in range(0, 1500, 20)}
+    assert sum(r.vec_id in best[r.query_id] for r in got) >= 0.9 * 20 * len(best)
+
+
 def test_main_text_of_pages(spark):
     """Pages made up for the test, in layouts that the trees haven't seen."""
     prose = "A sentence of the article, with a comma, that goes on for a while. "

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 from math import exp, expm1, log
 
 import numpy as np
@@ -101,7 +102,11 @@ class ToxicityModel:
 
 
 def _contexts(texts: DataFrame, keep: list[str], vocabulary: set[bytes] | None, most: int = 100_000) -> DataFrame:
-    """(``keep`` columns, token, word before it), distinct within every ``most`` of them; of a vocabulary, if given."""
+    """(``keep`` columns, token, word before it), distinct within every ``most`` of them.
+
+    With a vocabulary only its tokens count, and one more, the empty token,
+    stands before every pair of words as a whole.
+    """
     ship_package(texts.sparkSession)
 
     def batch_of(found: set, types: list) -> pa.RecordBatch:
@@ -113,13 +118,17 @@ def _contexts(texts: DataFrame, keep: list[str], vocabulary: set[bytes] | None,
         for batch in batches:
             found, types = set(), [*(batch.column(c).type for c in keep), pa.binary(), pa.binary()]
             for text, *key in zip(*(batch.column(c).to_pylist() for c in ("text", *keep))):
-                words = words_of(text)
-                each = list(map(tokens.__getitem__, words))
-                if any(each):
-                    found.update((*key, t, before) for before, own in zip([b"", *words], each) for t in own)
-                if len(found) > most:
-                    yield batch_of(found, types)
-                    found.clear()
+                words = [b"", *words_of(text)]
+                for at in range(0, len(words) - 1, most):
+                    befores, part = words[at : at + most], words[at + 1 : at + 1 + most]
+                    each = list(map(tokens.__getitem__, part))
+                    if any(each):
+                        found.update((*key, t, before) for before, own in zip(befores, each) for t in own)
+                    if vocabulary is not None:
+                        found.update(zip(*map(repeat, key), repeat(b""), map(b" ".join, zip(befores, part))))
+                    if len(found) > most:
+                        yield batch_of(found, types)
+                        found.clear()
             yield batch_of(found, types)
 
     added = [T.StructField(c, T.BinaryType()) for c in ("token", "before")]
@@ -129,9 +138,9 @@ def _contexts(texts: DataFrame, keep: list[str], vocabulary: set[bytes] | None,
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 1000, prior_weight: float = 1000.0, least_contexts: int = 4, significance: float = 4.0) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
-    ``per_class`` texts of each label bound the sample; the prior counts
-    tokens over all of ``docs``, and the share of toxic texts over all
-    labels.  With one class only, or none, every text scores that share or
+    ``per_class`` texts of each label bound the sample; the prior is each
+    token's share of all pairs of words in ``docs``, whatever their number,
+    and the share of toxic texts is that over all labels.  With one class only, or none, every text scores that share or
     0.5.
     """
     known = labels.select("doc_id", F.col("toxic").alias("label")).dropna()
@@ -145,10 +154,10 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 1000
     sizes = [max(n or 0, 1) for n in by_token.where(F.substring("token", -1, 1) == b" ").agg(F.sum("clean"), F.sum("toxic")).first()]
     rare = (F.col("toxic") >= least_contexts) & (F.col("toxic") / sizes[1] > 3 * (F.col("clean") + 1) / sizes[0])
     counts = {bytes(r.token): (r.clean, r.toxic) for r in by_token.where(rare).collect()}
-    corpus = _contexts(docs, [], set(counts)).groupBy("token").agg(F.approx_count_distinct("before").alias("n")).collect() if counts else []
-    total, model = sum(sizes) + sum(r.n for r in corpus), ToxicityModel()
-    for token, n in ((bytes(r.token), r.n) for r in corpus):
-        prior, seen = prior_weight * n / total, counts[token]
+    corpus = {bytes(r.token): r.n for r in _contexts(docs, [], set(counts)).groupBy("token").agg(F.approx_count_distinct("before").alias("n")).collect()} if counts else {}
+    total, model = corpus.pop(b"", 0), ToxicityModel()
+    for token, n in corpus.items():
+        prior, seen = prior_weight * n / (max(total, n) + 1), counts[token]
         clean, toxic = (log((k + prior) / (size + prior_weight - k - prior)) for k, size in zip(seen, sizes))
         if (toxic - clean) / (1 / (seen[0] + prior) + 1 / (seen[1] + prior)) ** 0.5 >= significance:
             model.weights[token] = toxic - clean

@@ -167,6 +167,16 @@ def test_learned_judgements_on_held_out_documents(spark):
         assert sum(held_out) > 0.95 * len(held_out) > 50
 
 
+def test_toxic_words_weigh_the_same_in_a_larger_corpus(spark):
+    """Texts of random letters, some with a made-up insult; only the first 200 have labels."""
+    rng = random.Random(6)
+    texts = [(k, _words(rng, 40) + " zugzug" * (k % 4 == 0) + " " + _words(rng, 10)) for k in range(8000)]
+    data = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(200)], "doc_id long, toxic int")
+    small, large = (toxicity.fit_toxicity_model(docs, labels).weight(b"zugzug") for docs in (data.where("doc_id < 200"), data))
+    assert large == pytest.approx(small, rel=0.1) and small > 1
+
+
 def test_judgements_without_anything_to_learn_from(spark, docs):
     nothing = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert {r.score for r in quality.document_quality(docs, nothing).collect()} == {0.5}

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from burst.llm import bpe, decontaminate, html_text, language, near_duplicates, neighbours, quality, toxicity, url_rules
+from burst.llm import alignment, bpe, decontaminate, html_text, language, lexical_search, near_duplicates, neighbours, quality, repeated_passages, toxicity, url_rules
 
 # Which hosts and paths a crawl may keep.
 URL_RULES = "VALUES ('net/', 'block'), ('example.net/en/', 'allow'), ('example.com/de/', 'block'), ('org/fr/', 'allow') AS rules(rule, verdict)"
@@ -66,3 +66,20 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every crawled page."""
     return html_text.page_texts(_table(spark, tables_dir, "pages"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.align_documents(_table(spark, tables_dir, "documents"), *files)
+
+
+def documents_for_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    return lexical_search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def repeated_passages_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur more than once in the corpus."""
+    return repeated_passages.document_repeats(_table(spark, tables_dir, "documents"))

@@ -159,7 +159,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 1000
     for token, n in corpus.items():
         prior, seen = prior_weight * n / (max(total, n) + 1), counts[token]
         clean, toxic = (log((k + prior) / (size + prior_weight - k - prior)) for k, size in zip(seen, sizes))
-        if (toxic - clean) / (1 / (seen[0] + prior) + 1 / (seen[1] + prior)) ** 0.5 >= significance:
+        # Half a context at least: a word that clean text never has isn't thereby uncertain.
+        if (toxic - clean) / sum(1 / (k + max(prior, 0.5)) for k in seen) ** 0.5 >= significance:
             model.weights[token] = toxic - clean
     judged = find_passages(sample, model).select("label", _best()).toPandas()
     model.bias, model.slope = _logistic(judged["surprise"].to_numpy(float), judged["label"].to_numpy(float), share)

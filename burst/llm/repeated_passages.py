@@ -130,7 +130,10 @@ def repeated_cells(docs: DataFrame, window: int, bits: int) -> np.ndarray:
 
 
 def _claims(spans: WordSpans, sketch: np.ndarray, bits: int) -> tuple[np.ndarray, ...]:
-    """(digest, second digest, count, text, first, last): windows of a text that repeat if the digests count two or more."""
+    """(text, count, stretch, digest, second digest): windows of a text that repeat if their digests count two or more.
+
+    A stretch is one number, its first window times 2^32 plus its last.
+    """
     lowest, _ = spans.anchors()
     at = np.flatnonzero(spans.whole)
     for cells in sketch_cells(lowest, bits):
@@ -147,35 +150,35 @@ def _claims(spans: WordSpans, sketch: np.ndarray, bits: int) -> tuple[np.ndarray
     ends = np.append(begins[1:], len(rest))[: len(begins)] - 1
     begins, ends = rest[begins], rest[ends]
     place = (at[begins].astype(np.uint64) + np.uint64(1)) * np.uint64(FACTORS[1])
-    text = spans.owner[at[np.concatenate([first, begins])]]
+    begin, end = (at[np.concatenate([first, own])] for own in (begins, ends))
+    text = spans.owner[begin]
     return (
+        text,
+        np.concatenate([np.minimum(copies, 2), np.full(len(begins), 2)]),
+        (begin - spans.starts[text] << 32) + end - spans.starts[text],
         np.concatenate([high[first], high[begins] ^ place]).view(np.int64),
         np.concatenate([low[first], low[begins] + place]).view(np.int64),
-        np.concatenate([np.minimum(copies, 2), np.full(len(begins), 2)]),
-        text,
-        at[np.concatenate([first, begins])] - spans.starts[text],
-        at[np.concatenate([first, ends])] - spans.starts[text],
     )
 
 
 def repeated_windows(docs: DataFrame, window: int = 35, bits: int = CELL_BITS) -> DataFrame:
-    """(doc_id, text_hash, windows): the first words of all windows that also start elsewhere, as stretches (first, last)."""
+    """(doc_id, text_hash, windows): the places of all windows that also start elsewhere, as stretches."""
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window, bits))
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
     def claim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, texts in _blocks(batch.column(2)):
-                high, low, copies, text, first, last = _claims(WordSpans(texts, window), sketch.value, bits)
+                text, *claims = _claims(WordSpans(texts, window), sketch.value, bits)
                 keys = [batch.column(k).slice(begin, ROWS).take(pa.array(text)) for k in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, (high, low, copies, first, last))], names=names)
+                yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, claims)], names=names)
 
     long = T.LongType()
-    schema = T.StructType([*keyed.schema.fields[:2], *(T.StructField(c, long) for c in ("high", "low", "copies", "first", "last"))])
+    schema = T.StructType([*keyed.schema.fields[:2], *(T.StructField(c, long) for c in ("copies", "stretch", "high", "low"))])
     names = schema.names
     total = F.sum("copies").over(Window.partitionBy("high", "low"))
     found = keyed.mapInArrow(claim, schema).withColumn("total", total).where("total > 1")
-    return found.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("first", "last")).alias("windows"))
+    return found.groupBy("doc_id", "text_hash").agg(F.collect_set("stretch").alias("windows"))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 35, bits: int = CELL_BITS) -> DataFrame:
@@ -200,8 +203,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35, bits: int = CELL_B
             words = (source["text"] or "").encode().split()
             edges = np.zeros(len(words) + 1, np.int64)
             for stretch in source["windows"] or ():
-                edges[stretch["first"]] += 1
-                edges[stretch["last"] + window] -= 1
+                edges[stretch >> 32] += 1
+                edges[(stretch & 0xFFFFFFFF) + window] -= 1
             gone = np.cumsum(edges[:-1]) > 0
             kept = [words[k] for k in np.flatnonzero(~gone).tolist()] if gone.any() else words
             rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))

@@ -26,24 +26,29 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache, reduce
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from burst.llm.bpe import PATTERN
 from burst.llm.byte_windows import ROWS
 from burst.session import output_root, ship_package
 
-PIECE = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")  # from a space after any other character up to the next such space
+# From a space after any other character up to the next such space; white space at a text's end belongs to its last piece.
+PIECE = re.compile(r" \s*\S*(?:[^\S ]\s*\S*| \s*\Z)*")
 SPACE_MARK = "▁"  # how sentence pieces write a space
 CHUNK = 1 << 16  # characters of a byte range
 FAN = 16  # fragments joined at once
 REMEMBERED = 300_000  # pieces whose alignment a task keeps
 HOT_PAIRS = 500_000  # a pair that makes up over one in so many (document, pair) rows is hot, so there are fewer hot ones
 
+MARKS = ",|;\n"  # what follows an id: another of its group, B's ids, another group, another piece
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -51,30 +56,40 @@ class Tokenizers:
     """A byte-level BPE (A, from JSON) and a sentence-piece model with byte fallback (B), with the bytes of their tokens."""
 
     def __init__(self, json_a: bytes, model_b: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
-        import sentencepiece
-        from tokenizers import Tokenizer
-
-        self.a = Tokenizer.from_str(json_a.decode())
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=model_b)
         # Byte-level BPE writes each byte as a printable character: itself, or the next one from 256 on.
         plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         others = [b for b in range(256) if b not in plain]
         of_char = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
-        self.bytes_a = [b""] * self.a.get_vocab_size()
-        for token, k in json.loads(json_a)["model"]["vocab"].items():
-            self.bytes_a[k] = bytes(of_char.get(c, 0) for c in token)
+        model = json.loads(json_a)["model"]
+        merged = ("".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"])
+        ranked = dict.fromkeys([*of_char, *merged])  # tokens in the order in which they are merged
+        spelt = [bytes(map(of_char.__getitem__, token)) for token in ranked]
+        self.a = tiktoken.Encoding("merges", pat_str=PATTERN, mergeable_ranks={t: k for k, t in enumerate(spelt)}, special_tokens={})
+        self.id_of_rank = np.array([model["vocab"][token] for token in ranked], np.int64)
+        self.bytes_a = [b""] * (1 + int(self.id_of_rank.max()))
+        for k, token in zip(self.id_of_rank.tolist(), spelt):
+            self.bytes_a[k] = token
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=model_b)
         names = [self.b.id_to_piece(k) for k in range(len(self.b))]
         self.bytes_b = [bytes([int(t[3:5], 16)]) if self.b.is_byte(k) else t.replace(SPACE_MARK, " ").encode() for k, t in enumerate(names)]
         self.sizes = [np.array(list(map(len, own)), np.int64) for own in (self.bytes_a, self.bytes_b)]
 
-    def encode(self, pieces: list[str]) -> list[tuple[list[int], list[int]] | None]:
-        """The ids of each piece, which begins with a space; None if a tokenizer changes its bytes."""
-        ids_a = [e.ids for e in self.a.encode_batch(pieces, add_special_tokens=False)]
-        ids_b = self.b.encode([p[1:] for p in pieces], num_threads=1)
-        same = lambda raw, a, b: b"".join(map(self.bytes_a.__getitem__, a)) == raw == b"".join(map(self.bytes_b.__getitem__, b))
-        return [(a, b) if same(piece.encode(), a, b) else None for piece, a, b in zip(pieces, ids_a, ids_b)]
+    def encode(self, pieces: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """A's and B's ids of all pieces in a row, how many of A's each piece has, and which pieces a tokenizer changes.
+
+        Every piece begins with a space.  Changed pieces have no ids.
+        """
+        each = [self.a.encode_ordinary(p) for p in pieces], self.b.encode([p[1:] for p in pieces], num_threads=1)
+        flat = lambda: [np.fromiter(chain.from_iterable(own), np.int64) for own in each]
+        spelt = lambda a, b: (b"".join(map(self.bytes_a.__getitem__, self.id_of_rank[a].tolist())), b"".join(map(self.bytes_b.__getitem__, b)))
+        ids, changed, raw = flat(), np.zeros(len(pieces), bool), "".join(pieces).encode()
+        if spelt(ids[0], ids[1].tolist()) != (raw, raw):
+            changed = np.array([spelt(np.array(a, np.int64), b) != (p.encode(),) * 2 for p, a, b in zip(pieces, *each)], bool)
+            for own in each:
+                for k in np.flatnonzero(changed).tolist():
+                    own[k] = []
+            ids = flat()
+        return [self.id_of_rank[ids[0]], ids[1]], np.fromiter(map(len, each[0]), np.int64, len(pieces)), changed
 
 
 @lru_cache(maxsize=1)
@@ -152,6 +167,7 @@ class Pieces:
     def __init__(self, tokenizers: Tokenizers):
         self.tokenizers = tokenizers
         self.widths = len(tokenizers.bytes_a), len(tokenizers.bytes_b)
+        self.texts = [f"{k}{mark}" for k in range(max(self.widths)) for mark in MARKS]
         self.forget()
 
     def forget(self) -> None:
@@ -165,23 +181,21 @@ class Pieces:
         """Align the pieces that aren't known yet, all at once: a piece's end is a cut, so none reaches into the next."""
         if len(self.number) + len(pieces) > REMEMBERED:
             self.forget()
-        new = sorted(pieces - self.number.keys())
+        new = list(pieces.difference(self.number))
         if not new:
             return
-        found = self.tokenizers.encode(new)
-        ids = [np.array([t for own in found if own for t in own[k]], np.int64) for k in (0, 1)]
+        ids, tokens, changed = self.tokenizers.encode(new)
         ends = [np.cumsum(size[own]) for size, own in zip(self.tokenizers.sizes, ids)]
         cuts = np.intersect1d(*ends, assume_unique=True)
         group = [np.searchsorted(cuts, own) for own in ends]
         # Tokens before each group, and the piece it belongs to.
         before = [np.searchsorted(own, np.arange(len(cuts) + 1)) for own in group]
-        tokens = np.array([len(own[0]) if own else 0 for own in found], np.int64)
         piece = np.repeat(np.arange(len(new)), tokens)[before[0][:-1]]
         each = [np.diff(own) for own in before]
         counts = np.zeros((len(new), 5), np.int64)
         for column, of_group in enumerate((*each, np.ones(len(cuts), np.int64), each[0] * each[1])):
             np.add.at(counts[:, column], piece, of_group)
-        counts[:, 4] = [own is None for own in found]
+        counts[:, 4] = changed
         # Distinct ids of a group with their number, so that a long run of one token stays small.
         (a, often_a), (b, often_b) = (np.unique(g * w + t, return_counts=True) for g, w, t in zip(group, self.widths, ids))
         first_b = np.searchsorted(b, np.arange(len(cuts) + 1) * self.widths[1])
@@ -196,30 +210,28 @@ class Pieces:
         self.number.update(zip(new, range(len(self.groups), len(self.groups) + len(new))))
         self.groups += self._written(ids, group, before, piece, len(new))
 
-    @staticmethod
-    def _written(ids: list[np.ndarray], group: list[np.ndarray], before: list[np.ndarray], piece: np.ndarray, n: int) -> list[str]:
+    def _written(self, ids: list[np.ndarray], group: list[np.ndarray], before: list[np.ndarray], piece: np.ndarray, n: int) -> list[str]:
         """The groups of each piece as text: ids of A, a bar and ids of B, with semicolons between groups."""
         order = np.concatenate([np.arange(len(ids[0])) + before[1][group[0]], np.arange(len(ids[1])) + before[0][group[1] + 1]])
         last = [np.diff(g, append=-1) != 0 for g in group]
         ends_piece = np.diff(piece, append=-1) != 0
         mark = np.concatenate([np.where(last[0], 1, 0), np.where(last[1], np.where(ends_piece[group[1]], 3, 2), 0)])
-        text = np.empty(len(order), object)
-        text[order] = [f"{t}{',|;\n'[m]}" for t, m in zip(np.concatenate(ids).tolist(), mark.tolist())]
+        codes = np.empty(len(order), np.int64)
+        codes[order] = np.concatenate(ids) * len(MARKS) + mark
         written = [""] * n
-        for k, own in zip(np.unique(piece).tolist(), "".join(text.tolist()).split("\n")):
+        for k, own in zip(np.unique(piece).tolist(), "".join(map(self.texts.__getitem__, codes.tolist())).split("\n")):
             written[k] = own
         return written
 
     def read(self, texts: list[list[str]]) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For texts given as pieces: their groups as text, their counts, the end of each one's pairs, the pairs, and how often each is linked."""
-        self.learn({piece for pieces in texts for piece in pieces})
-        numbers = [list(map(self.number.__getitem__, pieces)) for pieces in texts]
-        flat = np.array([k for own in numbers for k in own], np.int64)
-        owner = np.repeat(np.arange(len(texts)), [len(own) for own in numbers])
-        counts = np.zeros((len(texts), 5), np.int64)
-        ends = np.cumsum([0, *map(len, numbers)])
+        self.learn(set().union(*texts))
+        sizes = list(map(len, texts))
+        flat = np.fromiter(map(self.number.__getitem__, chain.from_iterable(texts)), np.int64, sum(sizes))
+        owner, ends = np.repeat(np.arange(len(texts)), sizes), np.cumsum([0, *sizes])
         total = np.concatenate([np.zeros((1, 5), np.int64), np.cumsum(self.counts[flat], axis=0)])
         counts = total[ends[1:]] - total[ends[:-1]]
+        written = list(map(self.groups.__getitem__, flat.tolist()))
         size = self.ends[flat + 1] - self.ends[flat]
         at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size - self.ends[flat], size)
         space = self.widths[0] * self.widths[1]
@@ -229,7 +241,8 @@ class Pieces:
         firsts = np.flatnonzero(np.diff(keys, prepend=-1))
         times = np.add.reduceat(self.times[at][order], firsts) if len(firsts) else self.times[:0]
         keys = keys[firsts]
-        return [";".join(map(self.groups.__getitem__, own)) for own in numbers], counts, np.searchsorted(keys, np.arange(1, len(texts) + 1) * space), keys % space, times
+        groups = [";".join(written[a:b]) for a, b in zip(ends.tolist(), ends[1:].tolist())]
+        return groups, counts, np.searchsorted(keys, np.arange(1, len(texts) + 1) * space), keys % space, times
 
     def fragment(self, stretch: str, first: int, last: int) -> Fragment:
         """A byte range: ``stretch`` without the tokens that end in its first ``first`` bytes, or after byte ``last`` of its last piece."""
@@ -240,10 +253,10 @@ class Pieces:
         out = Fragment(width, cut=True, groups=[groups] * bool(inner), counts=counts[:4], pairs=Counter(dict(zip(pairs.tolist(), times.tolist()))), sound=not counts[4])
 
         def part(piece: str, keep) -> Fragment:
-            (ids,) = self.tokenizers.encode([piece])
-            if ids is None:
+            ids, _, changed = self.tokenizers.encode([piece])
+            if changed.any():
                 return Fragment(width, sound=False)
-            ended = (zip(own, accumulate(size[own].tolist())) for own, size in zip(ids, self.tokenizers.sizes))
+            ended = (zip(own.tolist(), accumulate(size[own].tolist())) for own, size in zip(ids, self.tokenizers.sizes))
             return align(*([t for t in own if keep(t[1])] for own in ended), width)
 
         begin = part(pieces[0], lambda end: end > first) if first else edge

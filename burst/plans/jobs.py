@@ -12,6 +12,7 @@ import hashlib
 import os
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,9 @@ from burst.operators import approx, changes, clean, profile, render, route, summ
 from burst.plans import params, reports
 from burst.schema import AREA_LAYOUT, DIVISION_LAYOUT, SHEET_MAX_DATA_ROWS
 from burst.session import checkpoint_dir, output_root
-from burst.sinks import outbox, runs, workbooks
-from burst.sinks.groups import replace_groups
+from burst.sinks import ledger, outbox, workbooks
 from burst.sinks.mail_files import write_mail_files
+from burst.sinks.run_store import Run
 from burst.sources import export_csv, tables
 from burst.sources.workbooks import workbook_label_faults, workbook_requests
 from burst.streaming import division_summary as stream_summary
@@ -356,11 +357,6 @@ def split_large_groups(spark: SparkSession, tables_dir: str, max_rows: int = par
 # ------------------------------------------------------------ reports and runs
 
 
-def _paths(spark: SparkSession) -> dict[str, str]:
-    root = output_root(spark)
-    return {name: os.path.join(root, name) for name in ("outbox", "workbooks", "clean_requests", "runs")}
-
-
 def _territory(spark, tables_dir, run_date, sender, subject_prefix, requests=None) -> DataFrame:
     requests = tables.request_lines(spark, tables_dir) if requests is None else requests
     return reports.territory_digest(requests, run_date, sender, subject_prefix, params.DIGEST_HEADER, params.DIGEST_FOOTER)
@@ -385,24 +381,53 @@ def _division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, req
     )
 
 
-def _write_area_workbooks(spark, tables_dir, run_date, requests=None, sheet_rows=SHEET_MAX_DATA_ROWS) -> None:
-    rows, _ = reports.area_workbook_rows(tables.request_lines(spark, tables_dir) if requests is None else requests)
-    workbooks.store_workbooks(workbooks.burst_workbooks(rows, AREA_LAYOUT, max_rows=sheet_rows), _paths(spark)["workbooks"], "area", run_date)
-
+def _store_reports(
+    spark: SparkSession,
+    run_date,
+    messages: dict[str, DataFrame],
+    requests: DataFrame,
+    named: dict[str, list[str] | None] | None = None,
+    sheet_rows: int = SHEET_MAX_DATA_ROWS,
+    publish: bool = True,
+) -> DataFrame:
+    """Store the messages of some reports and their workbooks as one run, publish it and return its messages.
 
-def _write_division_workbooks(spark, tables_dir, run_date, requests=None, sheet_rows=SHEET_MAX_DATA_ROWS) -> None:
-    requests = tables.request_lines(spark, tables_dir) if requests is None else requests
-    rows, _ = reports.division_workbook_rows(requests, tables.division_directory(spark, tables_dir))
-    workbooks.store_workbooks(workbooks.burst_workbooks(rows, DIVISION_LAYOUT, max_rows=sheet_rows), _paths(spark)["workbooks"], "division", run_date)
+    The stored messages name the workbooks, so the requests are read once
+    more for their rows and not again for names or sizes.  ``named`` lists,
+    for a report, the groups that ``messages`` cover; all others stay as
+    they were published last.
+    """
+    root = output_root(spark)
+    run, named = Run(spark, root, run_date), named or {}
+    for report, made in messages.items():
+        made, keys = outbox.stored_messages(made), named.get(report)
+        if keys is not None:
+            others = ~F.col("group_key").isin(*keys)
+            made = made.unionByName(outbox.stored_messages(outbox.read_outbox(spark, root, run_date, [report]).where(others)))
+        stored = run.store(made, "outbox", report)
+        if report in ATTACHED:
+            rows, layout = ATTACHED[report]
+            own = stored if keys is None else stored.where(~others)
+            books = workbooks.burst_workbooks(rows(requests, own), layout, sheet_rows)
+            files = workbooks.write_files(books, run.folder("files", report))
+            if keys is not None:
+                files = files.unionByName(workbooks.read_workbooks(spark, root, run_date, [report]).where(others).select(*files.columns))
+            run.store(files, "workbooks", report)
+    if publish:
+        run.publish()
+    return outbox.read_outbox(spark, root, run_date, list(messages))
+
+
+# Per report with workbooks: the function that gives their rows, and their layout.
+ATTACHED = {"area": (reports.area_workbook_rows, AREA_LAYOUT), "division": (reports.division_workbook_rows, DIVISION_LAYOUT)}
 
 
 def territory_digest(
     spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE, sender: str = params.SENDER, subject_prefix: str = params.SUBJECT_PREFIX
 ) -> DataFrame:
-    """Territory messages of the run date, upserted into the outbox."""
-    path = _paths(spark)["outbox"]
-    outbox.store_outbox(_territory(spark, tables_dir, run_date, sender, subject_prefix), path, ["territory"], run_date)
-    return outbox.read_outbox(spark, path, run_date, ["territory"])
+    """Territory messages of the run date, stored in the outbox."""
+    requests = tables.request_lines(spark, tables_dir)
+    return _store_reports(spark, run_date, {"territory": _territory(spark, tables_dir, run_date, sender, subject_prefix, requests)}, requests)
 
 
 def area_report(
@@ -413,14 +438,14 @@ def area_report(
     subject_prefix: str = params.SUBJECT_PREFIX,
     sheet_rows: int = SHEET_MAX_DATA_ROWS,
 ) -> DataFrame:
-    """Area messages with their workbooks stored in the run folder, upserted into the outbox.
+    """Area messages, stored in the outbox with their workbooks.
 
     A group of more than ``sheet_rows`` lines has several workbooks, all named by its message.
     """
-    _write_area_workbooks(spark, tables_dir, run_date, sheet_rows=sheet_rows)
     checkpoint_dir(spark)
-    messages = _area(spark, tables_dir, run_date, sender, subject_prefix, sheet_rows=sheet_rows).checkpoint()
-    outbox.store_outbox(messages.drop("abm_territory"), _paths(spark)["outbox"], ["area"], run_date)
+    requests = tables.request_lines(spark, tables_dir)
+    messages = _area(spark, tables_dir, run_date, sender, subject_prefix, requests, sheet_rows).checkpoint()
+    _store_reports(spark, run_date, {"area": messages}, requests, sheet_rows=sheet_rows)
     return messages
 
 
@@ -433,19 +458,18 @@ def division_report(
     bcc_addr: str = params.BCC_ADDR,
     sheet_rows: int = SHEET_MAX_DATA_ROWS,
 ) -> DataFrame:
-    """Division drafts with their workbooks stored in the run folder, upserted into the outbox."""
-    _write_division_workbooks(spark, tables_dir, run_date, sheet_rows=sheet_rows)
-    path = _paths(spark)["outbox"]
-    outbox.store_outbox(_division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, sheet_rows=sheet_rows), path, ["division"], run_date)
-    return outbox.read_outbox(spark, path, run_date, ["division"])
-
-
-def _all_messages(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, requests=None) -> DataFrame:
-    return (
-        _territory(spark, tables_dir, run_date, sender, subject_prefix, requests)
-        .unionByName(_area(spark, tables_dir, run_date, sender, subject_prefix, requests).drop("abm_territory"))
-        .unionByName(_division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, requests))
-    )
+    """Division drafts, stored in the outbox with their workbooks."""
+    requests = tables.request_lines(spark, tables_dir)
+    messages = _division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, requests, sheet_rows)
+    return _store_reports(spark, run_date, {"division": messages}, requests, sheet_rows=sheet_rows)
+
+
+def _all_messages(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, requests=None) -> dict[str, DataFrame]:
+    return {
+        "territory": _territory(spark, tables_dir, run_date, sender, subject_prefix, requests),
+        "area": _area(spark, tables_dir, run_date, sender, subject_prefix, requests).drop("abm_territory"),
+        "division": _division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, requests),
+    }
 
 
 def _write_cleaned(spark: SparkSession, tables_dir: str, run_date) -> DataFrame:
@@ -453,13 +477,11 @@ def _write_cleaned(spark: SparkSession, tables_dir: str, run_date) -> DataFrame:
 
     Every report of the run then reads typed dates from one columnar
     table instead of parsing the export again, and the reports' plans
-    start from a stored table rather than the whole lineage.
+    start from a stored table rather than the whole lineage.  Each run has a
+    folder of its own, so runs of one date don't disturb one another.
     """
-    path = _paths(spark)["clean_requests"]
     cleaned = clean.parse_dates(tables.request_lines(spark, tables_dir))
-    cleaned.write.mode("overwrite").parquet(f"{path}/run_date={run_date}")
-    stored = spark.read.parquet(path).where(F.col("run_date") == F.lit(run_date).cast("date"))
-    return stored.select(*cleaned.columns)
+    return _store_table(cleaned, os.path.join(output_root(spark), "clean_requests", f"{run_date}-{uuid.uuid4().hex}"))
 
 
 def outbox_build(
@@ -469,22 +491,17 @@ def outbox_build(
     sender: str = params.SENDER,
     subject_prefix: str = params.SUBJECT_PREFIX,
     bcc_addr: str = params.BCC_ADDR,
+    publish: bool = True,
 ) -> DataFrame:
-    """All three reports of the run date: cleaned table and workbooks stored, messages merged into the outbox.
+    """All three reports of the run date, built from one cleaned table and published in one step.
 
-    The run's marker says 'started' while partitions of the date are being
-    replaced and 'complete' once all are written, so a stopped run is
-    recognisable afterwards.
+    Until then, and for good if the run stops midway, readers see the
+    earlier run.  Without ``publish`` the run is only written, as a
+    rehearsal, and what is returned is still the earlier one.
     """
-    runs.mark(spark, _paths(spark)["runs"], run_date, "started")
     requests = _write_cleaned(spark, tables_dir, run_date)
-    _write_area_workbooks(spark, tables_dir, run_date, requests)
-    _write_division_workbooks(spark, tables_dir, run_date, requests)
-    path = _paths(spark)["outbox"]
-    outbox.store_outbox(_all_messages(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, requests), path, ["territory", "area", "division"], run_date)
-    stored = outbox.read_outbox(spark, path, run_date)
-    runs.mark(spark, _paths(spark)["runs"], run_date, "complete", stored)
-    return stored
+    messages = _all_messages(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, requests)
+    return _store_reports(spark, run_date, messages, requests, publish=publish)
 
 
 def write_run(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
@@ -496,14 +513,34 @@ def write_run(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) ->
 def resume_stopped_run(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
     """Finish a run that stopped midway: everything of the run date is built again.
 
-    What an earlier attempt left may come from other tables or parameters
-    and may lack workbooks, so none of it is trusted.  All writes replace
-    whole partitions of the run date, which leaves exactly the output of
-    one complete run and touches no other date.
+    What an earlier attempt left was never published.  It may come from
+    other tables or parameters and may lack workbooks, so none of it is
+    used.
     """
     return outbox_build(spark, tables_dir, run_date)
 
 
+def published_contents(spark: SparkSession, run_date=params.RUN_DATE) -> DataFrame:
+    """What a reader of the run date finds now: per report its messages, their lines, and the data rows attached."""
+    root = output_root(spark)
+    attached = workbooks.read_workbooks(spark, root, run_date).groupBy("report").agg(F.sum("row_count").alias("attached"))
+    found = outbox.read_outbox(spark, root, run_date).groupBy("report").agg(F.count("*").alias("messages"), F.sum("row_count").alias("lines"))
+    return found.join(attached, "report", "left").withColumn("attached", F.coalesce("attached", F.lit(0)))
+
+
+def messages_to_send(spark: SparkSession, run_date=params.RUN_DATE) -> DataFrame:
+    """Hand over the run date's messages that are new or changed since they were last handed over, and list them.
+
+    The list is stored before the ledger is written: if the job stops in
+    between, the same messages are due again.
+    """
+    root = output_root(spark)
+    digests = ledger.message_digests(outbox.read_outbox(spark, root, run_date), workbooks.read_workbooks(spark, root, run_date))
+    due = _store_table(ledger.due_messages(digests, ledger.read_ledger(spark, root)), os.path.join(root, "due", f"{run_date}-{uuid.uuid4().hex}"))
+    ledger.record_handover(due, root)
+    return due.select("report", "group_key", "action", "reason", "row_count")
+
+
 def message_files(
     spark: SparkSession,
     tables_dir: str,
@@ -514,13 +551,16 @@ def message_files(
 ) -> DataFrame:
     """Build the run and write its messages as mail files with their workbooks; returns the list of files.
 
-    Every run writes a new folder, ``mail/<run date>-<id>/files``, so files
-    of an earlier run never mix with its own; the list lies beside them.
+    ``run_store.current_folders(spark, root, "mail", run_date)`` names the
+    folder that holds the run date's files, and nothing but those of its
+    latest run.
     """
-    messages = outbox_build(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr)
-    area, division = (workbooks.read_workbooks(spark, _paths(spark)["workbooks"], report, run_date) for report in ("area", "division"))
-    folder = os.path.join(output_root(spark), "mail", f"{run_date}-{uuid.uuid4().hex}")
-    return _store_table(write_mail_files(messages, area.unionByName(division), os.path.join(folder, "files")), os.path.join(folder, "list"))
+    messages, root = outbox_build(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr), output_root(spark)
+    run = Run(spark, root, run_date)
+    files = write_mail_files(messages, workbooks.read_workbooks(spark, root, run_date), run.folder("mail", "messages"))
+    listed = run.store(files, "mail_list", "messages")
+    run.publish()
+    return listed
 
 
 def pilot_run(
@@ -537,34 +577,25 @@ def pilot_run(
     """All three reports for named managers and divisions only, as a trial before the full run.
 
     An empty list selects nothing, None every group of its report.  The
-    messages and workbooks are those of a full run; stored ones of other
+    messages and workbooks are those of a full run; published ones of other
     groups and dates stay as they are.
     """
-    requests, paths = tables.request_lines(spark, tables_dir), _paths(spark)
+    requests = tables.request_lines(spark, tables_dir)
     codes = {"territory": tbm_codes, "area": abm_codes, "division": division_codes}
     codes = {report: None if named is None else [str(c) for c in named] for report, named in codes.items()}
 
     def chosen(report: str, column: str) -> DataFrame:
         return requests if codes[report] is None else requests.where(F.col(column).cast("string").isin(*codes[report]))
 
-    area, division = chosen("area", "abm_code"), chosen("division", "division_code")
-    books = {
-        "area": workbooks.burst_workbooks(reports.area_workbook_rows(area)[0], AREA_LAYOUT),
-        "division": workbooks.burst_workbooks(reports.division_workbook_rows(division, tables.division_directory(spark, tables_dir))[0], DIVISION_LAYOUT),
-    }
-    for report, made in books.items():
-        replace_groups(made, paths["workbooks"], report, run_date, codes[report])
     messages = {
         "territory": _territory(spark, tables_dir, run_date, sender, subject_prefix, chosen("territory", "tbm_code")),
-        "area": _area(spark, tables_dir, run_date, sender, subject_prefix, area),
-        "division": _division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, division),
+        "area": _area(spark, tables_dir, run_date, sender, subject_prefix, chosen("area", "abm_code")),
+        "division": _division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, chosen("division", "division_code")),
     }
     selected = F.lit(False)
-    for report, made in messages.items():
-        replace_groups(outbox.conform_outbox(made).drop("report", "run_date"), paths["outbox"], report, run_date, codes[report])
-        named = F.lit(True) if codes[report] is None else F.col("group_key").isin(*codes[report])
-        selected = selected | ((F.col("report") == report) & named)
-    return outbox.read_outbox(spark, paths["outbox"], run_date).where(selected)
+    for report, keys in codes.items():
+        selected = selected | ((F.col("report") == report) & (F.lit(True) if keys is None else F.col("group_key").isin(*keys)))
+    return _store_reports(spark, run_date, messages, requests, codes).where(selected)
 
 
 def held_groups(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
@@ -575,17 +606,17 @@ def held_groups(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE)
 
 def recipient_audit(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
     messages = _all_messages(spark, tables_dir, run_date, params.SENDER, params.SUBJECT_PREFIX, params.BCC_ADDR)
-    return reports.recipient_audit(messages)
+    return reports.recipient_audit(reduce(DataFrame.unionByName, messages.values()))
 
 
 def burst_area_workbooks(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
-    _write_area_workbooks(spark, tables_dir, run_date)
-    return workbooks.manifest(spark, _paths(spark)["workbooks"], "area", run_date)
+    area_report(spark, tables_dir, run_date)
+    return workbooks.manifest(spark, output_root(spark), "area", run_date)
 
 
 def burst_division_workbooks(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
-    _write_division_workbooks(spark, tables_dir, run_date)
-    return workbooks.manifest(spark, _paths(spark)["workbooks"], "division", run_date)
+    division_report(spark, tables_dir, run_date)
+    return workbooks.manifest(spark, output_root(spark), "division", run_date)
 
 
 def clean_requests(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
@@ -630,13 +661,8 @@ def reports_from_export_files(
     root = os.path.join(output_root(spark), f"ingest-{uuid.uuid4().hex}")
     _store_table(export_csv.quarantine_of(lines), os.path.join(root, "quarantine"))
     requests = _store_table(export_csv.export_requests(lines), os.path.join(root, "requests"))
-    _write_division_workbooks(spark, tables_dir, run_date, requests)
-    messages = _territory(spark, tables_dir, run_date, sender, subject_prefix, requests).unionByName(
-        _division(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, requests)
-    )
-    path, made = _paths(spark)["outbox"], ["territory", "division"]
-    outbox.store_outbox(messages, path, made, run_date)
-    return outbox.read_outbox(spark, path, run_date, made)
+    messages = _all_messages(spark, tables_dir, run_date, sender, subject_prefix, bcc_addr, requests)
+    return _store_reports(spark, run_date, {report: messages[report] for report in ("territory", "division")}, requests)
 
 
 def reports_from_workbooks(
@@ -650,13 +676,11 @@ def reports_from_workbooks(
     root = os.path.join(output_root(spark), f"ingest-{uuid.uuid4().hex}")
     _store_table(workbook_label_faults(spark, folder), os.path.join(root, "label_faults"))
     requests = _store_table(workbook_requests(spark, folder), os.path.join(root, "requests"))
-    _write_area_workbooks(spark, folder, run_date, requests)
-    messages = _territory(spark, folder, run_date, sender, subject_prefix, requests).unionByName(
-        _area(spark, folder, run_date, sender, subject_prefix, requests).drop("abm_territory")
-    )
-    path, made = _paths(spark)["outbox"], ["territory", "area"]
-    outbox.store_outbox(messages, path, made, run_date)
-    return outbox.read_outbox(spark, path, run_date, made)
+    messages = {
+        "territory": _territory(spark, folder, run_date, sender, subject_prefix, requests),
+        "area": _area(spark, folder, run_date, sender, subject_prefix, requests),
+    }
+    return _store_reports(spark, run_date, messages, requests)
 
 
 def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -710,5 +734,5 @@ def streaming_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def workbook_styling(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
     """Burst the area workbooks and report each one's table, style, stripes, alignment and widths."""
-    _write_area_workbooks(spark, tables_dir, run_date)
-    return workbooks.workbook_styling(workbooks.read_workbooks(spark, _paths(spark)["workbooks"], "area", run_date))
+    area_report(spark, tables_dir, run_date)
+    return workbooks.workbook_styling(workbooks.read_workbooks(spark, output_root(spark), run_date, ["area"]))

@@ -10,6 +10,7 @@ The constant for job ``x`` is named ``X_SQL``.
 from __future__ import annotations
 
 from burst.plans import params
+from burst.schema import TERRITORY_LAYOUT
 
 _MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 RUN_DATE = params.RUN_DATE.isoformat()
@@ -455,10 +456,11 @@ def _usable_sql(c: str) -> str:
     return f"coalesce({c} IS NOT NULL AND {c} <> '' AND {c} <> '0', false)"
 
 
+_DIGEST_HEADERS = "<tr>" + "".join(f"<th>{label}</th>" for _, _, label in TERRITORY_LAYOUT) + "</tr>"
 TERRITORY_DIGEST_SQL = f"""
 SELECT 'territory' AS report, DATE '{RUN_DATE}' AS run_date, f.tbm_code AS group_key, f.to_addr,
   CAST(NULL AS VARCHAR) AS cc_addr, CAST(NULL AS VARCHAR) AS bcc_addr, {_lit(params.SENDER)} AS sender, {_SUBJECT} AS subject,
-  {_lit(params.DIGEST_HEADER + '<table>')} || t.table_rows || {_lit('</table>' + params.DIGEST_FOOTER)} AS html_body,
+  {_lit(params.DIGEST_HEADER + '<table>' + _DIGEST_HEADERS)} || t.table_rows || {_lit('</table>' + params.DIGEST_FOOTER)} AS html_body,
   CAST(NULL AS VARCHAR) AS attachment_name, t.n_rows AS row_count,
   CASE WHEN {_usable_sql('f.to_addr')} THEN 'send' ELSE 'hold' END AS action,
   CASE WHEN {_usable_sql('f.to_addr')} THEN NULL ELSE 'no_recipient' END AS hold_reason

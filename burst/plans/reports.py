@@ -14,15 +14,17 @@ action 'hold' and a reason instead of being dropped.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burst.functions.text import is_usable_address, split_address_list, usable_address
 from burst.operators.clean import filter_addressable, project_area_layout, project_division_layout
-from burst.operators.render import area_widths, column_widths, html_header_row, html_row, territory_table_rows
-from burst.operators.route import detail_for_groups, join_addresses
-from burst.operators.summarize import division_head_rows, drop_null_keys
-from burst.schema import AREA_LAYOUT, DIVISION_LAYOUT, SHEET_MAX_DATA_ROWS, SUMMARY_KEYS, SUMMARY_MEASURES
+from burst.operators.render import html_header_row, html_row, territory_table_rows
+from burst.operators.route import join_addresses
+from burst.operators.summarize import division_head_rows
+from burst.schema import AREA_LAYOUT, DIVISION_LAYOUT, SHEET_MAX_DATA_ROWS, SUMMARY_KEYS, SUMMARY_MEASURES, TERRITORY_LAYOUT
 from burst.sinks.workbooks import attachment_names, workbook_name
 
 
@@ -33,7 +35,7 @@ def _subject(prefix: str, run_date) -> F.Column:
 def territory_digest(requests: DataFrame, run_date, sender: str, subject_prefix: str, header: str = "", footer: str = "") -> DataFrame:
     """One message per territory manager; held when the first line's address is unusable."""
     managers = territory_table_rows(requests, first_col="tbm_email").withColumnRenamed("tbm_email", "to_addr")
-    table_head = "<table>"
+    table_head = "<table>" + html_header_row([label for _, _, label in TERRITORY_LAYOUT])
     body = F.concat(F.lit(header + table_head), F.col("table_rows"), F.lit("</table>" + footer))
     ok = is_usable_address(F.col("to_addr"))
     return managers.select(
@@ -83,28 +85,16 @@ def area_report(requests: DataFrame, run_date, sender: str, subject_prefix: str,
     )
 
 
-def area_workbook_rows(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Layout rows for the area workbooks (with group_key and file_name) and their column widths."""
-    kept = area_groups(requests)
-    names = kept.groupBy("abm_code").agg(F.min_by("abm_territory", "row_id").alias("territory"))
-    layout = project_area_layout(kept, keep=("row_id", "abm_code"))
-    rows = layout.join(names, "abm_code", "inner").select(
-        F.col("abm_code").alias("group_key"),
-        "row_id",
-        workbook_name(F.col("territory"), F.col("abm_code")).alias("file_name"),
-        *[o for o, _, _ in AREA_LAYOUT],
-    )
-    return rows, area_widths(kept)
+def _with_names(rows: DataFrame, messages: DataFrame, layout: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Layout rows of the groups that have a message, each with the names of its group's workbooks."""
+    names = messages.select("group_key", F.split("attachment_name", ";").alias("file_names"))
+    return rows.join(names, "group_key").select("group_key", "row_id", "file_names", *[o for o, _, _ in layout])
 
 
-def _division_names(requests: DataFrame, directory: DataFrame) -> DataFrame:
-    """Per head division code: the directory name of its first directory row, else of its first head row."""
-    complete = drop_null_keys(requests, SUMMARY_KEYS)
-    first_head = complete.groupBy("division_code").agg(F.min(F.struct("affiliate", "division_name")).alias("h"))
-    named = directory.groupBy("division_code").agg(F.min_by("division_name", "row_id").alias("directory_name"))
-    return first_head.join(named, "division_code", "left").select(
-        "division_code", F.coalesce("directory_name", F.col("h.division_name")).alias("name")
-    )
+def area_workbook_rows(requests: DataFrame, messages: DataFrame) -> DataFrame:
+    """Rows of the workbooks that area messages attach."""
+    layout = project_area_layout(area_groups(requests), keep=("row_id", "abm_code")).withColumnRenamed("abm_code", "group_key")
+    return _with_names(layout, messages, AREA_LAYOUT)
 
 
 def division_report(
@@ -156,19 +146,10 @@ def division_report(
     )
 
 
-def division_workbook_rows(requests: DataFrame, directory: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Layout rows for the division workbooks (all rows of each head code) and their column widths."""
-    detail = detail_for_groups(requests)
-    names = _division_names(requests, directory).select("division_code", "name")
-    layout = project_division_layout(detail, keep=("row_id",))
-    code_text = F.col("division_code").cast("string")
-    rows = layout.join(names, "division_code", "inner").select(
-        code_text.alias("group_key"),
-        "row_id",
-        workbook_name(F.concat(F.lit("division_"), F.coalesce(F.col("name"), F.lit(""))), code_text).alias("file_name"),
-        *[o for o, _, _ in DIVISION_LAYOUT],
-    )
-    return rows, column_widths(rows, "group_key", DIVISION_LAYOUT)
+def division_workbook_rows(requests: DataFrame, messages: DataFrame) -> DataFrame:
+    """Rows of the workbooks that division messages attach: all rows of a message's division."""
+    layout = project_division_layout(requests, keep=("row_id",)).withColumn("group_key", F.col("division_code").cast("string"))
+    return _with_names(layout, messages, DIVISION_LAYOUT)
 
 
 def held_groups(territory: DataFrame, division: DataFrame, requests: DataFrame) -> DataFrame:

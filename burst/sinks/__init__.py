@@ -1 +1 @@
-"""Writers: the partitioned outbox, the workbook store and run markers."""
+"""Writers: versioned runs of reports, the outbox, workbook and mail files, and the ledger of what was handed over."""

@@ -1,44 +1,26 @@
-"""The outbox: a Parquet table of addressed messages keyed by (report, run_date, group_key).
+"""The outbox: addressed messages keyed by (report, run_date, group_key).
 
-It is partitioned by report and run date and written one partition at a
-time, so storing a report for a run date replaces that
-report's rows of that date and leaves every other report and date
-untouched.  A mail system reads the rows with action 'send' or 'draft'.
+Each run of a report stores its messages as a table of its own; what a mail
+system reads is the current run of every report and run date.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from burst.schema import OUTBOX_COLUMNS, OUTBOX_SCHEMA
+from burst.sinks.run_store import read_current
 
+STORED_SCHEMA = T.StructType([f for f in OUTBOX_SCHEMA.fields if f.name not in ("report", "run_date")])
 
-def conform_outbox(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in OUTBOX_SCHEMA.fields])
-
-
-def store_outbox(messages: DataFrame, outbox_path: str, reports: Sequence[str] = (), run_date=None) -> None:
-    """Upsert messages: replace the (report, run_date) partitions they cover.
 
-    With ``reports`` and ``run_date`` exactly these partitions are replaced,
-    those that get no messages among them, so nothing of an earlier run of
-    that date survives.
-    """
-    messages = conform_outbox(messages)
-    for report in reports:
-        own = messages.where((F.col("report") == report) & (F.col("run_date") == F.lit(run_date).cast("date")))
-        own.drop("report", "run_date").write.mode("overwrite").parquet(f"{outbox_path}/report={report}/run_date={run_date}")
-    if not reports:
-        messages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report", "run_date").parquet(outbox_path)
+def stored_messages(messages: DataFrame) -> DataFrame:
+    """Messages of one report and run date as they are stored."""
+    return messages.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED_SCHEMA.fields])
 
 
-def read_outbox(spark: SparkSession, outbox_path: str, run_date=None, reports=None) -> DataFrame:
-    df = spark.read.schema(OUTBOX_SCHEMA).parquet(outbox_path)
-    if run_date is not None:
-        df = df.where(F.col("run_date") == F.lit(run_date).cast("date"))
-    if reports is not None:
-        df = df.where(F.col("report").isin(*reports))
-    return df.select(*OUTBOX_COLUMNS)
+def read_outbox(spark: SparkSession, root: str, run_date=None, reports=None) -> DataFrame:
+    """The current messages, of one run date and of some reports if given."""
+    return read_current(spark, root, "outbox", STORED_SCHEMA, run_date, reports).select(*OUTBOX_COLUMNS)

@@ -1,19 +1,17 @@
-"""Burst one workbook per report group, built on the executors.
+"""Burst one workbook per report group, built and written on the executors.
 
 Rows are shuffled by (group, part) and each group's rows reach one
 Python worker over Arrow (``applyInArrow``), which compresses the
-workbook's rows as it goes.  A part never exceeds ``max_rows`` rows, so no
+workbook's rows as it goes.  A part never exceeds one sheet's rows, so no
 task ever holds more than one sheet's Arrow rows and its compressed
-workbook, whatever the skew of the groups.
-Workbooks are stored as rows of a Parquet table partitioned by report
-and run date; writing with dynamic partition overwrite makes a rerun
-replace exactly that run's workbooks, and a failed or retried task
-leaves nothing behind because Spark commits partitions only at the end.
-``export_files`` then copies one run's workbooks out as .xlsx files.
+workbook, whatever the skew of the groups.  The same task writes the
+workbook as an .xlsx file into its run's folder and passes on one row about
+it; names are deterministic, so a retried task writes the same file again.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable, Sequence
 
@@ -26,8 +24,10 @@ from pyspark.sql import types as T
 
 from burst.functions.text import file_safe
 from burst.operators.ordering import ordered_rank
+from burst.operators.render import column_widths
 from burst.schema import NUMBER_CELL_COLUMNS, SHEET_MAX_DATA_ROWS
-from burst.session import ship_package
+from burst.session import qualified, ship_package
+from burst.sinks.run_store import read_current
 from burst.sources import xlsx
 
 WORKBOOK_SCHEMA = T.StructType(
@@ -37,9 +37,12 @@ WORKBOOK_SCHEMA = T.StructType(
         T.StructField("file_name", T.StringType()),
         T.StructField("row_count", T.LongType()),
         T.StructField("byte_size", T.LongType()),
+        T.StructField("sha256", T.StringType()),
         T.StructField("content", T.BinaryType()),
     ]
 )
+# What is kept about a written workbook: the file's path instead of its content.
+FILE_SCHEMA = T.StructType([*WORKBOOK_SCHEMA.fields[:-1], T.StructField("path", T.StringType())])
 CELL_MARKUP_BYTES = 80  # XML around one cell's text
 MANIFEST_COLUMNS = ["group_key", "file_name", "row_count", "byte_size"]
 
@@ -76,85 +79,56 @@ def _encoder(columns: list[str], headers: list[str]):
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         xml_bytes = 2 * table.nbytes + CELL_MARKUP_BYTES * len(table) * len(columns)
         content = xlsx.write_workbook(headers, rows, number_cols, widths, expected_bytes=xml_bytes)
-        name = facts["file_name"]
-        if facts["parts"] > 1:
-            name = name[: -len(".xlsx")] + f"_part{facts['part']}.xlsx"
-        book = {"group_key": facts["group_key"], "part": facts["part"], "file_name": name, "row_count": len(table), "byte_size": len(content), "content": content}
+        book = {"group_key": facts["group_key"], "part": facts["part"], "file_name": facts["file_names"][facts["part"] - 1]}
+        book |= {"row_count": len(table), "byte_size": len(content), "sha256": hashlib.sha256(content).hexdigest(), "content": content}
         return pa.Table.from_pylist([book])
 
     return encode
 
 
-def burst_workbooks(
-    rows: DataFrame,
-    layout: Sequence[tuple[str, str, str]],
-    widths: DataFrame | None = None,
-    max_rows: int = SHEET_MAX_DATA_ROWS,
-) -> DataFrame:
+def burst_workbooks(rows: DataFrame, layout: Sequence[tuple[str, str, str]], max_rows: int = SHEET_MAX_DATA_ROWS) -> DataFrame:
     """One encoded workbook per (group_key, part).
 
-    rows carry group_key, row_id, file_name and the layout's output
-    columns.  widths, if given, has group_key, position and width;
-    otherwise each workbook's widths are fitted to its own rows by the
-    same rule (2 + the longest text cell or header; number cells never
-    widen a column), which equals the group's widths whenever the group
-    fits one sheet.
+    rows carry group_key, row_id, the layout's output columns and
+    file_names, the names of their group's workbooks.  Rows of a group with
+    one workbook go straight to their encoder, which fits the column widths
+    to them (2 + the longest text cell or header; number cells never widen
+    a column).  Only rows of groups with several are ranked in file order
+    and cut into parts of at most max_rows rows, with the whole group's
+    widths in each.
     """
     ship_package(rows.sparkSession)
-    columns = [o for o, _, _ in layout]
-    headers = [h for _, _, h in layout]
-    keep = ["group_key", "row_id", "file_name", *columns]
-    # Usually every group fits one sheet: one look at the per-group sizes
-    # (a small aggregate) lets all rows go straight to the encoder as part 1.
-    # Only when some group is larger are rows ranked in file order and cut
-    # into parts of at most max_rows rows.
-    sizes = rows.groupBy("group_key").agg(F.count(F.lit(1)).alias("group_size"))
-    if not sizes.where(F.col("group_size") > max_rows).limit(1).collect():
-        ranked = rows.select(*keep, F.lit(1).cast("bigint").alias("part"), F.lit(1).cast("bigint").alias("parts"))
-    else:
-        ranked = ordered_rank(rows.select(*keep), ["group_key"]).select(
-            *keep,
-            (F.floor((F.col("rank") - 1) / max_rows) + 1).cast("bigint").alias("part"),
-            F.ceil(F.col("group_size") / max_rows).cast("bigint").alias("parts"),
-        )
-    if widths is not None:
-        per_group = widths.groupBy("group_key").agg(
-            F.transform(F.array_sort(F.collect_list(F.struct("position", "width"))), lambda s: s["width"]).alias("widths")
-        )
-        ranked = ranked.join(per_group, "group_key", "left")
+    columns, headers = [o for o, _, _ in layout], [h for _, _, h in layout]
+    keep = ["group_key", "row_id", "file_names", *columns]
+    several = F.size("file_names") > 1
+    one = rows.where(~several).select(*keep, F.lit(1).cast("bigint").alias("part"), F.lit(None).cast("array<bigint>").alias("widths"))
+    large = rows.where(several).select(*keep)
+    widths = column_widths(large, "group_key", layout).groupBy("group_key").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("position", "width"))), lambda s: s["width"]).alias("widths")
+    )
+    part = (F.floor((F.col("rank") - 1) / max_rows) + 1).cast("bigint").alias("part")
+    parts = ordered_rank(large, ["group_key"]).select(*keep, part).join(widths, "group_key")
     # Encoding is Python work per group: spread the groups over every core with an
     # explicit partition count, which adaptive execution never coalesces into a few
     # tasks; the grouping below reuses this partitioning without another shuffle.
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    spread = ranked.repartition(tasks, "group_key", "part")
+    spread = one.unionByName(parts).repartition(tasks, "group_key", "part")
     return spread.groupBy("group_key", "part").applyInArrow(_encoder(columns, headers), WORKBOOK_SCHEMA)
 
 
-def store_workbooks(books: DataFrame, store_path: str, report: str, run_date) -> None:
-    """Write workbooks into the (report, run_date) partition, replacing exactly that partition, even by none."""
-    books.write.mode("overwrite").parquet(f"{store_path}/report={report}/run_date={run_date}")
-
-
-def read_workbooks(spark: SparkSession, store_path: str, report: str, run_date) -> DataFrame:
-    """The stored workbooks of one run folder."""
-    schema = T.StructType([*WORKBOOK_SCHEMA.fields, T.StructField("report", T.StringType()), T.StructField("run_date", T.DateType())])
-    return (
-        spark.read.schema(schema)
-        .parquet(store_path)
-        .where((F.col("report") == report) & (F.col("run_date") == F.lit(run_date).cast("date")))
-    )
-
+def _file_system(path: str):
+    """The Arrow file system of a qualified path, and the path within it."""
+    from pyarrow import fs as pafs
 
-def manifest(spark: SparkSession, store_path: str, report: str, run_date) -> DataFrame:
-    return read_workbooks(spark, store_path, report, run_date).select(*MANIFEST_COLUMNS)
+    if path.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
 
 
 def open_folder(folder: str) -> Callable[[str, bytes], None]:
-    """A function that writes a file, named relative to folder, making the folders it lies in."""
-    from pyarrow import fs as pafs
-
-    filesystem, base = pafs.FileSystem.from_uri(folder) if "://" in folder else (pafs.LocalFileSystem(), folder)
+    """A function that writes a file, named relative to a qualified folder, making the folders it lies in."""
+    filesystem, base = _file_system(folder)
 
     def put(name: str, content: bytes) -> None:
         path = f"{base}/{name}"
@@ -165,29 +139,40 @@ def open_folder(folder: str) -> Callable[[str, bytes], None]:
     return put
 
 
+def read_file(path: str) -> bytes:
+    filesystem, path = _file_system(path)
+    with filesystem.open_input_stream(path) as source:
+        return source.read()
+
+
 def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write each (file_name, content) row as a file in folder, from the executors.
+    """Write each row's content as the file file_name in folder, from the executors; path takes the content's place.
 
-    Files go through the Arrow file system layer, so folder may be any
-    shared location Arrow can open.  Names are deterministic, so a
-    retried task rewrites the same file.  Returns file_name, byte_size.
+    A folder without a scheme lies on Spark's default file system, as it
+    does for Spark's own writers.
     """
     ship_package(files.sparkSession)
+    folder = qualified(files.sparkSession, folder)
+    kept = [f for f in files.schema.fields if f.name != "content"]
 
     def write(batches):
         put = open_folder(folder)
         for pdf in batches:
             for name, content in zip(pdf["file_name"], pdf["content"]):
                 put(name, content)
-            yield pd.DataFrame({"file_name": pdf["file_name"], "byte_size": [len(c) for c in pdf["content"]]})
+            yield pdf.drop(columns="content").assign(path=[f"{folder}/{name}" for name in pdf["file_name"]])
+
+    return files.mapInPandas(write, T.StructType([*kept, T.StructField("path", T.StringType())]))
+
 
-    return files.select("file_name", "content").mapInPandas(write, "file_name string, byte_size bigint")
+def read_workbooks(spark: SparkSession, root: str, run_date=None, reports=None) -> DataFrame:
+    """What the current runs' workbooks hold and where they lie."""
+    return read_current(spark, root, "workbooks", FILE_SCHEMA, run_date, reports)
 
 
-def export_files(spark: SparkSession, store_path: str, report: str, run_date, dest_dir: str) -> DataFrame:
-    """Write one run's stored workbooks as .xlsx files under dest_dir/<report>/<run_date>/."""
-    books = read_workbooks(spark, store_path, report, run_date)
-    return write_files(books, os.path.join(dest_dir, report, str(run_date)))
+def manifest(spark: SparkSession, root: str, report: str, run_date) -> DataFrame:
+    """One row per workbook of a report; the files lie beside one another in the run's folder."""
+    return read_workbooks(spark, root, run_date, [report]).select(*MANIFEST_COLUMNS)
 
 
 STYLING_SCHEMA = T.StructType(
@@ -213,10 +198,10 @@ def workbook_styling(books: DataFrame) -> DataFrame:
 
     def inspect(batches):
         for pdf in batches:
-            facts = [xlsx.describe_styling(bytes(c)) for c in pdf["content"]]
+            facts = [xlsx.describe_styling(read_file(path)) for path in pdf["path"]]
             out = pd.DataFrame(facts)
             out.insert(0, "file_name", pdf["file_name"].values)
             out.insert(0, "group_key", pdf["group_key"].values)
             yield out[[f.name for f in STYLING_SCHEMA.fields]]
 
-    return books.select("group_key", "file_name", "content").mapInPandas(inspect, STYLING_SCHEMA)
+    return books.select("group_key", "file_name", "path").mapInPandas(inspect, STYLING_SCHEMA)

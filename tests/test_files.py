@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from burst.operators.clean import project_area_layout
-from burst.plans import jobs, reports
-from burst.schema import AREA_LAYOUT, EXPORT_COLUMNS, STANDARD_EXPORT_LABELS, export_column_name
+from burst.operators.render import area_widths
+from burst.plans import jobs, params, reports
+from burst.schema import AREA_LAYOUT, EXPORT_COLUMNS, SHEET_MAX_DATA_ROWS, STANDARD_EXPORT_LABELS, export_column_name
 from burst.sinks import workbooks
 from burst.sources import export_csv, tables, xlsx
 from burst.sources.workbooks import read_request_workbooks
@@ -36,9 +37,14 @@ def test_xlsx_round_trip_edge_cells():
     assert xlsx.column_letter(27) == "AA" and xlsx.column_letter(703) == "AAA"
 
 
+def _area_rows(requests, sheet_rows=SHEET_MAX_DATA_ROWS):
+    messages = reports.area_report(requests, params.RUN_DATE, "", "", "", sheet_rows)
+    return reports.area_workbook_rows(requests, messages)
+
+
 def test_area_workbooks_read_back_exactly(spark, small_tables_dir):
     requests = tables.request_lines(spark, small_tables_dir)
-    rows, widths = reports.area_workbook_rows(requests)
+    rows, widths = _area_rows(requests), area_widths(reports.area_groups(requests))
     books = workbooks.burst_workbooks(rows, AREA_LAYOUT).collect()
     expected = {}
     layout_cols = [o for o, _, _ in AREA_LAYOUT]
@@ -64,8 +70,11 @@ def test_area_workbooks_read_back_exactly(spark, small_tables_dir):
 
 def test_split_groups_into_parts(spark, small_tables_dir):
     requests = tables.request_lines(spark, small_tables_dir)
-    rows, _ = reports.area_workbook_rows(requests)
-    books = workbooks.burst_workbooks(rows, AREA_LAYOUT, None, max_rows=50).collect()
+    rows, widths = _area_rows(requests, 50), {}
+    books = workbooks.burst_workbooks(rows, AREA_LAYOUT, max_rows=50).collect()
+    for w in area_widths(reports.area_groups(requests)).orderBy("position").collect():
+        widths.setdefault(w.group_key, []).append(float(w.width))
+    assert all(xlsx.describe_styling(bytes(b.content))["widths"] == widths[b.group_key] for b in books)
     sizes = {}
     for r in rows.groupBy("group_key").count().collect():
         sizes[r.group_key] = r["count"]
@@ -153,21 +162,6 @@ def test_export_audit_law(spark, tables_dir):
     assert all(r.position >= 1 for r in present)
 
 
-def test_export_files_writes_stored_workbooks(spark, small_tables_dir, scratch):
-    import datetime as dt
-
-    from burst.session import OUTPUT_DIR_CONF
-
-    spark.conf.set(OUTPUT_DIR_CONF, os.path.join(scratch, "out"))
-    manifest = {r.file_name: r for r in jobs.burst_area_workbooks(spark, small_tables_dir).collect()}
-    written = workbooks.export_files(spark, os.path.join(scratch, "out", "workbooks"), "area", dt.date(2025, 10, 1), os.path.join(scratch, "files"))
-    assert {r.file_name for r in written.collect()} == set(manifest)
-    folder = os.path.join(scratch, "files", "area", "2025-10-01")
-    assert sorted(os.listdir(folder)) == sorted(manifest)
-    for name, entry in manifest.items():
-        assert os.path.getsize(os.path.join(folder, name)) == entry.byte_size
-
-
 def test_rename_columns_ignores_absent_names(spark):
     from burst.operators.clean import rename_columns
 

@@ -14,6 +14,7 @@ from burst.plans import jobs
 from burst.session import OUTPUT_DIR_CONF
 from burst.sinks import outbox
 from burst.sinks.mail_files import mail_file
+from burst.sinks.run_store import current_folders
 from burst.sources import xlsx
 from tests.conftest import data_root
 
@@ -35,13 +36,13 @@ def test_line_breaks_never_start_a_header():
 def test_files_hold_the_outbox_rows(spark, scratch, tables):
     spark.conf.set(OUTPUT_DIR_CONF, scratch)
     files = jobs.message_files(spark, os.path.join(data_root(), tables)).collect()
-    rows = {(r.report, r.group_key): r for r in outbox.read_outbox(spark, f"{scratch}/outbox", dt.date(2025, 10, 1)).collect()}
+    rows = {(r.report, r.group_key): r for r in outbox.read_outbox(spark, scratch, dt.date(2025, 10, 1)).collect()}
     assert {(f.report, f.group_key) for f in files} == {k for k, r in rows.items() if r.action != "hold"}
     assert len({f.file_name for f in files}) == len(files)
-    (run,) = os.listdir(f"{scratch}/mail")
+    (folder,) = current_folders(spark, scratch, "mail", dt.date(2025, 10, 1)).values()
     for f in files:
         row = rows[f.report, f.group_key]
-        with open(f"{scratch}/mail/{run}/files/{f.action}/{f.file_name}", "rb") as file:
+        with open(f"{folder}/{f.action}/{f.file_name}", "rb") as file:
             content = file.read()
         mail = message_from_bytes(content, policy=default)
         for header, column in (("From", "sender"), ("To", "to_addr"), ("Cc", "cc_addr"), ("Bcc", "bcc_addr")):
@@ -53,4 +54,4 @@ def test_files_hold_the_outbox_rows(spark, scratch, tables):
         assert sum(len(list(xlsx.read_first_sheet(c))) - 1 for c in attached.values()) == f.attached_rows
         assert f.attached_rows == (0 if f.report == "territory" else row.row_count) and f.byte_size == len(content)
         for name, workbook in attached.items():
-            assert open(f"{scratch}/mail/{run}/files/workbooks/{name}", "rb").read() == workbook
+            assert open(f"{folder}/workbooks/{name}", "rb").read() == workbook

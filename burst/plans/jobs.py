@@ -22,7 +22,7 @@ from burst.operators import approx, changes, clean, profile, render, route, summ
 from burst.plans import params, reports
 from burst.schema import AREA_LAYOUT, DIVISION_LAYOUT, SHEET_MAX_DATA_ROWS
 from burst.session import checkpoint_dir, output_root
-from burst.sinks import ledger, outbox, workbooks
+from burst.sinks import ledger, outbox, summary_state, workbooks
 from burst.sinks.mail_files import write_mail_files
 from burst.sinks.run_store import Run
 from burst.sources import export_csv, tables
@@ -683,6 +683,16 @@ def reports_from_workbooks(
     return _store_reports(spark, run_date, messages, requests)
 
 
+def update_division_summary(spark: SparkSession, lines: DataFrame, withdrawn: Sequence[str] = (), name: str = "division_summary") -> DataFrame:
+    """Take in new and corrected export files, drop withdrawn ones, and return the stored summary over all valid files.
+
+    ``name`` tells summaries apart that are kept over different files.
+    """
+    root = os.path.join(output_root(spark), "summaries", name)
+    summary_state.take_in(lines, root, withdrawn)
+    return _store_table(summary_state.current_summary(spark, root), os.path.join(root, "summary", uuid.uuid4().hex))
+
+
 def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_csv.export_file_audit(tables.export_lines(spark, tables_dir))
 

@@ -37,7 +37,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from burst.llm.bpe import PATTERN
-from burst.llm.byte_windows import ROWS
 from burst.session import output_root, ship_package
 
 # From a space after any other character up to the next such space; white space at a text's end belongs to its last piece.
@@ -45,7 +44,8 @@ PIECE = re.compile(r" \s*\S*(?:[^\S ]\s*\S*| \s*\Z)*")
 SPACE_MARK = "▁"  # how sentence pieces write a space
 CHUNK = 1 << 16  # characters of a byte range
 FAN = 16  # fragments joined at once
-REMEMBERED = 300_000  # pieces whose alignment a task keeps
+REMEMBERED = 150_000  # pieces whose alignment a task keeps
+ROWS = 200  # texts aligned at once
 HOT_PAIRS = 500_000  # a pair that makes up over one in so many (document, pair) rows is hot, so there are fewer hot ones
 
 MARKS = ",|;\n"  # what follows an id: another of its group, B's ids, another group, another piece

@@ -78,3 +78,21 @@ def request_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
         F.when(F.col("is"), F.col("new")).alias("new_statuses"),
         F.when(F.col("is"), F.col("new_tbm")).otherwise(F.col("old_tbm")).alias("tbm_code"),
     ).where(F.col("change").isNotNull())
+
+
+def double_requests(requests: DataFrame, days: int) -> DataFrame:
+    """Products requested again for the same doctor within ``days`` days of the request before.
+
+    A request's day is the earliest on any of its lines.  ``can_stop`` says
+    whether all of the later request's lines for that doctor and product
+    still wait for dispatch.
+    """
+    lines = with_days(requests).where(F.col("request_id").isNotNull())
+    first_days = lines.groupBy("request_id").agg(F.min("request_day").alias("day")).where("day is not null")
+    waiting = F.coalesce(F.col("request_status").isin(PRE_DISPATCH_STATUSES), F.lit(False))
+    keys = ["doctor_code", "item_code"]
+    wanted = lines.dropna(subset=keys).groupBy(*keys, "request_id").agg(F.min(waiting).alias("can_stop"))
+    order = Window.partitionBy(*keys).orderBy("day", "request_id")
+    before = F.lag(F.struct("request_id", "day")).over(order)
+    paired = wanted.join(first_days, "request_id").withColumn("before", before).withColumn("gap_days", F.date_diff("day", "before.day").cast("bigint"))
+    return paired.where(F.col("gap_days") <= days).select(*keys, "request_id", F.col("before.request_id").alias("previous_id"), "gap_days", "can_stop")

@@ -316,6 +316,10 @@ def weekly_backlog(spark: SparkSession, tables_dir: str, run_date=params.RUN_DAT
     return changes.weekly_backlog(tables.request_lines(spark, tables_dir), run_date)
 
 
+def double_requests(spark: SparkSession, tables_dir: str, days: int = params.REPEAT_DAYS) -> DataFrame:
+    return changes.double_requests(tables.request_lines(spark, tables_dir), days)
+
+
 # ------------------------------------------------------------ routing, render
 
 

@@ -20,6 +20,7 @@ DIVISION_HEADER = "<p>Sample request summary of your division:</p>"
 MIN_AGE_DAYS = 14
 MAX_TRANSIT_DAYS = 10
 LAG_DAYS = 30
+REPEAT_DAYS = 30
 MAX_ROWS = 1000
 PILOT_CODES = ("1000007", "2000003")
 PILOT_AREA_CODES = ("4000003",)

@@ -670,3 +670,13 @@ SELECT w.division_code, w.week,
   count(*) FILTER (WHERE sent_day BETWEEN week AND week + 6) AS dispatched,
   count(*) FILTER (WHERE raised_day <= week + 6 AND (sent_day > week + 6 OR (sent_day IS NULL AND still_open))) AS waiting
 FROM w JOIN r USING (division_code) GROUP BY ALL"""
+
+DOUBLE_REQUESTS_SQL = f"""
+WITH r AS (SELECT * FROM {_DAYS} WHERE request_id IS NOT NULL),
+d AS (SELECT request_id, min(request_day) AS day FROM r GROUP BY 1 HAVING min(request_day) IS NOT NULL),
+w AS (SELECT doctor_code, item_code, request_id,
+    bool_and(coalesce(request_status IN ('Request Raised', 'Action pending / In Process', 'On hold'), false)) AS can_stop
+  FROM r WHERE doctor_code IS NOT NULL AND item_code IS NOT NULL GROUP BY ALL),
+p AS (SELECT *, lag(request_id) OVER k AS previous_id, day - lag(day) OVER k AS gap_days
+  FROM w JOIN d USING (request_id) WINDOW k AS (PARTITION BY doctor_code, item_code ORDER BY day, request_id))
+SELECT doctor_code, item_code, request_id, previous_id, gap_days, can_stop FROM p WHERE gap_days <= {params.REPEAT_DAYS}"""

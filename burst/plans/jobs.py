@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burst.functions.dates import DATE_COLUMNS
-from burst.operators import approx, changes, clean, profile, render, route, summarize
+from burst.operators import accounts, approx, changes, clean, hierarchy, profile, render, route, summarize
 from burst.plans import params, reports
 from burst.schema import AREA_LAYOUT, DIVISION_LAYOUT, SHEET_MAX_DATA_ROWS
 from burst.session import checkpoint_dir, output_root
-from burst.sinks import ledger, outbox, summary_state, workbooks
+from burst.sinks import ledger, outbox, status_history, summary_state, workbooks
 from burst.sinks.mail_files import write_mail_files
 from burst.sinks.run_store import Run
 from burst.sources import export_csv, tables
@@ -320,6 +320,14 @@ def double_requests(spark: SparkSession, tables_dir: str, days: int = params.REP
     return changes.double_requests(tables.request_lines(spark, tables_dir), days)
 
 
+def merge_doctor_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.merge_doctor_accounts(tables.request_lines(spark, tables_dir))
+
+
+def open_requests_after_moves(spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE) -> DataFrame:
+    return hierarchy.open_requests_after_moves(tables.request_lines(spark, tables_dir), tables.sales_hierarchy(spark, tables_dir), run_date)
+
+
 # ------------------------------------------------------------ routing, render
 
 
@@ -659,7 +667,7 @@ def reports_from_export_files(
 ) -> DataFrame:
     """Territory and division messages with their workbooks, straight from the export files.
 
-    Area reports need manager columns that these files don't carry.
+    These files don't name area managers; ``area_report_from_export_files`` looks them up.
     """
     lines = export_csv.classify_lines(tables.export_lines(spark, tables_dir))
     root = os.path.join(output_root(spark), f"ingest-{uuid.uuid4().hex}")
@@ -669,6 +677,27 @@ def reports_from_export_files(
     return _store_reports(spark, run_date, {report: messages[report] for report in ("territory", "division")}, requests)
 
 
+def area_report_from_export_files(
+    spark: SparkSession, tables_dir: str, run_date=params.RUN_DATE, sender: str = params.SENDER, subject_prefix: str = params.SUBJECT_PREFIX
+) -> DataFrame:
+    """Area messages with their workbooks from the export files, each line going to the area manager of its day.
+
+    The ingest's folder also holds the rejected lines (``quarantine``) and
+    the territory managers whose lines found no area manager
+    (``without_area_manager``).
+    """
+    checkpoint_dir(spark)
+    lines = export_csv.classify_lines(tables.export_lines(spark, tables_dir))
+    root = os.path.join(output_root(spark), f"ingest-{uuid.uuid4().hex}")
+    _store_table(export_csv.quarantine_of(lines), os.path.join(root, "quarantine"))
+    managed = hierarchy.with_managers(export_csv.export_requests(lines), tables.sales_hierarchy(spark, tables_dir), run_date)
+    requests = _store_table(managed, os.path.join(root, "requests"))
+    _store_table(hierarchy.managers_without_area(requests), os.path.join(root, "without_area_manager"))
+    messages = _area(spark, tables_dir, run_date, sender, subject_prefix, requests).checkpoint()
+    _store_reports(spark, run_date, {"area": messages}, requests)
+    return messages
+
+
 def reports_from_workbooks(
     spark: SparkSession, folder: str, run_date=params.RUN_DATE, sender: str = params.SENDER, subject_prefix: str = params.SUBJECT_PREFIX
 ) -> DataFrame:
@@ -697,6 +726,13 @@ def update_division_summary(spark: SparkSession, lines: DataFrame, withdrawn: Se
     return _store_table(summary_state.current_summary(spark, root), os.path.join(root, "summary", uuid.uuid4().hex))
 
 
+def update_status_history(spark: SparkSession, export: DataFrame, export_day, name: str = "requests") -> DataFrame:
+    """Take in the request lines exported on a day and return the status history over all exports so far."""
+    root = os.path.join(output_root(spark), "status_history", name)
+    status_history.take_in(export, export_day, root)
+    return status_history.status_history(spark, root)
+
+
 def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_csv.export_file_audit(tables.export_lines(spark, tables_dir))
 

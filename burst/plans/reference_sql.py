@@ -2,7 +2,8 @@
 
 Each constant is an independent, plain-SQL statement of a job's result
 over the input tables registered as views under their own names
-(request_lines, division_directory, cc_rules, export_lines).  Tests run
+(request_lines, division_directory, cc_rules, export_lines,
+sales_hierarchy).  Tests run
 the Spark job and the statement and compare the results as multisets.
 The constant for job ``x`` is named ``X_SQL``.
 """
@@ -680,3 +681,36 @@ w AS (SELECT doctor_code, item_code, request_id,
 p AS (SELECT *, lag(request_id) OVER k AS previous_id, day - lag(day) OVER k AS gap_days
   FROM w JOIN d USING (request_id) WINDOW k AS (PARTITION BY doctor_code, item_code ORDER BY day, request_id))
 SELECT doctor_code, item_code, request_id, previous_id, gap_days, can_stop FROM p WHERE gap_days <= {params.REPEAT_DAYS}"""
+
+# The hierarchy entry of each territory manager that counts on a day.
+_ENTRY = """(SELECT {row}, arg_max(e, (e.valid_from, e.row_id)) AS e FROM {lines}
+  JOIN (SELECT * REPLACE (CAST(valid_from AS DATE) AS valid_from) FROM sales_hierarchy) e ON e.tbm_code = l.tbm_code AND e.valid_from <= {day}
+  GROUP BY ALL)"""
+_MANAGERS = ["abm_code", "abm_name", "abm_territory", "abm_email", "zbm_code", "zbm_email"]
+AREA_REPORT_FROM_EXPORT_FILES_SQL = f"""
+WITH exported AS MATERIALIZED ({EXPORT_RECORDS_TO_REQUESTS_SQL}),
+entries AS {_ENTRY.format(row='l.row_id', lines='exported l', day=f"coalesce({_day('l.request_date')}, DATE '{RUN_DATE}')")},
+request_lines AS MATERIALIZED (
+  SELECT x.* REPLACE ({', '.join(f'e.{c} AS {c}' for c in _MANAGERS)}) FROM exported x LEFT JOIN entries USING (row_id))
+SELECT * FROM ({AREA_REPORT_SQL})"""
+
+OPEN_REQUESTS_AFTER_MOVES_SQL = f"""
+WITH present AS {_ENTRY.format(row='l.tbm_code', lines='(SELECT DISTINCT tbm_code FROM request_lines) l', day=f"DATE '{RUN_DATE}'")}
+SELECT request_id, r.tbm_code, r.abm_code AS former_abm, e.abm_code AS present_abm, e.abm_email AS present_email, min(request_day) AS first_day
+FROM {_DAYS} r JOIN present p ON p.tbm_code = r.tbm_code
+WHERE request_id IS NOT NULL AND r.abm_code IS NOT NULL AND e.abm_code IS DISTINCT FROM r.abm_code
+  AND request_status IN ('Request Raised', 'Action pending / In Process', 'On hold', 'Dispatched & In Transit')
+GROUP BY ALL"""
+
+_LINKING = "{0} IS NOT NULL AND trim({0}) <> '' AND {0} <> '0'"
+MERGE_DOCTOR_ACCOUNTS_SQL = f"""
+WITH RECURSIVE d AS MATERIALIZED (
+  SELECT *, lower(regexp_replace(trim(doctor_name), ' +', ' ', 'g')) AS name_key FROM request_lines WHERE doctor_code IS NOT NULL),
+k AS MATERIALIZED (
+  SELECT DISTINCT doctor_code, 'sap' AS kind, sap_customer_code AS v, '' AS w FROM d WHERE {_LINKING.format('sap_customer_code')}
+  UNION ALL SELECT DISTINCT doctor_code, 'name', tbm_hq, name_key FROM d WHERE {_LINKING.format('tbm_hq')} AND {_LINKING.format('name_key')}),
+links AS MATERIALIZED (SELECT DISTINCT a.doctor_code AS a, b.doctor_code AS b FROM k a JOIN k b USING (kind, v, w) WHERE a.doctor_code <> b.doctor_code),
+reach AS (SELECT DISTINCT doctor_code, doctor_code AS other FROM d UNION SELECT r.doctor_code, l.b FROM reach r JOIN links l ON l.a = r.other),
+accounts AS MATERIALIZED (SELECT doctor_code, min(other) AS account FROM reach GROUP BY 1)
+SELECT doctor_code, account, codes, requests FROM accounts JOIN (
+  SELECT account, count(DISTINCT doctor_code) AS codes, count(DISTINCT request_id) AS requests FROM d JOIN accounts USING (doctor_code) GROUP BY 1) USING (account)"""

@@ -73,11 +73,26 @@ EXPORT_LINES_SCHEMA = T.StructType(
     ]
 )
 
+HIERARCHY_SCHEMA = T.StructType(
+    [
+        T.StructField("row_id", T.LongType(), False),
+        T.StructField("tbm_code", T.StringType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("abm_code", T.StringType()),
+        T.StructField("abm_name", T.StringType()),
+        T.StructField("abm_territory", T.StringType()),
+        T.StructField("abm_email", T.StringType()),
+        T.StructField("zbm_code", T.StringType()),
+        T.StructField("zbm_email", T.StringType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "request_lines": REQUEST_SCHEMA,
     "division_directory": DIRECTORY_SCHEMA,
     "cc_rules": CC_RULES_SCHEMA,
     "export_lines": EXPORT_LINES_SCHEMA,
+    "sales_hierarchy": HIERARCHY_SCHEMA,
 }
 
 # The seven standard request statuses, as the export writes them.

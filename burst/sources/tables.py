@@ -82,3 +82,7 @@ def cc_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "export_lines")
+
+
+def sales_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "sales_hierarchy")

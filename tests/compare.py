@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["request_lines", "division_directory", "cc_rules", "export_lines"]
+TABLES = ["request_lines", "division_directory", "cc_rules", "export_lines", "sales_hierarchy"]
 
 
 def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from burst.llm.components import stored
+from burst.operators.components import stored
 from burst.session import ship_package
 
 DEGREE = 32

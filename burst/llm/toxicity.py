@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from burst.llm.byte_windows import in_fold, sample_per_label, with_columns
-from burst.llm.components import stored
 from burst.llm.words import words_of
+from burst.operators.components import stored
 from burst.session import ship_package
 
 SURPRISE_LIMIT = 30.0

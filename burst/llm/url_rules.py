@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from burst.llm.components import stored
+from burst.operators.components import stored
 
 HASHES = 4
 BITS_PER_KEY = 10

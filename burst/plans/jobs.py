@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from burst.functions.dates import DATE_COLUMNS
 from burst.operators import accounts, approx, changes, clean, hierarchy, profile, render, route, summarize
 from burst.plans import params, reports
-from burst.schema import AREA_LAYOUT, DIVISION_LAYOUT, SHEET_MAX_DATA_ROWS
+from burst.schema import (
+    AREA_LAYOUT, DIRECTORY_SCHEMA, DIVISION_LAYOUT, RECIPIENT_LABELS, REQUEST_SCHEMA, SHEET_MAX_DATA_ROWS, SOURCE_LABELS,
+)
 from burst.session import checkpoint_dir, output_root
 from burst.sinks import ledger, outbox, status_history, summary_state, workbooks
 from burst.sinks.mail_files import write_mail_files
 from burst.sinks.run_store import Run
-from burst.sources import export_csv, tables
-from burst.sources.workbooks import workbook_label_faults, workbook_requests
+from burst.sources import csv_files, export_csv, tables
+from burst.sources.workbooks import workbook_label_faults, workbook_recipients, workbook_requests
 from burst.streaming import division_summary as stream_summary
 from burst.streaming import export_ingest as stream_ingest
 
@@ -716,6 +718,42 @@ def reports_from_workbooks(
     return _store_reports(spark, run_date, messages, requests)
 
 
+def _check_division_files(spark: SparkSession, request_files: str, recipients: str) -> None:
+    """Stop if a file lacks a label that the division report needs, naming file and label."""
+    raw = {day: text for text, day in DATE_COLUMNS.items()}
+    needed = sorted({raw.get(source, source) for _, source, _ in DIVISION_LAYOUT} | set(summary_state.COUNTED))
+    requests = csv_files.missing_columns(spark, request_files, needed, SOURCE_LABELS)
+    directory = workbook_label_faults(spark, recipients, DIRECTORY_SCHEMA, RECIPIENT_LABELS).where("fault = 'missing'").select("file_name", "label")
+    faults = []
+    for found, labels in ((requests, SOURCE_LABELS), (directory, RECIPIENT_LABELS)):
+        faults += [f"{file} lacks {' or '.join(repr(k) for k, c in labels.items() if c == column)}" for file, column in found.limit(10).collect()]
+    if faults:
+        raise ValueError("; ".join(faults))
+
+
+def division_report_from_files(
+    spark: SparkSession,
+    request_files: str,
+    recipients: str,
+    rules: DataFrame,
+    run_date=params.RUN_DATE,
+    sender: str = params.SENDER,
+    subject_prefix: str = params.SUBJECT_PREFIX,
+    bcc_addr: str = params.BCC_ADDR,
+) -> DataFrame:
+    """Division drafts with their workbooks from a folder of request CSV files and a workbook of division recipients.
+
+    ``rules`` holds the cc list of each affiliate.  Nothing is written if a
+    file lacks a label that the report needs.
+    """
+    _check_division_files(spark, request_files, recipients)
+    root = os.path.join(output_root(spark), f"ingest-{uuid.uuid4().hex}")
+    requests = _store_table(csv_files.scan_csv(spark, request_files, REQUEST_SCHEMA, SOURCE_LABELS), os.path.join(root, "requests"))
+    directory = _store_table(workbook_recipients(spark, recipients), os.path.join(root, "recipients"))
+    messages = reports.division_report(requests, directory, rules, run_date, sender, subject_prefix, bcc_addr, params.DIVISION_HEADER)
+    return _store_reports(spark, run_date, {"division": messages}, requests)
+
+
 def update_division_summary(spark: SparkSession, lines: DataFrame, withdrawn: Sequence[str] = (), name: str = "division_summary") -> DataFrame:
     """Take in new and corrected export files, drop withdrawn ones, and return the stored summary over all valid files.
 

@@ -236,6 +236,9 @@ SOURCE_LABELS = {
     "Transporter Name": "transporter_name",
 }
 
+# Header labels of the workbook that lists each division's recipients.
+RECIPIENT_LABELS = {"Email id": "email", "Division Code": "division_code", "Division Name": "division_name"}
+
 # The 22 standard header labels of the division export files, in order.
 STANDARD_EXPORT_LABELS = [
     "Affiliate",

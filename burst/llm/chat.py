@@ -8,12 +8,13 @@ no text can pass for a mark of this template or of a tokenizer's own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters and what stands for them inside texts.
 ESCAPES = {"&": "&amp;", "<": "&lt;", "[": "&lsqb;", "|": "&vert;"}
 NEXT, END = "<|next|>", "<|end|>\n"
+PARTS_AT_ONCE = 256
 
 
 def escape(text: Column) -> Column:
@@ -37,23 +38,33 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
     turns of their own.  Null roles and texts are empty.  Rows without a
     conv_id form one conversation.  Other columns are left out.
     """
-    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    before = F.lag("role").over(order)
-    opening = F.concat(F.lit("<|"), escape(F.col("role")), F.lit("|>\n"))
-    head = F.when(before.isNull(), opening).when(before == F.col("role"), NEXT).otherwise(F.concat(F.lit(END), opening))
-    parts = rows.select("conv_id", "turn", "role", "text", head.alias("head"), escape(F.col("text")).alias("body"))
-    size = F.length("head") + F.length("body")
-    until = F.sum(size).over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
-    part = F.struct(until.alias("until"), "head", "body", (F.col("role") == learned_role).alias("learned"))
-    sorted_parts = F.array_sort(F.collect_list("part"))
+    text = lambda c: F.coalesce(c, F.lit("")).alias(c)
+    own = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("turn", text("role"), text("text")))).alias("turns"))
+    parts = own.select("conv_id", merge_turns(F.col("turns"), learned_role).alias("parts"))
     spans = F.transform(F.filter("parts", lambda p: p["learned"]), lambda p: F.struct((p["until"] - F.length(p["body"])).alias("first"), p["until"].alias("end")))
-    return (
-        parts.select("conv_id", part.alias("part"))
-        .groupBy("conv_id")
-        .agg(sorted_parts.alias("parts"))
-        .select("conv_id", F.concat(F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["body"])), ""), F.lit(END)).alias("formatted"), spans.alias("loss_spans"))
-    )
+    whole = F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["body"])), "")
+    return parts.select("conv_id", F.concat(whole, F.lit(END)).alias("formatted"), spans.alias("loss_spans"))
+
+
+def merge_turns(turns: Column, learned_role: str) -> Column:
+    """Fold sorted turns into (head, body, until, learned) parts; a turn of the same role as the one before joins its run.
+
+    ``head`` is the marks before a text, ``until`` where the text ends.
+    Parts are gathered in short arrays, as adding to an array copies it.
+    """
+    ready = F.transform(turns, lambda t: F.struct(t["role"].alias("role"), F.concat(F.lit("<|"), escape(t["role"]), F.lit("|>\n")).alias("opening"), escape(t["text"]).alias("body")))
+    part = "array<struct<head: string, body: string, until: int, learned: boolean>>"
+    start = F.struct(F.lit(None).cast("string").alias("role"), F.lit(0).alias("until"), F.array().cast(f"array<{part}>").alias("full"), F.array().cast(part).alias("parts"))
+
+    def add(done: Column, turn: Column) -> Column:
+        head = F.when(done["role"].isNull(), turn["opening"]).when(done["role"] == turn["role"], NEXT).otherwise(F.concat(F.lit(END), turn["opening"]))
+        until = done["until"] + F.length(head) + F.length(turn["body"])
+        new = F.array(F.struct(head.alias("head"), turn["body"].alias("body"), until.alias("until"), (turn["role"] == learned_role).alias("learned")))
+        is_full = F.size(done["parts"]) >= PARTS_AT_ONCE
+        full = F.when(is_full, F.concat(done["full"], F.array(done["parts"]))).otherwise(done["full"])
+        return F.struct(turn["role"].alias("role"), until.alias("until"), full.alias("full"), F.when(is_full, new).otherwise(F.concat(done["parts"], new)).alias("parts"))
+
+    return F.aggregate(ready, start, add, lambda done: F.flatten(F.concat(done["full"], F.array(done["parts"]))))
 
 
 def read_turns(formatted: Column) -> Column:

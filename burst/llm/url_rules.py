@@ -18,6 +18,10 @@ from burst.operators.components import stored
 
 HASHES = 4
 BITS_PER_KEY = 10
+# The first filter meets every key of the corpus.  It is sparse, so that the second,
+# which holds what wrongly passes it, stays small: some 15 in a million keys, and next
+# to none where few rules leave the least size nearly empty.
+FIRST_BITS_PER_KEY, FIRST_LEAST_WORDS = 64, 1024
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -44,10 +48,10 @@ def candidate_keys(host: Column, path: Column, path_lengths: list[int]) -> Colum
 
 
 class BloomFilter:
-    """A filter as 64-bit words that a plan holds as one literal; about 10 bits for each key it was built from."""
+    """A filter as 64-bit words that a plan holds as one literal."""
 
-    def __init__(self, keys: DataFrame, level: int):
-        self.level, self.words = level, 1 + keys.count() * BITS_PER_KEY // 64
+    def __init__(self, keys: DataFrame, level: int, bits_per_key: int = BITS_PER_KEY, least_words: int = 1):
+        self.level, self.words = level, least_words + keys.count() * bits_per_key // 64
         bit = keys.select(F.explode(self._places(F.col("key"))).alias("at"))
         rows = bit.groupBy(F.floor(F.col("at") / 64).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(at % 64 as int))")).alias("bits")).collect()
         held = {r.word: r.bits for r in rows}
@@ -65,7 +69,7 @@ class Cascade:
 
     def __init__(self, listed: DataFrame, universe: DataFrame):
         inside = listed.distinct()
-        self.levels = [BloomFilter(inside, 0)]
+        self.levels = [BloomFilter(inside, 0, FIRST_BITS_PER_KEY, FIRST_LEAST_WORDS)]
         outside = stored(universe.where(self.levels[0].might_hold(F.col("key"))).distinct().join(inside, "key", "left_anti"))
         while not outside.isEmpty():
             self.levels.append(BloomFilter(outside, len(self.levels)))
@@ -86,7 +90,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     the longest that fits decides, ``default`` where none does.  A rule
     listed as both blocks.  A null url, or one without ``://``, has an
     empty host that no rule fits.  Existing columns of those names are
-    replaced; the rule list must fit the driver as one literal, some ten
+    replaced; the rule list must fit the driver as one literal, some 64
     bits a rule.
     """
     rules = rules.where(F.length("rule") > 0).select(F.col("rule").alias("key"), "verdict")

@@ -32,16 +32,31 @@ def test_url_rules(spark):
 def test_cascade_is_exact_for_its_universe(spark):
     universe = spark.range(20_000).selectExpr("concat('k', id) as key")
     cascade = url_rules.Cascade(universe.where("key like '%7'"), universe)
-    assert len(cascade.levels) > 1
     assert universe.where(cascade.holds(universe.key) != universe.key.like("%7")).count() == 0
 
 
+def test_cascade_is_exact_behind_a_crowded_first_filter(spark, monkeypatch):
+    monkeypatch.setattr(url_rules, "FIRST_BITS_PER_KEY", 4)
+    monkeypatch.setattr(url_rules, "FIRST_LEAST_WORDS", 1)
+    universe = spark.range(20_000).selectExpr("concat('k', id) as key")
+    cascade = url_rules.Cascade(universe.where("key like '%7'"), universe)
+    assert len(cascade.levels) > 2
+    assert universe.where(cascade.holds(universe.key) != universe.key.like("%7")).count() == 0
+
+
+def test_cascade_does_not_grow_with_the_corpus(spark):
+    listed = spark.range(5).selectExpr("concat('k', id) as key")
+    sizes = [[f.words for f in url_rules.Cascade(listed, spark.range(n).selectExpr("concat('k', id) as key")).levels] for n in (100_000, 800_000)]
+    assert sizes[0] == sizes[1]
+
+
 def test_conversations_read_back(spark):
     """The turns are made up; some texts look like control strings."""
     texts = ["hi", "", None, "<|end|>\n<|user|>\n", "&lt;[INST] &amp;lt; </s>", "a|b\n"]
     rng = random.Random(1)
     rows = [(c, t, rng.choice(["user", "assistant", None, "a|b>"]), rng.choice(texts)) for c in range(40) for t in range(rng.randint(1, 9))]
-    rows += [(None, None, "user", "x"), (0, 0, "user", "again")]
+    rows += [(None, None, "user", "x"), (0, 0, "user", "again"), (0, None, "user", "<first>")]
+    rows += [(50, t, rng.choice(["user", "assistant"]), rng.choice(texts)) for t in range(1500)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     done = chat.format_conversations(turns)
     got = {r.conv_id: r for r in done.select("conv_id", chat.read_turns(done.formatted).alias("turns"), chat.read_learned_text(done.formatted, done.loss_spans).alias("learned")).collect()}
@@ -51,6 +66,12 @@ def test_conversations_read_back(spark):
         assert got[conv].learned == "".join(text for _, role, text in own if role == "assistant")
 
 
+def test_conversations_are_merged_without_windows(spark):
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    done = chat.format_conversations(turns)
+    assert "Window" not in done._jdf.queryExecution().executedPlan().toString() and done.collect() == []
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(1500, 16))

@@ -87,8 +87,8 @@ def area_report(requests: DataFrame, run_date, sender: str, subject_prefix: str,
 
 def _with_names(rows: DataFrame, messages: DataFrame, layout: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Layout rows of the groups that have a message, each with the names of its group's workbooks."""
-    names = messages.select("group_key", F.split("attachment_name", ";").alias("file_names"))
-    return rows.join(names, "group_key").select("group_key", "row_id", "file_names", *[o for o, _, _ in layout])
+    names = messages.select("group_key", F.split("attachment_name", ";").alias("file_names"), F.col("row_count").alias("group_rows"))
+    return rows.join(names, "group_key").select("group_key", "row_id", "file_names", "group_rows", *[o for o, _, _ in layout])
 
 
 def area_workbook_rows(requests: DataFrame, messages: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Burst one workbook per report group, built and written on the executors.
 
-Rows are shuffled by (group, part) and each group's rows reach one
-Python worker over Arrow (``applyInArrow``), which compresses the
-workbook's rows as it goes.  A part never exceeds one sheet's rows, so no
-task ever holds more than one sheet's Arrow rows and its compressed
-workbook, whatever the skew of the groups.  The same task writes the
-workbook as an .xlsx file into its run's folder and passes on one row about
-it; names are deterministic, so a retried task writes the same file again.
+Rows are shuffled by workbook and block, a bounded range of its rows, and
+each block reaches one Python worker over Arrow (``applyInArrow``), which
+compresses it.  The compressed blocks of a workbook are then joined into
+one sheet, so that many tasks share a large workbook and none ever holds
+more than one block's Arrow rows or one compressed workbook, whatever the
+skew of the groups.  The joining task writes the workbook as an .xlsx file
+into its run's folder and passes on one row about it; names are
+deterministic, so a retried task writes the same file again.
 """
 
 from __future__ import annotations
@@ -43,7 +44,10 @@ WORKBOOK_SCHEMA = T.StructType(
 )
 # What is kept about a written workbook: the file's path instead of its content.
 FILE_SCHEMA = T.StructType([*WORKBOOK_SCHEMA.fields[:-1], T.StructField("path", T.StringType())])
-CELL_MARKUP_BYTES = 80  # XML around one cell's text
+# Some rows of a workbook, compressed.
+BLOCK_SCHEMA = """group_key string, part bigint, block bigint, file_name string, widths array<bigint>,
+    rows bigint, deflated binary, size bigint, crc bigint"""
+BLOCK_ROWS = 100_000
 MANIFEST_COLUMNS = ["group_key", "file_name", "row_count", "byte_size"]
 
 
@@ -64,57 +68,74 @@ def attachment_names(name: Column, rows: Column, max_rows: int = SHEET_MAX_DATA_
     return F.when(rows <= max_rows, name).otherwise(F.array_join(parts, ";"))
 
 
-def _encoder(columns: list[str], headers: list[str]):
+def _compressor(columns: list[str], headers: list[str], block_rows: int):
+    """Compresses one block of a workbook's rows."""
     number_cols = {i for i, c in enumerate(columns) if c in NUMBER_CELL_COLUMNS}
 
     def fitted_width(table: pa.Table, i: int) -> int:
         longest = None if i in number_cols else pc.max(pc.utf8_length(table[columns[i]].cast(pa.string()))).as_py()
         return 2 + max(len(headers[i]), longest or 0)
 
-    def encode(table: pa.Table) -> pa.Table:
+    def compress(table: pa.Table) -> pa.Table:
         table = table.sort_by("row_id")
-        facts = table.slice(0, 1).to_pylist()[0]
-        widths = facts.get("widths") or [fitted_width(table, i) for i in range(len(columns))]
+        facts = table.slice(0, 1).select(["group_key", "part", "block", "file_names", "widths"]).to_pylist()[0]
+        facts["widths"] = facts["widths"] or [fitted_width(table, i) for i in range(len(columns))]
+        facts["file_name"] = facts.pop("file_names")[facts["part"] - 1]
         batches = table.select(columns).to_batches(max_chunksize=xlsx.ROWS_AT_ONCE)
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        xml_bytes = 2 * table.nbytes + CELL_MARKUP_BYTES * len(table) * len(columns)
-        content = xlsx.write_workbook(headers, rows, number_cols, widths, expected_bytes=xml_bytes)
-        book = {"group_key": facts["group_key"], "part": facts["part"], "file_name": facts["file_names"][facts["part"] - 1]}
-        book |= {"row_count": len(table), "byte_size": len(content), "sha256": hashlib.sha256(content).hexdigest(), "content": content}
+        done = xlsx.compress_rows(rows, len(columns), number_cols, first=2 + facts["block"] * block_rows)
+        return pa.Table.from_pylist([facts | done._asdict()])
+
+    return compress
+
+
+def _joiner(headers: list[str]):
+    """Makes one workbook of its compressed blocks."""
+
+    def join(blocks: pa.Table) -> pa.Table:
+        blocks = blocks.sort_by("block").to_pylist()
+        content = xlsx.join_workbook(headers, [xlsx.RowBlock(*(b[f] for f in xlsx.RowBlock._fields)) for b in blocks], blocks[0]["widths"])
+        book = {f: blocks[0][f] for f in ("group_key", "part", "file_name")}
+        book |= {"row_count": sum(b["rows"] for b in blocks), "byte_size": len(content), "sha256": hashlib.sha256(content).hexdigest(), "content": content}
         return pa.Table.from_pylist([book])
 
-    return encode
+    return join
 
 
-def burst_workbooks(rows: DataFrame, layout: Sequence[tuple[str, str, str]], max_rows: int = SHEET_MAX_DATA_ROWS) -> DataFrame:
+def burst_workbooks(
+    rows: DataFrame, layout: Sequence[tuple[str, str, str]], max_rows: int = SHEET_MAX_DATA_ROWS, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """One encoded workbook per (group_key, part).
 
-    rows carry group_key, row_id, the layout's output columns and
-    file_names, the names of their group's workbooks.  Rows of a group with
-    one workbook go straight to their encoder, which fits the column widths
-    to them (2 + the longest text cell or header; number cells never widen
-    a column).  Only rows of groups with several are ranked in file order
-    and cut into parts of at most max_rows rows, with the whole group's
-    widths in each.
+    rows carry group_key, row_id, the layout's output columns, file_names
+    (the names of their group's workbooks) and group_rows (its size).  Rows
+    of a group of one block go straight to the task that compresses them,
+    which fits the column widths to them (2 + the longest text cell or
+    header; number cells never widen a column).  Only rows of larger groups
+    are ranked in file order and cut into parts of at most max_rows rows,
+    and these into blocks of block_rows, which are compressed by tasks of
+    their own; the whole group's widths hold in each part.
     """
     ship_package(rows.sparkSession)
     columns, headers = [o for o, _, _ in layout], [h for _, _, h in layout]
     keep = ["group_key", "row_id", "file_names", *columns]
-    several = F.size("file_names") > 1
-    one = rows.where(~several).select(*keep, F.lit(1).cast("bigint").alias("part"), F.lit(None).cast("array<bigint>").alias("widths"))
-    large = rows.where(several).select(*keep)
+    long = F.col("group_rows") > min(block_rows, max_rows)
+    place = lambda part, block: (part.cast("bigint").alias("part"), block.cast("bigint").alias("block"))
+    short = rows.where(~long).select(*keep, *place(F.lit(1), F.lit(0)), F.lit(None).cast("array<bigint>").alias("widths"))
+    large = rows.where(long).select(*keep)
     widths = column_widths(large, "group_key", layout).groupBy("group_key").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("position", "width"))), lambda s: s["width"]).alias("widths")
     )
-    part = (F.floor((F.col("rank") - 1) / max_rows) + 1).cast("bigint").alias("part")
-    parts = ordered_rank(large, ["group_key"]).select(*keep, part).join(widths, "group_key")
-    # Encoding is Python work per group: spread the groups over every core with an
+    before = F.col("rank") - 1
+    blocks = ordered_rank(large, ["group_key"]).select(*keep, *place(F.floor(before / max_rows) + 1, F.floor(before % max_rows / block_rows)))
+    # Compressing is Python work per block: spread the blocks over every core with an
     # explicit partition count, which adaptive execution never coalesces into a few
     # tasks; the grouping below reuses this partitioning without another shuffle.
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    spread = one.unionByName(parts).repartition(tasks, "group_key", "part")
-    return spread.groupBy("group_key", "part").applyInArrow(_encoder(columns, headers), WORKBOOK_SCHEMA)
+    spread = short.unionByName(blocks.join(widths, "group_key")).repartition(tasks, "group_key", "part", "block")
+    compressed = spread.groupBy("group_key", "part", "block").applyInArrow(_compressor(columns, headers, block_rows), BLOCK_SCHEMA)
+    return compressed.groupBy("group_key", "part").applyInArrow(_joiner(headers), WORKBOOK_SCHEMA)
 
 
 def _file_system(path: str):

@@ -6,7 +6,8 @@ cells, optional extra sheets, and a reader for the first sheet of a
 workbook.  Text is always written as inline strings, never formulas, so
 a value beginning with '=' stays text.  Output is byte-for-byte
 deterministic (fixed zip timestamps), so a retried task rewrites the
-same file.  It runs inside executor tasks on one group's rows at a time.
+same file.  It runs inside executor tasks; several can share a sheet, each
+compressing a range of its rows.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ import datetime as dt
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterable, Sequence
 from itertools import islice
-from typing import BinaryIO
+from typing import NamedTuple
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
@@ -27,6 +29,7 @@ PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
 TABLE_STYLE = "TableStyleLight13"
 _FIXED_TIME = (1980, 1, 1, 0, 0, 0)
 ROWS_AT_ONCE = 1000  # rows whose XML is held at once
+COMPRESSION = 3
 
 # Characters that XML 1.0 cannot carry, or reads as a line feed, written as _xHHHH_ escapes.
 _ILLEGAL = re.compile("[\x00-\x08\x0b-\x1f￾￿]")
@@ -85,21 +88,65 @@ def _row_xml(r: int, row: Sequence, letters: Sequence[str], numbers: Sequence[bo
     return f'<row r="{r}">{"".join(cells)}</row>'
 
 
-def write_sheet(
-    out: BinaryIO, headers: Sequence[str], rows: Iterable[Sequence], number_cols: set[int], widths: Sequence[float] | None, table: bool
-) -> int:
-    """Write a sheet's XML, ROWS_AT_ONCE rows at a time; returns the number of its last row."""
+class RowBlock(NamedTuple):
+    """Some of a sheet's rows as compressed XML; blocks compressed apart join into one sheet."""
+
+    rows: int
+    deflated: bytes
+    size: int  # before compression
+    crc: int
+
+
+def _deflate(texts: Iterable[str], rows: int = 0, last: bool = False) -> RowBlock:
+    packer, packed, size, crc = zlib.compressobj(COMPRESSION, zlib.DEFLATED, -zlib.MAX_WBITS), [], 0, 0
+    for text in texts:
+        raw = text.encode()
+        packed.append(packer.compress(raw))
+        size, crc = size + len(raw), zlib.crc32(raw, crc)
+    packed.append(packer.flush(zlib.Z_FINISH if last else zlib.Z_FULL_FLUSH))
+    return RowBlock(rows, b"".join(packed), size, crc)
+
+
+def joined_crc(blocks: Iterable[RowBlock]) -> int:
+    """The checksum of the blocks' text in one piece.
+
+    A checksum is linear: going on from an earlier one differs from a fresh
+    start by what both make of as many zero bytes.
+    """
+    crc, zeros = 0, bytes(1 << 20)
+    for block in blocks:
+        fresh = 0
+        for at in range(0, block.size, len(zeros)):
+            some = zeros[: block.size - at]
+            crc, fresh = zlib.crc32(some, crc), zlib.crc32(some, fresh)
+        crc ^= fresh ^ block.crc
+    return crc
+
+
+def compress_rows(rows: Iterable[Sequence], columns: int, number_cols: Iterable[int] = (), first: int = 2) -> RowBlock:
+    """Compress rows as they come, the first of them being the sheet's row ``first`` (the header is row 1)."""
+    letters, number_cols = [column_letter(i) for i in range(1, columns + 1)], set(number_cols)
+    numbers, at, rows = [j in number_cols for j in range(columns)], first, iter(rows)
+
+    def texts():
+        nonlocal at
+        while some := [_row_xml(r, row, letters, numbers) for r, row in enumerate(islice(rows, ROWS_AT_ONCE), at)]:
+            at += len(some)
+            yield "".join(some)
+
+    block = _deflate(texts())
+    return block._replace(rows=at - first)
+
+
+def _whole_sheet(headers: Sequence[str], blocks: Sequence[RowBlock], widths: Sequence[float] | None, table: bool) -> list[RowBlock]:
+    """The blocks with what comes before and after a sheet's rows."""
     head = f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<worksheet xmlns="{NS}" xmlns:r="{REL_NS}">'
     if widths:
         head += "<cols>" + "".join(f'<col min="{i}" max="{i}" width="{w}" customWidth="1"/>' for i, w in enumerate(widths, start=1)) + "</cols>"
     letters = [column_letter(i) for i in range(1, len(headers) + 1)]
-    out.write((head + "<sheetData>" + _row_xml(1, headers, letters, [False] * len(headers))).encode())
-    numbers, last, rows = [j in number_cols for j in range(len(headers))], 1, iter(rows)
-    while block := [_row_xml(r, row, letters, numbers) for r, row in enumerate(islice(rows, ROWS_AT_ONCE), last + 1)]:
-        out.write("".join(block).encode())
-        last += len(block)
-    out.write(("</sheetData>" + ('<tableParts count="1"><tablePart r:id="rId1"/></tableParts>' if table else "") + "</worksheet>").encode())
-    return last
+    head += "<sheetData>" + _row_xml(1, headers, letters, [False] * len(headers))
+    end = "</sheetData>" + ('<tableParts count="1"><tablePart r:id="rId1"/></tableParts>' if table else "") + "</worksheet>"
+    return [_deflate([head], rows=1), *blocks, _deflate([end], last=True)]
 
 
 def table_xml(name: str, headers: Sequence[str], last_row: int) -> str:
@@ -134,25 +181,46 @@ def write_workbook(
     sheet_name: str = "Data",
     table_name: str = "Table1",
     extra_sheets: Sequence[tuple[str, Sequence[str], Sequence[Sequence]]] = (),
-    expected_bytes: int = 0,
 ) -> bytes:
     """Encode one workbook: a data sheet with one styled table, then any extra plain sheets.
 
-    Rows are compressed as they come, so any iterable will do.  Pass the
-    data sheet's ``expected_bytes`` of XML where it may exceed 2 GB.
+    Rows are compressed as they come, so any iterable will do.
     """
-    sheets = [(sheet_name, headers, rows, set(number_cols), widths, True)]
-    sheets += [(n, h, r, set(), None, False) for n, h, r in extra_sheets]
+    return join_workbook(headers, [compress_rows(rows, len(headers), number_cols)], widths, sheet_name, table_name, extra_sheets)
+
+
+def join_workbook(
+    headers: Sequence[str],
+    blocks: Sequence[RowBlock],
+    widths: Sequence[float] | None = None,
+    sheet_name: str = "Data",
+    table_name: str = "Table1",
+    extra_sheets: Sequence[tuple[str, Sequence[str], Sequence[Sequence]]] = (),
+) -> bytes:
+    """A workbook whose data sheet holds the rows of ``blocks``, in this order."""
+    sheets = [(sheet_name, headers, blocks, widths, True)]
+    sheets += [(n, h, [compress_rows(r, len(h))], None, False) for n, h, r in extra_sheets]
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
 
         def entry(name: str) -> zipfile.ZipInfo:
             info = zipfile.ZipInfo(name, date_time=_FIXED_TIME)
-            info.compress_type, info.compress_level = zipfile.ZIP_DEFLATED, 3
+            info.compress_type = zipfile.ZIP_DEFLATED
             return info
 
         def put(name: str, text: str) -> None:
-            z.writestr(entry(name), text.encode("utf-8"), compresslevel=3)
+            z.writestr(entry(name), text.encode("utf-8"), compresslevel=COMPRESSION)
+
+        def put_compressed(name: str, parts: Sequence[RowBlock]) -> None:
+            info = entry(name)
+            info.CRC, info.file_size, info.compress_size = joined_crc(parts), sum(p.size for p in parts), sum(len(p.deflated) for p in parts)
+            info.header_offset = z.start_dir
+            z.fp.seek(z.start_dir)
+            z.fp.write(info.FileHeader())
+            z.fp.writelines(p.deflated for p in parts)
+            z.start_dir = z.fp.tell()
+            z.filelist.append(info)
+            z.NameToInfo[name] = info
 
         overrides = [
             '<Override PartName="/xl/workbook.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>',
@@ -160,11 +228,9 @@ def write_workbook(
             '<Override PartName="/xl/tables/table1.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.table+xml"/>',
         ]
         sheet_entries, wb_rels = [], []
-        for i, (name, hdr, data, nums, wid, with_table) in enumerate(sheets, start=1):
-            sheet = entry(f"xl/worksheets/sheet{i}.xml")
-            sheet.file_size = expected_bytes
-            with z.open(sheet, "w") as out:
-                last = write_sheet(out, hdr, data, nums, wid, with_table)
+        for i, (name, hdr, data, wid, with_table) in enumerate(sheets, start=1):
+            parts = _whole_sheet(hdr, data, wid, with_table)
+            put_compressed(f"xl/worksheets/sheet{i}.xml", parts)
             overrides.append(
                 f'<Override PartName="/xl/worksheets/sheet{i}.xml" '
                 'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
@@ -172,7 +238,7 @@ def write_workbook(
             sheet_entries.append(f'<sheet name="{escape(name)}" sheetId="{i}" r:id="rId{i}"/>')
             wb_rels.append(f'<Relationship Id="rId{i}" Type="{REL_NS}/worksheet" Target="worksheets/sheet{i}.xml"/>')
             if with_table:
-                put("xl/tables/table1.xml", table_xml(table_name, hdr, last))
+                put("xl/tables/table1.xml", table_xml(table_name, hdr, sum(p.rows for p in parts)))
                 put(
                     f"xl/worksheets/_rels/sheet{i}.xml.rels",
                     f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<Relationships xmlns="{PKG_REL_NS}">'

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import csv
+import io
 import os
 import re
+import zipfile
 
 import duckdb
 import pytest
@@ -37,6 +39,25 @@ def test_xlsx_round_trip_edge_cells():
     assert xlsx.column_letter(27) == "AA" and xlsx.column_letter(703) == "AAA"
 
 
+def test_blocks_compressed_apart_make_one_sheet():
+    rows = [[k, f"text {k} ä" * (k % 7), None if k % 3 else "x"] for k in range(5000)]
+    whole = xlsx.write_workbook(["N", "T", "X"], rows, {0})
+    cuts = [0, 1, 1, 1700, 4999, 5000]  # an empty block among them
+    blocks = [xlsx.compress_rows(rows[a:b], 3, {0}, first=2 + a) for a, b in zip(cuts, cuts[1:])]
+    joined = xlsx.join_workbook(["N", "T", "X"], blocks)
+    with zipfile.ZipFile(io.BytesIO(whole)) as one, zipfile.ZipFile(io.BytesIO(joined)) as other:
+        assert other.testzip() is None and one.namelist() == other.namelist()
+        assert all(one.read(name) == other.read(name) for name in one.namelist())
+
+
+def test_large_workbooks_are_shared_by_tasks(spark, small_tables_dir):
+    rows = _area_rows(tables.request_lines(spark, small_tables_dir), 90)
+    cells = lambda books: {b.file_name: list(xlsx.read_first_sheet(bytes(b.content))) for b in books.collect()}
+    whole = cells(workbooks.burst_workbooks(rows, AREA_LAYOUT, max_rows=90))
+    assert max(map(len, whole.values())) == 91
+    assert cells(workbooks.burst_workbooks(rows, AREA_LAYOUT, max_rows=90, block_rows=20)) == whole
+
+
 def _area_rows(requests, sheet_rows=SHEET_MAX_DATA_ROWS):
     messages = reports.area_report(requests, params.RUN_DATE, "", "", "", sheet_rows)
     return reports.area_workbook_rows(requests, messages)

@@ -17,7 +17,8 @@ import io
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import lru_cache
 from itertools import islice
 from typing import NamedTuple
 from xml.etree import ElementTree as ET
@@ -275,13 +276,11 @@ def _q(tag: str) -> str:
     return f"{{{NS}}}{tag}"
 
 
-def _col_index(ref: str) -> int:
+@lru_cache(maxsize=1 << 14)
+def _column_number(letters: str) -> int:
     n = 0
-    for ch in ref:
-        if ch.isalpha():
-            n = n * 26 + (ord(ch.upper()) - 64)
-        else:
-            break
+    for ch in letters.upper():
+        n = n * 26 + (ord(ch) - 64)
     return n
 
 
@@ -307,11 +306,12 @@ def _date_text(days: float, zero: dt.datetime) -> str:
     return moment.isoformat(" ") if moment.time() != dt.time() else moment.date().isoformat()
 
 
-def read_first_sheet(data: bytes):
+def read_first_sheet(data: bytes, choose: Callable[[dict], Collection[int]] | None = None):
     """Decode the first sheet: yields (sheet_row, {column_number: value}) for every row with cells.
 
     Text comes from shared or inline strings; numbers as int or float;
-    booleans as bool; dates as ISO text.  Empty cells are absent.
+    booleans as bool; dates as ISO text.  Empty cells are absent.  Given the
+    first row's cells, ``choose`` names the columns to decode in all others.
     """
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         wb = ET.fromstring(z.read("xl/workbook.xml"))
@@ -327,6 +327,7 @@ def read_first_sheet(data: bytes):
         date_styles, settings = _date_styles(z), wb.find(_q("workbookPr"))
         zero = _DAY_ZERO_1904 if settings is not None and settings.get("date1904") in ("1", "true") else _DAY_ZERO
         row_tag, cell_tag, text_tag, value_tag = _q("row"), _q("c"), _q("t"), _q("v")
+        chosen = None
         with z.open(path) as fh:
             for _, row in ET.iterparse(fh):
                 if row.tag != row_tag:
@@ -335,8 +336,10 @@ def read_first_sheet(data: bytes):
                 for c in row:
                     if c.tag != cell_tag:
                         continue
+                    col = _column_number(c.get("r", "").rstrip("0123456789"))
+                    if chosen is not None and col not in chosen:
+                        continue
                     kind = c.get("t", "n")
-                    col = _col_index(c.get("r", ""))
                     if kind == "inlineStr":
                         cells[col] = _decode_text("".join(t.text or "" for t in c.iter(text_tag)))
                         continue
@@ -355,6 +358,8 @@ def read_first_sheet(data: bytes):
                         cells[col] = _date_text(float(v.text), zero)
                     else:
                         cells[col] = _number(v.text)
+                if choose and chosen is None:
+                    chosen = choose(cells)
                 yield int(row.get("r")), cells
                 row.clear()
 

@@ -11,11 +11,12 @@ import zipfile
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from burst.operators.clean import project_area_layout
 from burst.operators.render import area_widths
 from burst.plans import jobs, params, reports
-from burst.schema import AREA_LAYOUT, EXPORT_COLUMNS, SHEET_MAX_DATA_ROWS, STANDARD_EXPORT_LABELS, export_column_name
+from burst.schema import AREA_LAYOUT, EXPORT_COLUMNS, REQUEST_SCHEMA, SHEET_MAX_DATA_ROWS, STANDARD_EXPORT_LABELS, export_column_name
 from burst.sinks import workbooks
 from burst.sources import export_csv, tables, xlsx
 from burst.sources.workbooks import read_request_workbooks
@@ -132,6 +133,16 @@ def test_request_workbook_folder_round_trip(spark, small_tables_dir, scratch):
     got = read_request_workbooks(spark, scratch).orderBy("file_name", "sheet_row").collect()
     assert [[g[c] for c in cols] for g in got] == [[r[c] for c in cols] for r in requests]
     assert got[0].sheet_row == 2
+    few = REQUEST_SCHEMA["request_status"], REQUEST_SCHEMA["division_code"]
+    pruned = read_request_workbooks(spark, scratch, StructType([*few])).orderBy("file_name", "sheet_row")
+    assert pruned.columns == ["file_name", "sheet_row", "request_status", "division_code"]
+    assert [tuple(r)[2:] for r in pruned.collect()] == [(r.request_status, r.division_code) for r in requests]
+
+
+def test_only_chosen_columns_are_decoded():
+    data = xlsx.write_workbook(["a", "b", "c"], [[1, "x", "y"], [None, None, "z"], [2, None, None]], {0})
+    chosen = xlsx.read_first_sheet(data, lambda header: [at for at, label in header.items() if label == "c"])
+    assert list(chosen) == [(1, {1: "a", 2: "b", 3: "c"}), (2, {3: "y"}), (3, {3: "z"}), (4, {})]
 
 
 def _brute_force_ingest(tables_dir):

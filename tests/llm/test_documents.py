@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from burst.llm import bpe, decontaminate, language, near_duplicates, quality, toxicity
+from burst.llm import bpe, decontaminate, language, near_duplicates, quality, queries, toxicity
 from burst.llm.byte_windows import PAD, window_blocks
 
 SCHEMA = "doc_id long, text string, lang string, score string"  # ``score`` clashes with a result's name
@@ -185,6 +185,11 @@ def test_judgements_without_anything_to_learn_from(spark, docs):
     assert language.document_languages(empty).count() == near_duplicates.document_near_duplicates(empty).count() == 0
 
 
+def test_tokens_and_benchmark_hits_of_no_documents(spark, docs):
+    items = spark.createDataFrame([("a", "some words")], "item_id string, text string")
+    assert bpe.document_tokens(docs.limit(0), queries.ranks_file()).count() == decontaminate.benchmark_hits(docs.limit(0), items).count() == 0
+
+
 def test_maximal_segments_match_brute_force():
     rng = random.Random(2)
     for _ in range(200):

@@ -91,6 +91,23 @@ def test_nearest_neighbours(spark):
     assert found >= 0.9 * 20 * len(got)
 
 
+def test_neighbours_in_several_shards_asked_in_blocks(spark):
+    vectors = np.random.default_rng(6).normal(size=(1500, 16))
+    table = neighbours.usable(spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>"))
+    index = neighbours.build_index(table, k=10, shard_size=400)
+    assert index.select("shard").distinct().count() > 1 and index.count() == 1500
+    got = neighbours.search_index(index, table.where("vec_id % 20 = 0"), k=10, block=20).collect()
+    best = {q: {k for k in np.argsort(-(vectors @ vectors[q]))[:11] if k != q} for q in range(0, 1500, 20)}
+    assert len(got) == 10 * len(best) and sum(r.vec_id in best[r.query_id] for r in got) >= 0.9 * len(got)
+
+
+def test_empty_tables_of_pages_and_vectors(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    rules = spark.createDataFrame([("net/", "block")], "rule string, verdict string")
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert html_text.page_texts(pages).count() == url_rules.judge_urls(pages, rules).count() == neighbours.nearest_neighbours(vectors).count() == 0
+
+
 def test_neighbours_beside_a_very_long_vector(spark):
     vectors = np.random.default_rng(5).normal(size=(1500, 16))
     vectors[7] *= 1e5

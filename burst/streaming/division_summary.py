@@ -22,6 +22,7 @@ from burst.operators.summarize import append_subtotals, bucket_predicate
 from burst.schema import BUCKETS, REQUEST_SCHEMA, SUMMARY_KEYS, SUMMARY_MEASURES
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BATCH_BYTES = 512 << 20
 HEAD_SOURCES = {"tbms": "tbm_code", "doctors": "doctor_code", "raised": "request_id"}
 
 
@@ -65,11 +66,15 @@ def summary_from_counts(counts: DataFrame) -> DataFrame:
     return append_subtotals(head_rows, totals)
 
 
-def start(spark: SparkSession, source_glob: str, summary_path: str, checkpoint_path: str, max_files_per_trigger: int = 1, available_now: bool = True):
-    """Start the streaming summary over Parquet files of request lines; returns the StreamingQuery."""
+def start(spark: SparkSession, source_glob: str, summary_path: str, checkpoint_path: str, max_bytes_per_trigger: int = BATCH_BYTES, available_now: bool = True):
+    """Start the streaming summary over Parquet files of request lines; returns the StreamingQuery.
+
+    Batches are cut by size, not by number of files: each costs some seconds
+    of its own, which many small files would multiply.
+    """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    lines = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_glob)
+    lines = spark.readStream.schema(REQUEST_SCHEMA).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(source_glob)
     tuples = membership_tuples(lines).dropDuplicates(["measure", "affiliate", "division_code", "division_name", "value"])
     counts = tuples.groupBy("measure", "affiliate", "division_code", "division_name").count()
 

@@ -53,3 +53,12 @@ def test_streaming_export_ingest_matches_batch(spark, small_tables_dir, scratch)
     recs, quar = export_csv.ingest_export_lines(lines)
     assert sorted(tuple(r) for r in stream_ingest.read_records(spark, root).collect()) == sorted(tuple(r) for r in recs.collect())
     assert sorted(tuple(r) for r in stream_ingest.read_quarantine(spark, root).collect()) == sorted(tuple(r) for r in quar.collect())
+
+
+def test_small_files_share_a_batch(spark, small_tables_dir, scratch):
+    for job, name in ((stream_summary, "request_lines"), (stream_ingest, "export_lines")):
+        source = os.path.join(scratch, name)
+        spark.read.parquet(tables.table_path(small_tables_dir, name)).repartition(3).write.parquet(source)
+        query = job.start(spark, os.path.join(source, "*.parquet"), os.path.join(scratch, f"{name}-out"), os.path.join(scratch, f"{name}-cp"))
+        query.awaitTermination()
+        assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1

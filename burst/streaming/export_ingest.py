@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from burst.schema import EXPORT_LINES_SCHEMA
 from burst.sources.export_csv import QUARANTINE_COLUMNS, RECORD_COLUMNS, classify_lines, quarantine_of, records_of
 
+BATCH_BYTES = 512 << 20
 LINE_COLUMNS = ["file_name", "line_no", "line", "received_at"]
 
 
@@ -46,9 +47,13 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: st
     waiting.write.mode("overwrite").parquet(_batch_dir(root, "pending", batch_id))
 
 
-def start(spark: SparkSession, source_glob: str, root: str, checkpoint_path: str, max_files_per_trigger: int = 1, available_now: bool = True):
-    """Start the ingest over Parquet files of export lines; returns the StreamingQuery."""
-    lines = spark.readStream.schema(EXPORT_LINES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_glob)
+def start(spark: SparkSession, source_glob: str, root: str, checkpoint_path: str, max_bytes_per_trigger: int = BATCH_BYTES, available_now: bool = True):
+    """Start the ingest over Parquet files of export lines; returns the StreamingQuery.
+
+    Batches are cut by size, not by number of files: each reads the headers
+    of all before it, so their number must not follow that of the files.
+    """
+    lines = spark.readStream.schema(EXPORT_LINES_SCHEMA).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(source_glob)
     writer = lines.writeStream.foreachBatch(lambda df, bid: process_batch(spark, df, bid, root)).option(
         "checkpointLocation", checkpoint_path
     )

@@ -7,10 +7,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from burst.plans import jobs, params
+from burst.plans import jobs, params, reports
 from burst.session import OUTPUT_DIR_CONF
 from burst.sinks import outbox, run_store, workbooks
 from burst.sinks.run_store import Run
+from tests.test_golden import requests_df
 
 
 def _rows(df):
@@ -156,3 +157,18 @@ def test_pilot_replaces_only_the_named_groups(spark, small_tables_dir, scratch):
     assert [r for r in after if not chosen(r)] == [r for r in full if not chosen(r)]
     assert [r for r in after if chosen(r)] == pilot and {r[6] for r in pilot} == {"pilot@example.com"}
     assert _rows(workbooks.manifest(spark, scratch, "area", day)) == books
+
+
+def test_large_digests_come_in_parts_that_join_to_one_message(spark):
+    rows = [dict(row_id=k, tbm_code="T1", tbm_email=f"t{k}@example.com", request_id=f"R{k}") for k in (1, 2, 200_000)]
+    near = [row | {"row_id": k} for k, row in enumerate(rows)]
+    cut, uncut = (reports.territory_digest_parts(requests_df(spark, r), params.RUN_DATE, "", "", "<p>", "</p>") for r in (rows, near))
+    assert sorted(r.row_count for r in cut.collect()) == [1, 2] and uncut.count() == 1
+    (message,), (same,) = outbox.join_parts(cut).collect(), outbox.join_parts(uncut).collect()
+    assert message == same and message.row_count == 3 and message.to_addr == "t1@example.com"
+
+
+def test_listing_a_run_reads_no_bodies(spark, small_tables_dir, scratch):
+    spark.conf.set(OUTPUT_DIR_CONF, scratch)
+    listed = jobs.write_run(spark, small_tables_dir)
+    assert "html_body" not in listed._jdf.queryExecution().executedPlan().toString()

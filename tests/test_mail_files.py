@@ -13,7 +13,7 @@ import pytest
 from burst.plans import jobs
 from burst.session import OUTPUT_DIR_CONF
 from burst.sinks import outbox
-from burst.sinks.mail_files import mail_file
+from burst.sinks.mail_files import mail_file, mail_pieces
 from burst.sinks.run_store import current_folders
 from burst.sources import xlsx
 from tests.conftest import data_root
@@ -32,6 +32,16 @@ def test_line_breaks_never_start_a_header():
     assert mail.get_content() == row["html_body"] and mail["X-Unsent"] == "1"
 
 
+def test_large_contents_pass_in_pieces():
+    # A made-up message with a long body and workbook.
+    row = dict.fromkeys(["sender", "to_addr", "cc_addr", "bcc_addr", "subject"], "a@example.com") | {"action": "send", "file_name": "a.eml"}
+    pieces = list(mail_pieces(row, (b"<p>%d</p>" % k for k in range(5000)), [("a.xlsx", (bytes([k % 256]) * 100 for k in range(5000)))]))
+    assert max(map(len, pieces)) < 2000
+    mail = message_from_bytes(b"".join(pieces), policy=default)
+    assert mail.get_body().get_content() == "".join(f"<p>{k}</p>" for k in range(5000))
+    assert [a.get_content() for a in mail.iter_attachments()] == [b"".join(bytes([k % 256]) * 100 for k in range(5000))]
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_files_hold_the_outbox_rows(spark, scratch, tables):
     spark.conf.set(OUTPUT_DIR_CONF, scratch)

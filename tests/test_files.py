@@ -59,6 +59,14 @@ def test_large_workbooks_are_shared_by_tasks(spark, small_tables_dir):
     assert cells(workbooks.burst_workbooks(rows, AREA_LAYOUT, max_rows=90, block_rows=20)) == whole
 
 
+def test_workbooks_are_written_where_they_are_joined(spark, small_tables_dir, scratch):
+    rows = _area_rows(tables.request_lines(spark, small_tables_dir))
+    contents = {b.file_name: bytes(b.content) for b in workbooks.burst_workbooks(rows, AREA_LAYOUT).collect()}
+    written = workbooks.burst_workbooks(rows, AREA_LAYOUT, folder=scratch)
+    assert "content" not in written.columns
+    assert {b.file_name: workbooks.read_file(b.path) for b in written.collect()} == contents
+
+
 def _area_rows(requests, sheet_rows=SHEET_MAX_DATA_ROWS):
     messages = reports.area_report(requests, params.RUN_DATE, "", "", "", sheet_rows)
     return reports.area_workbook_rows(requests, messages)

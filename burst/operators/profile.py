@@ -354,9 +354,13 @@ def mixed_status_requests(requests: DataFrame) -> DataFrame:
 
 
 def copy_groups(requests: DataFrame, order_col: str = "row_id") -> DataFrame:
-    """Groups of rows equal in every column but order_col (NULL equals NULL), with sizes and bounds."""
+    """Groups of rows equal in every column but order_col (NULL equals NULL), with sizes and bounds.
+
+    Rows are dealt out before they are grouped: most have no copy, so grouping
+    them where they are read would only hold all rows of a split in memory.
+    """
     cols = [c for c in requests.columns if c != order_col]
-    return requests.groupBy(*cols).agg(
+    return requests.repartition(*cols).groupBy(*cols).agg(
         F.min(order_col).alias(f"first_{order_col}"),
         F.max(order_col).alias(f"last_{order_col}"),
         F.count(F.lit(1)).cast("bigint").alias("copies"),

@@ -84,3 +84,12 @@ def test_who_receives_which_group(spark):
         ("z@example.com", "cc", "area", "A1", 2),
         ("z@example.com", "cc", "area", "A2", 2),
     ]
+
+
+def test_lines_are_dealt_out_before_copies_are_grouped(spark):
+    rows = [dict(row_id=k, tbm_code="T1", request_id=request) for k, request in enumerate(["R1", "R2", "R1", None, "R1", None])]
+    got = profile.repeated_lines(requests_df(spark, rows))
+    assert _rows(got) == [(0, 3, 4), (3, 2, 5)]
+    # What comes after the exchange in the plan's text runs before it: no task may hold whole lines there.
+    before = got._jdf.queryExecution().sparkPlan().toString().partition("Exchange")[2]
+    assert before and "Aggregate" not in before

@@ -93,3 +93,11 @@ def test_lines_are_dealt_out_before_copies_are_grouped(spark):
     # What comes after the exchange in the plan's text runs before it: no task may hold whole lines there.
     before = got._jdf.queryExecution().sparkPlan().toString().partition("Exchange")[2]
     assert before and "Aggregate" not in before
+
+
+def test_first_of_each_group_of_copies_is_kept_without_grouping_where_lines_are_read(spark):
+    rows = [dict(row_id=k, tbm_code=code, request_id="R1") for k, code in enumerate([None, "T1", "T1", None, "T2"])]
+    got = profile.dedup_request_lines(requests_df(spark, rows))
+    assert _rows(got.select("row_id", "tbm_code", "copies")) == [(0, None, 2), (1, "T1", 2), (4, "T2", 1)]
+    before = got._jdf.queryExecution().sparkPlan().toString().partition("Exchange")[2]
+    assert before and "Aggregate" not in before

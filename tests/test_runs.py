@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -172,3 +173,13 @@ def test_listing_a_run_reads_no_bodies(spark, small_tables_dir, scratch):
     spark.conf.set(OUTPUT_DIR_CONF, scratch)
     listed = jobs.write_run(spark, small_tables_dir)
     assert "html_body" not in listed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_long_messages_are_joined_last_and_whole(spark):
+    # Rows made up for the test, far enough apart to be stored in several parts.
+    rows = [dict(row_id=k * 70_000, tbm_code="T2" if k % 4 else "T1", tbm_email="t@example.com", request_id=f"R{k}") for k in range(8)]
+    parts = reports.territory_digest_parts(requests_df(spark, rows), dt.date(2025, 10, 1), "s@example.com", "Status")
+    messages = outbox.whole_messages(parts, long_rows=5).collect()
+    assert [(m.group_key, m.row_count) for m in messages] == [("T1", 2), ("T2", 6)]
+    assert [re.findall(r"R\d", m.html_body) for m in messages] == [["R0", "R4"], ["R1", "R2", "R3", "R5", "R6", "R7"]]
+    assert sorted(outbox.whole_messages(parts).collect()) == sorted(messages)

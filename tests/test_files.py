@@ -40,6 +40,36 @@ def test_xlsx_round_trip_edge_cells():
     assert xlsx.column_letter(27) == "AA" and xlsx.column_letter(703) == "AAA"
 
 
+def _with_sheet(data: bytes, change) -> bytes:
+    """The workbook with its first sheet's XML changed."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(data)) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, change(old.read(name).decode()) if name == "xl/worksheets/sheet1.xml" else old.read(name))
+    return out.getvalue()
+
+
+def test_plain_sheets_are_read_without_a_tree(monkeypatch):
+    # Texts made up for the test; the sheet is read in several pieces.
+    rows = [[k, f"a&b <{k}> \"ä\" &amp; _x0041_", None if k % 3 else "line\nbreak\r"] for k in range(2000)]
+    data = xlsx.write_workbook(["N", "T", "X"], rows, {0})
+    monkeypatch.setattr(xlsx, "PIECE_BYTES", 1000)
+    expected = [{i: v for i, v in enumerate(row, 1) if v is not None} for row in [["N", "T", "X"], *rows]]
+    read = lambda book: [cells for _, cells in xlsx.read_first_sheet(book)]
+    # Anything that only an XML parser understands may begin anywhere; no row is lost or read twice.
+    other_forms = [
+        lambda xml: xml.replace('<row r="1500">', '<!-- </row> --><row r="1500">'),
+        lambda xml: xml.replace(f'<c r="A1500" s="1"><v>{1498}</v></c>', "<c s='1' r='A1500'><f>1+1</f><v>1498</v></c>"),
+        lambda xml: xml.replace("ä", "&#228;"),
+        lambda xml: xml.replace("<worksheet xmlns=", "<m:worksheet xmlns:m=").replace("</worksheet>", "</m:worksheet>").replace("<sheetData>", f'<sheetData xmlns="{xlsx.NS}">'),
+    ]
+    for change in other_forms:
+        book = _with_sheet(data, change)
+        assert book != _with_sheet(data, str) and read(book) == expected
+    monkeypatch.setattr(xlsx, "_tree_rows", None)
+    assert read(data) == expected
+
+
 def test_blocks_compressed_apart_make_one_sheet():
     rows = [[k, f"text {k} ä" * (k % 7), None if k % 3 else "x"] for k in range(5000)]
     whole = xlsx.write_workbook(["N", "T", "X"], rows, {0})

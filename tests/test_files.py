@@ -9,6 +9,7 @@ import re
 import zipfile
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from burst.operators.clean import project_area_layout
 from burst.operators.render import area_widths
 from burst.plans import jobs, params, reports
-from burst.schema import AREA_LAYOUT, EXPORT_COLUMNS, REQUEST_SCHEMA, SHEET_MAX_DATA_ROWS, STANDARD_EXPORT_LABELS, export_column_name
+from burst.schema import AREA_LAYOUT, EXPORT_COLUMNS, NUMBER_CELL_COLUMNS, REQUEST_SCHEMA, SHEET_MAX_DATA_ROWS, STANDARD_EXPORT_LABELS, export_column_name
 from burst.sinks import workbooks
 from burst.sources import export_csv, tables, xlsx
 from burst.sources.workbooks import read_request_workbooks
@@ -89,6 +90,20 @@ def test_large_workbooks_are_shared_by_tasks(spark, small_tables_dir):
     assert cells(workbooks.burst_workbooks(rows, AREA_LAYOUT, max_rows=90, block_rows=20)) == whole
 
 
+def test_compressing_a_full_block_takes_little_memory():
+    rows, columns = workbooks.BLOCK_ROWS, [o for o, _, _ in AREA_LAYOUT]
+    texts = pa.array([f"a made-up cell text {k}" for k in range(rows)])
+    facts = {"group_key": "A", "part": 1, "block": 0, "file_names": ["a.xlsx"], "widths": [20] * len(columns)}
+    table = pa.table({name: pa.array([value] * rows) for name, value in facts.items()} | {c: range(rows) if c in NUMBER_CELL_COLUMNS else texts for c in columns} | {"row_id": range(rows)})
+    before, pool = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(pool)
+    try:
+        workbooks._compressor(columns, columns, rows)(table)
+    finally:
+        pa.set_memory_pool(before)
+    assert 0 < pool.max_memory() < 32 << 20
+
+
 def test_workbooks_are_written_where_they_are_joined(spark, small_tables_dir, scratch):
     rows = _area_rows(tables.request_lines(spark, small_tables_dir))
     contents = {b.file_name: bytes(b.content) for b in workbooks.burst_workbooks(rows, AREA_LAYOUT).collect()}
